@@ -104,3 +104,11 @@ def is_finite(value) -> Column:
     """Not null, not NaN and not infinite."""
     v = _col(value)
     return v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf"))
+
+
+def with_label_map(df, labels_col: str = "labels", out: str = "lmap"):
+    """Add the parsed label map as ``out``, parsed once per row.
+
+    The map leaves through a one-row generator, so filters on label values
+    placed later are not inlined back into repeated JSON parses."""
+    return df.select("*", F.inline(F.array(F.struct(parse_labels(labels_col).alias(out)))))

@@ -139,7 +139,7 @@ def irate_from_points(pts: Column) -> Column:
     return F.when(ok, inc / F.when(ok, dt))
 
 
-def _range_agg(samples: DataFrame, keys: Sequence[str], window_s: float, step_s: float,
+def window_points(samples: DataFrame, keys: Sequence[str], window_s: float, step_s: float,
                closed: str, bound_to_newest: bool) -> DataFrame:
     max_ts = newest(samples) if bound_to_newest else None
     return (fan_out(samples, window_s, step_s, closed, max_ts)
@@ -154,7 +154,7 @@ def rate(samples: DataFrame, keys: Sequence[str] = ("series_key",), window_s: fl
     Ticks are multiples of ``step`` since the epoch, up to the newest sample;
     a (series, tick) with fewer than two samples gives no row.  Output: keys,
     ``ts`` (the tick), ``rate``."""
-    g = _range_agg(samples, keys, window_s, step_s, closed, bound_to_newest)
+    g = window_points(samples, keys, window_s, step_s, closed, bound_to_newest)
     r = rate_from_points(g, "pts", "tick_us", window_s)
     return r.select(*keys, F.timestamp_micros("tick_us").alias("ts"), "rate")
 
@@ -162,7 +162,7 @@ def rate(samples: DataFrame, keys: Sequence[str] = ("series_key",), window_s: fl
 def irate(samples: DataFrame, keys: Sequence[str] = ("series_key",), window_s: float = 60,
           step_s: float = 15, bound_to_newest: bool = True) -> DataFrame:
     """Instant rate from the last two samples of each trailing window."""
-    g = _range_agg(samples, keys, window_s, step_s, "both", bound_to_newest)
+    g = window_points(samples, keys, window_s, step_s, "both", bound_to_newest)
     return (g.select(*keys, F.timestamp_micros("tick_us").alias("ts"),
                      irate_from_points(F.col("pts")).alias("irate"))
             .filter(F.col("irate").isNotNull()))
