@@ -113,7 +113,7 @@ def in_flight(requests: DataFrame, by: Sequence[str], step_s: float, ts: str = "
         F.struct(start_tick.alias("_tick"), F.lit(1).alias("_active"), F.lit(1).alias("_total")),
         F.struct(end_tick.alias("_tick"), F.lit(-1).alias("_active"), F.lit(0).alias("_total")))))
     inc = ev.groupBy(*by, "_tick").agg(F.sum("_active").alias("active"), F.sum("_total").alias("total"))
-    cum = running(inc, by, "_tick", ["active", "total"]).filter(F.col("_tick") <= F.unix_micros(last))
-    dense = fill_ticks(cum, by, "_tick", step_s, F.unix_micros(last), ["active", "total"])
+    cum = running(inc, by, "_tick", ["active", "total"]).filter(F.col("_tick") <= last)
+    dense = fill_ticks(cum, by, "_tick", step_s, last, ["active", "total"])
     return dense.select(*by, F.timestamp_micros("_tick").alias("ts"),
                         F.col("active").cast("long").alias("active"), F.col("total").cast("long").alias("total"))

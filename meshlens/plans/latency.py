@@ -74,8 +74,10 @@ def training_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the training export as a day-partitioned table and return it as
     read back from storage (the written table, not the lineage)."""
     path = table_path(spark, "training_export", root)
-    write_training_set(training_rows(spark, root), path)
-    return (spark.read.parquet(path)
+    rows = training_rows(spark, root)
+    write_training_set(rows, path)
+    schema = rows.withColumn("date", F.to_date("ts")).schema
+    return (spark.read.schema(schema).parquet(path)
             .select("source_app", "destination_app", "le", "ts", "bucket_rate"))
 
 

@@ -83,3 +83,42 @@ def hourly_edge_latency(spark: SparkSession, root: str, accuracy: int = 10000) -
         F.percentile_approx("duration_ms", [0.5, 0.95], accuracy).alias("q"))
     return g.select("source_app", "destination_app", "hour", "n",
                     F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p95_ms"))
+
+
+MAX_BROADCAST_DRILL_EDGES = 100_000
+
+
+def drill_latency_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per fault drill and affected edge: exact median client-side latency
+    during the drill and over the same hours one day earlier.
+
+    Drill periods are a small table (checked before it is broadcast), so the
+    time-range join runs map-side against the request scan; medians then
+    use the distributed exact selection of ``exact_quantiles``."""
+    drills = read_table(spark, root, "fault_drills")
+    edges = drills.select("fault_id", "destination_app", "start_ts", "end_ts",
+                          F.explode(F.from_json("source_apps", "array<string>")).alias("source_app")).distinct()
+    one_day = F.expr("INTERVAL 1 DAY")
+    periods = edges.select("fault_id", "source_app", "destination_app", F.inline(F.array(
+        F.struct(F.lit("during").alias("period"), F.col("start_ts").alias("p_start"), F.col("end_ts").alias("p_end")),
+        F.struct(F.lit("before").alias("period"), (F.col("start_ts") - one_day).alias("p_start"),
+                 (F.col("end_ts") - one_day).alias("p_end")))))
+    if periods.count() <= MAX_BROADCAST_DRILL_EDGES:
+        periods = F.broadcast(periods)
+    r = _durations(spark, root)
+    cond = ((r["source_app"] == periods["source_app"]) & (r["destination_app"] == periods["destination_app"])
+            & (r["ts"] >= periods["p_start"]) & (r["ts"] < periods["p_end"]))
+    hits = r.join(periods, cond).select("fault_id", periods["source_app"].alias("source_app"), "period",
+                                        "duration_ms")
+    med = exact_quantiles(hits, ["fault_id", "source_app", "period"], "duration_ms", {"p50": 0.5})
+    m = F.col("period")
+    agg = med.groupBy("fault_id", "source_app").agg(
+        F.max(F.when(m == "during", F.col("n"))).alias("n_during"),
+        F.max(F.when(m == "during", F.col("p50"))).alias("p50_during_ms"),
+        F.max(F.when(m == "before", F.col("n"))).alias("n_before"),
+        F.max(F.when(m == "before", F.col("p50"))).alias("p50_before_ms"))
+    out = edges.select("fault_id", "source_app").join(agg, ["fault_id", "source_app"], "left")
+    return out.select(F.col("fault_id").cast("int").alias("fault_id"), "source_app",
+                      F.coalesce("n_during", F.lit(0)).cast("long").alias("n_during"), "p50_during_ms",
+                      F.coalesce("n_before", F.lit(0)).cast("long").alias("n_before"), "p50_before_ms",
+                      (F.col("p50_during_ms") - F.col("p50_before_ms")).alias("added_ms"))

@@ -76,7 +76,8 @@ def fetch_by_keys(df: DataFrame, keys: DataFrame, key: str = "id", unique: bool
     if unique:
         n = F.count(F.lit(1)).over(Window.partitionBy(key))
         message = F.concat(F.lit("key matches several rows: "), F.col(key).cast("string"))
-        out = out.filter(F.when(n > 1, F.raise_error(message)).otherwise(F.lit(True)))
+        checked = out.withColumn("_unique", F.when(n > 1, F.raise_error(message)).otherwise(F.lit(True)))
+        out = checked.filter(F.col("_unique")).drop("_unique")
     return out
 
 
