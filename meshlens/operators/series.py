@@ -84,6 +84,11 @@ def _points(ts: str = "ts", value: str = "value") -> Column:
         F.unix_micros(F.col(ts)).alias("t"), F.col(value).alias("v")))))
 
 
+def window_points_column() -> Column:
+    """Aggregate: the sorted, de-duplicated points of a (series, tick) group."""
+    return _points()
+
+
 def _is_reset(cur: Column, prev: Column) -> Column:
     # NaN never counts as a decrease (in Spark NaN compares above everything).
     return (cur < prev) & ~F.isnan(cur) & ~F.isnan(prev)

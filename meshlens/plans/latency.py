@@ -20,11 +20,16 @@ BUCKET_METRIC = "istio_request_duration_milliseconds_bucket"
 
 
 def source_bucket_samples(spark: SparkSession, root: str, reporter: str = "source") -> DataFrame:
-    """Duration bucket samples reported by one side, with the edge and the
-    numeric bound pulled out of the labels (``'5'`` and ``'5.0'`` are one
-    bound, ``'+Inf'`` is infinity).  ``json_tuple`` parses each label text
-    once, however many fields are used."""
-    s = read_samples(spark, root, [BUCKET_METRIC])
+    """Duration bucket samples reported by one side (see
+    ``select_source_buckets``)."""
+    return select_source_buckets(read_samples(spark, root, [BUCKET_METRIC]), reporter)
+
+
+def select_source_buckets(s: DataFrame, reporter: str = "source") -> DataFrame:
+    """Bucket samples reported by one side, with the edge and the numeric
+    bound pulled out of the labels (``'5'`` and ``'5.0'`` are one bound,
+    ``'+Inf'`` is infinity).  ``json_tuple`` parses each label text once,
+    however many fields are used."""
     fields = s.select("labels", "ts", "value", F.json_tuple(
         "labels", "reporter", "source_app", "destination_app", "destination_workload", "le").alias(
         "reporter", "source_app", "destination_app", "destination_workload", "le_text"))
@@ -50,7 +55,12 @@ def edge_latency_monitor(spark: SparkSession, root: str) -> DataFrame:
     """p50 and p95 latency (ms) per edge every 15 s from source-reported
     duration histograms; ticks where either quantile is not finite are left
     out."""
-    rates = edge_bucket_rates(source_bucket_samples(spark, root), 60, 15)
+    return edge_latency_from_samples(read_samples(spark, root, [BUCKET_METRIC]))
+
+
+def edge_latency_from_samples(samples: DataFrame) -> DataFrame:
+    """The edge latency monitor over any frame of bucket samples."""
+    rates = edge_bucket_rates(select_source_buckets(samples), 60, 15)
     q = histogram_quantiles_wide(rates, ["source_app", "destination_app", "ts"],
                                  {"p50_ms": 0.5, "p95_ms": 0.95}, le="le", value="bucket_rate")
     return q.filter(is_finite("p50_ms") & is_finite("p95_ms"))

@@ -201,3 +201,76 @@ def stream_latest(spark: SparkSession, root: str, metric: str = "process_residen
          .option("checkpointLocation", cp).trigger(availableNow=True).start())
     run_to_end(q)
     return spark.read.schema("series_key string, ts timestamp, value double").parquet(path)
+
+
+# ---------------------------------------------------------------------------
+# Live edge latency and anomaly scoring
+
+
+def edge_latency_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The edge latency monitor over the sample stream.
+
+    Each sample is copied to the 15 s ticks whose trailing minute holds it;
+    the watermark is set on that tick, so the three chained aggregates
+    (points per series and tick, rates summed per edge, bound and tick,
+    bucket sets per edge and tick) each emit a tick once, after the
+    watermark passes it."""
+    from meshlens.operators import series as S
+    from meshlens.plans.latency import BUCKET_METRIC, select_source_buckets
+
+    samples = stream_table(spark, root, "scrape_samples").filter(F.col("metric") == BUCKET_METRIC)
+    buckets = select_source_buckets(samples)
+    fan = (S.fan_out(buckets, 60, 15).withColumn("tick", F.timestamp_micros("tick_us"))
+           .withWatermark("tick", SAMPLE_LATENESS))
+    keys = ["labels", "source_app", "destination_app", "le"]
+    pts = fan.groupBy("tick", *keys).agg(S.window_points_column().alias("pts"))
+    rates = S.rate_from_points(pts.withColumn("tick_us", F.unix_micros("tick")), "pts", "tick_us", 60)
+    per_bound = rates.groupBy("tick", "source_app", "destination_app", "le").agg(F.sum("rate").alias("bucket_rate"))
+    q = S.histogram_quantiles_wide(per_bound, ["source_app", "destination_app", "tick"],
+                                   {"p50_ms": 0.5, "p95_ms": 0.95}, le="le", value="bucket_rate")
+    return q.select("source_app", "destination_app", F.col("tick").alias("ts"), "p50_ms", "p95_ms")
+
+
+def _finite_quantiles(df: DataFrame) -> DataFrame:
+    from meshlens.functions.labels import is_finite
+    return df.filter(is_finite("p50_ms") & is_finite("p95_ms"))
+
+
+def _latency_tail(spark: SparkSession, root: str, wm) -> DataFrame:
+    """Edge latency at the ticks after ``wm``, from the samples they need."""
+    from meshlens.plans.latency import BUCKET_METRIC, edge_latency_from_samples
+    from meshlens.sources.tables import read_samples
+
+    s = read_samples(spark, root, [BUCKET_METRIC])
+    s = s.filter(wm.isNull() | (F.col("ts") >= wm - F.expr("INTERVAL 60 SECONDS")))
+    return edge_latency_from_samples(s).filter(wm.isNull() | (F.col("ts") > wm))
+
+
+def stream_edge_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Live p50 / p95 per edge every 15 s, appended to a table."""
+    path, cp = _paths(spark, "edge_latency_stream", root)
+    live = _finite_quantiles(edge_latency_stream(spark, root))
+    q = _append_files(live, path, cp)
+    emitted = spark.read.schema(live.schema).parquet(path)
+    return finish_open_windows(emitted, _latency_tail(spark, root, final_watermark(q)),
+                               ["source_app", "destination_app", "ts"])
+
+
+def _score(spark: SparkSession, root: str, latency: DataFrame) -> DataFrame:
+    from meshlens.plans import forecast_jobs as FJ
+    series = latency.select(F.concat("source_app", F.lit("->"), "destination_app").alias("series_key"), "ts",
+                            F.col("p95_ms").alias("y"))
+    model_rows = FJ.models(FJ.edge_series(spark, root))
+    return FJ.scored_series(series, model_rows)
+
+
+def stream_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Live edge latency scored against the trained models (a stream-static
+    join with the small model table) and appended to the anomaly table
+    that the incident stream reads."""
+    path, cp = _paths(spark, "anomaly_stream", root)
+    scored = _score(spark, root, _finite_quantiles(edge_latency_stream(spark, root)))
+    q = _append_files(scored, path, cp)
+    emitted = spark.read.schema(scored.schema).parquet(path)
+    tail = _score(spark, root, _latency_tail(spark, root, final_watermark(q)))
+    return finish_open_windows(emitted, tail, ["series_key", "ts"])
