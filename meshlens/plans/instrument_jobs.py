@@ -46,11 +46,11 @@ def backup_freshness(spark: SparkSession, root: str, as_of: str = REFERENCE_TIME
     p = backup_pushes(spark, root)
     latest = p.groupBy("job", "db", "instance").agg(
         F.max_by(F.struct("pushed_at", "value"), F.struct("pushed_at", "push_id")).alias("l"))
-    last_success = F.when(F.col("l.value") != 0, F.timestamp_micros((F.col("l.value") * 1e6).cast("long")))
-    out = latest.select("job", "db", "instance", F.col("l.pushed_at").alias("pushed_at"),
-                        last_success.alias("last_success"))
-    age = (F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros("last_success")) / 1e6
-    return out.withColumn("age_s", age)
+    ok = F.col("l.value") != 0
+    last_success = F.when(ok, F.timestamp_micros(F.round(F.col("l.value") * 1e6).cast("long")))
+    age = F.when(ok, F.unix_micros(F.lit(as_of).cast("timestamp")) / 1e6 - F.col("l.value"))
+    return latest.select("job", "db", "instance", F.col("l.pushed_at").alias("pushed_at"),
+                         last_success.alias("last_success"), age.alias("age_s"))
 
 
 def requests_in_flight(spark: SparkSession, root: str) -> DataFrame:
@@ -76,3 +76,15 @@ def hourly_request_spine(spark: SparkSession, root: str, start: str = "2026-05-0
     return out.select("destination_app", "hour",
                       F.date_format("hour", "yyyy-MM-dd'T'HH:00'Z'").alias("label"),
                       F.coalesce("requests", F.lit(0)).cast("long").alias("requests"))
+
+
+# Reference SQL (DuckDB over the raw tables) for the freshness report.
+BACKUP_FRESHNESS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM backup_pushes),
+l AS (SELECT job, db, instance, arg_max(pushed_at, (pushed_at, push_id)) AS pushed_at,
+             arg_max(value, (pushed_at, push_id)) AS value FROM p GROUP BY job, db, instance)
+SELECT job, db, instance, pushed_at,
+  CASE WHEN value <> 0 THEN make_timestamp(CAST(round(value * 1000000) AS BIGINT)) END AS last_success,
+  CASE WHEN value <> 0 THEN epoch(TIMESTAMP '2026-05-18 00:00:00') - value END AS age_s
+FROM l
+"""

@@ -122,3 +122,54 @@ def drill_latency_impact(spark: SparkSession, root: str) -> DataFrame:
                       F.coalesce("n_during", F.lit(0)).cast("long").alias("n_during"), "p50_during_ms",
                       F.coalesce("n_before", F.lit(0)).cast("long").alias("n_before"), "p50_before_ms",
                       (F.col("p50_during_ms") - F.col("p50_before_ms")).alias("added_ms"))
+
+
+# Reference SQL (DuckDB over the raw tables) stating what the jobs above
+# return; the tests compare each job with it.
+
+CLASSIFY_REQUESTS_SQL = """
+SELECT DISTINCT request_id, reporter,
+  CASE WHEN response_code BETWEEN 200 AND 299 THEN '2xx' WHEN response_code BETWEEN 300 AND 399 THEN '3xx'
+       WHEN response_code BETWEEN 400 AND 499 THEN '4xx' WHEN response_code BETWEEN 500 AND 599 THEN '5xx' END
+    AS response_class,
+  CASE WHEN method = 'GET' THEN 'getoperation' END AS operation_id,
+  CASE WHEN grpc_status = 0 THEN 'OK' END AS grpc_response_status
+FROM mesh_requests
+"""
+
+FILTER_ACCESS_LOG_SQL = """
+SELECT DISTINCT request_id, ts, source_app, destination_app, path, response_code
+FROM mesh_requests WHERE reporter = 'source'
+"""
+
+EXACT_QUANTILES_SQL = """
+WITH d AS (SELECT DISTINCT request_id, source_app, destination_app, duration_ms FROM mesh_requests
+           WHERE reporter = 'source' AND duration_ms IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY source_app, destination_app ORDER BY duration_ms) - 1 AS i,
+             count(*) OVER (PARTITION BY source_app, destination_app) AS n FROM d)
+SELECT source_app, destination_app, any_value(n) AS n,
+  max(CASE WHEN i = floor(0.5 * (n - 1) + 0.5) THEN duration_ms END) AS p50_ms,
+  max(CASE WHEN i = floor(0.9 * (n - 1) + 0.5) THEN duration_ms END) AS p90_ms,
+  max(CASE WHEN i = floor(0.99 * (n - 1) + 0.5) THEN duration_ms END) AS p99_ms
+FROM r GROUP BY source_app, destination_app
+"""
+
+LOOKUP_BY_INDEX_SQL = """
+WITH r AS (SELECT DISTINCT request_id, user_id, headers FROM mesh_requests WHERE reporter = 'source'),
+k AS (SELECT request_id, CAST(user_id AS VARCHAR) AS key FROM r WHERE user_id IS NOT NULL
+      UNION SELECT request_id, regexp_replace(trim(json_extract_string(headers, '$."end-user"')), '^u-', '')
+      FROM r WHERE json_extract_string(headers, '$."end-user"') IS NOT NULL)
+SELECT DISTINCT key AS lookup_key, request_id FROM k
+WHERE key IN ('700000001', '10000001', '10000002', '10000003', 'nobody')
+"""
+
+TIME_SPINE_SQL = """
+WITH r AS (SELECT DISTINCT request_id, destination_app, ts FROM mesh_requests WHERE reporter = 'source'),
+h AS (SELECT unnest(generate_series(TIMESTAMPTZ '2026-05-04 00:00:00+00', TIMESTAMPTZ '2026-05-17 23:00:00+00',
+                                    INTERVAL 1 HOUR)) AS hour),
+c AS (SELECT destination_app, date_trunc('hour', ts) AS hour, count(*) AS requests FROM r GROUP BY ALL)
+SELECT d.destination_app, h.hour, strftime(h.hour AT TIME ZONE 'UTC', '%Y-%m-%dT%H:00Z') AS label,
+       coalesce(c.requests, 0) AS requests
+FROM (SELECT DISTINCT destination_app FROM r) d CROSS JOIN h
+LEFT JOIN c ON c.destination_app = d.destination_app AND c.hour = h.hour
+"""

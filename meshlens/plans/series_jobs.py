@@ -162,3 +162,13 @@ def edge_label_values(spark: SparkSession, root: str) -> DataFrame:
     f = d.select(F.json_tuple("labels", "source_app", "destination_app").alias("source_app", "destination_app"))
     return (f.filter((F.col("source_app") != "") & (F.col("destination_app") != ""))
             .distinct())
+
+
+# Reference SQL (DuckDB over the raw tables) for the dashboard variables.
+LABEL_VALUES_SQL = """
+SELECT DISTINCT json_extract_string(labels, '$.source_app') AS source_app,
+                json_extract_string(labels, '$.destination_app') AS destination_app
+FROM scrape_samples WHERE metric = 'istio_request_duration_milliseconds_bucket'
+  AND coalesce(json_extract_string(labels, '$.source_app'), '') <> ''
+  AND coalesce(json_extract_string(labels, '$.destination_app'), '') <> ''
+"""

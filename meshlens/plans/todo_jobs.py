@@ -87,3 +87,10 @@ def items_named_by_updates(spark: SparkSession, root: str, unique: bool = True)
     ch = read_table(spark, root, "todo_changes")
     keys = ch.filter((F.col("op") == "update") & F.col("item_id").isNotNull()).select(F.col("item_id").alias("id"))
     return fetch_by_keys(items, keys, "id", unique=unique)
+
+
+# Reference SQL (DuckDB over the raw tables) for the keyed fetch.
+FETCH_BY_KEYS_SQL = """
+SELECT id, name, completed FROM todo_items
+WHERE id IN (SELECT item_id FROM todo_changes WHERE op = 'update' AND item_id IS NOT NULL)
+"""

@@ -62,3 +62,33 @@ def span_offsets(spark: SparkSession, root: str) -> DataFrame:
     off = F.unix_micros("ts") - F.unix_micros(origin)
     return s.select("span_id", "trace_id", off.alias("offset_us"), "duration_us") \
             .select("span_id", "trace_id", "offset_us", (F.col("offset_us") + F.col("duration_us")).alias("end_offset_us"))
+
+
+# Reference SQL (DuckDB over the raw tables) for the span jobs.
+LINK_SPANS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM trace_spans)
+SELECT c.span_id, c.trace_id, p.service AS parent_service, p.name AS parent_name,
+  (c.parent_span_id IS NOT NULL AND p.span_id IS NULL) AS orphan,
+  (SELECT count(*) FROM s k WHERE k.trace_id = c.trace_id AND k.parent_span_id = c.span_id) AS n_children
+FROM s c LEFT JOIN s p ON p.trace_id = c.trace_id AND p.span_id = c.parent_span_id
+"""
+
+ELAPSED_SQL = """
+WITH s AS (SELECT DISTINCT * FROM trace_spans)
+SELECT span_id, trace_id, epoch_us(ts) - min(epoch_us(ts)) OVER (PARTITION BY trace_id) AS offset_us,
+       epoch_us(ts) - min(epoch_us(ts)) OVER (PARTITION BY trace_id) + duration_us AS end_offset_us
+FROM s
+"""
+
+RECENT_TRACES_SQL = """
+WITH s AS (SELECT DISTINCT * FROM trace_spans),
+t AS (SELECT trace_id, min(ts) AS start_ts, count(DISTINCT span_id) AS n_spans FROM s GROUP BY trace_id
+      HAVING bool_or(name = 'shippingservice.GetQuote'))
+SELECT CAST(row_number() OVER (ORDER BY start_ts DESC, trace_id) AS INTEGER) AS rank_no, trace_id, start_ts, n_spans
+FROM t ORDER BY start_ts DESC, trace_id LIMIT 20
+"""
+
+SAMPLE_TRACES_SQL = """
+SELECT DISTINCT trace_id, span_id, service, name, ts FROM trace_spans
+WHERE CAST(('0x' || substr(md5(trace_id), 1, 8)) AS UBIGINT) % 10000 < 5454
+"""
