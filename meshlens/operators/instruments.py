@@ -105,9 +105,10 @@ def in_flight(requests: DataFrame, by: Sequence[str], step_s: float, ts: str = "
     after its end; running sums of those give both gauges."""
     step = int(step_s * MICROS)
     t0 = F.unix_micros(F.col(ts))
-    dur_us = F.coalesce((F.col(duration_ms) * 1000.0).cast("long"), F.lit(0))
+    dur_us = F.greatest(F.coalesce(F.col(duration_ms), F.lit(0.0)) * 1000.0, F.lit(0.0))
     start_tick = tick_ceil(t0, step)
-    end_tick = tick_ceil(t0 + F.greatest(dur_us, F.lit(0)), step)
+    # first tick at or after the (fractional) end instant: no longer in flight there
+    end_tick = (F.ceil((t0 + dur_us) / F.lit(float(step))) * F.lit(step)).cast("long")
     last = requests.select((F.floor(F.unix_micros(F.max(ts)) / F.lit(step)).cast("long") * step).alias("t")).scalar()
     ev = requests.select(*by, F.inline(F.array(
         F.struct(start_tick.alias("_tick"), F.lit(1).alias("_active"), F.lit(1).alias("_total")),

@@ -25,15 +25,15 @@ def carry_forward(df: DataFrame, part: Sequence[str], order: str, value: Column,
     ``part``), within ``part``; null when there is none."""
     part = list(part)
     blk = F.floor(F.col(order) / F.lit(block)).cast("long")
-    d = df.withColumn("_blk", blk).withColumn("_val", value)
+    d = df.withColumn("__cf_blk", blk).withColumn("__cf_val", value)
     end = 0 if inclusive else -1
-    w_in = Window.partitionBy(*part, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, end)
-    d = d.withColumn("_in", F.last("_val", ignorenulls=True).over(w_in))
-    summary = (d.filter(F.col("_val").isNotNull()).groupBy(*part, "_blk")
-               .agg(F.max_by("_val", order).alias("_blast")))
+    w_in = Window.partitionBy(*part, "__cf_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, end)
+    d = d.withColumn("__cf_in", F.last("__cf_val", ignorenulls=True).over(w_in))
+    summary = (d.filter(F.col("__cf_val").isNotNull()).groupBy(*part, "__cf_blk")
+               .agg(F.max_by("__cf_val", order).alias("__cf_blast")))
     # One row per block: the last marked value of any earlier block.
-    w_blk = Window.partitionBy(*part).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    lookup = (d.select(*part, "_blk").distinct().join(summary, part + ["_blk"], "left")
-              .select(*part, "_blk", F.last("_blast", ignorenulls=True).over(w_blk).alias("_prev")))
-    j = d.join(lookup, part + ["_blk"], "left")
-    return j.withColumn(out, F.coalesce("_in", "_prev")).drop("_blk", "_val", "_in", "_prev")
+    w_blk = Window.partitionBy(*part).orderBy("__cf_blk").rowsBetween(Window.unboundedPreceding, -1)
+    lookup = (d.select(*part, "__cf_blk").distinct().join(summary, part + ["__cf_blk"], "left")
+              .select(*part, "__cf_blk", F.last("__cf_blast", ignorenulls=True).over(w_blk).alias("__cf_prev")))
+    j = d.join(lookup, part + ["__cf_blk"], "left")
+    return j.withColumn(out, F.coalesce("__cf_in", "__cf_prev")).drop("__cf_blk", "__cf_val", "__cf_in", "__cf_prev")

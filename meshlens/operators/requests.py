@@ -7,9 +7,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from meshlens.functions.labels import LABELS_TYPE, full_match
+from meshlens.operators.ordered import carry_forward
 
 
 def classify(requests: DataFrame, code: str = "response_code", method: str = "method",
@@ -107,30 +108,32 @@ def lookup_by_index(df: DataFrame, extract: Callable[[], Sequence[Column]], keys
 
 
 def _bursts(quiet_s: float, max_wait_s: float):
-    quiet, max_wait = pd.Timedelta(seconds=quiet_s), pd.Timedelta(seconds=max_wait_s)
+    quiet_us, max_wait_us = int(quiet_s * 1_000_000), int(max_wait_s * 1_000_000)
 
     def split(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["ts", "tiebreak"], kind="mergesort")
+        pdf = pdf.sort_values("ts_us", kind="mergesort")
         rows = []
         start = prev = None
-        members: list[str] = []
-        for ts, src in zip(pdf["ts"], pdf["source"]):
-            if start is not None and ts - prev < quiet and ts - start < max_wait:
-                members.append(src)
-                prev = ts
+        members: set[str] = set()
+        count = 0
+        for t, items, n in zip(pdf["ts_us"], pdf["items"], pdf["n"]):
+            if start is not None and t - prev < quiet_us and t - start < max_wait_us:
+                members.update(items)
+                count += n
+                prev = t
                 continue
             if start is not None:
-                rows.append((start, min(prev + quiet, start + max_wait), members))
-            start, prev, members = ts, ts, [src]
+                rows.append((start, min(prev + quiet_us, start + max_wait_us), members, count))
+            start, prev, members, count = t, t, set(items), n
         if start is not None:
-            rows.append((start, min(prev + quiet, start + max_wait), members))
+            rows.append((start, min(prev + quiet_us, start + max_wait_us), members, count))
         key = pdf["key"].iloc[0]
         return pd.DataFrame({
             "key": [key] * len(rows),
-            "start_ts": [r[0] for r in rows],
-            "emit_ts": [r[1] for r in rows],
-            "sources": [",".join(sorted(set(r[2]))) for r in rows],
-            "n_events": [len(r[2]) for r in rows],
+            "start_us": [r[0] for r in rows],
+            "emit_us": [r[1] for r in rows],
+            "sources": [",".join(sorted(r[2])) for r in rows],
+            "n_events": [r[3] for r in rows],
         })
     return split
 
@@ -140,20 +143,25 @@ def debounce(events: DataFrame, key: str, ts: str, item: str, tiebreak: str,
     """Merge bursts of events per key: an event joins the open burst when it
     is less than ``quiet`` after the previous event and less than
     ``max_wait`` after the burst's start.  A burst is emitted at
-    ``min(last + quiet, start + max_wait)`` with its distinct items (sorted,
-    joined by ',') and event count.
-
-    Quiet gaps are found with a window (``lag``), so bursts are independent
-    between gaps; only the events between two quiet gaps go through the
-    ordered Python step that applies ``max_wait``."""
-    w = Window.partitionBy(key).orderBy(ts, tiebreak)
-    gap = (F.unix_micros(F.col(ts)) - F.unix_micros(F.lag(ts).over(w))) >= int(quiet_s * 1_000_000)
-    sess = events.select(F.col(key).alias("key"), F.col(ts).alias("ts"), F.col(item).alias("source"),
-                         F.col(tiebreak).alias("tiebreak"),
-                         F.coalesce(gap, F.lit(True)).cast("int").alias("_new"))
-    sess = sess.withColumn("_session", F.sum("_new").over(
-        Window.partitionBy("key").orderBy("ts", "tiebreak").rowsBetween(Window.unboundedPreceding, 0)))
-    out = sess.groupBy("key", "_session").applyInPandas(
-        _bursts(quiet_s, max_wait_s),
-        "key string, start_ts timestamp, emit_ts timestamp, sources string, n_events long")
-    return out.withColumnRenamed("key", key)
+    ``min(last + quiet, start + max_wait)`` with its distinct items (sorted
+    by code point, joined by ',') and event count.
+
+    Events at one instant always share a burst, so they are first combined
+    per (key, instant) with map-side aggregation.  Quiet gaps are found with
+    the blocked look-back of ``carry_forward`` (one-minute blocks), never a
+    window over a whole key, and each stretch between quiet gaps goes through
+    the ordered step that applies ``max_wait`` as its own group.  ``tiebreak``
+    orders events of one instant, which cannot change the result."""
+    del tiebreak
+    per_ts = (events.select(F.col(key).alias("key"), F.unix_micros(F.col(ts)).alias("ts_us"), F.col(item).alias("item"))
+              .groupBy("key", "ts_us")
+              .agg(F.collect_set("item").alias("items"), F.count(F.lit(1)).alias("n")))
+    block = 60_000_000
+    prev = carry_forward(per_ts, ["key"], "ts_us", F.col("ts_us"), "_prev", inclusive=False, block=block)
+    new = F.col("_prev").isNull() | (F.col("ts_us") - F.col("_prev") >= int(quiet_s * 1_000_000))
+    sess = carry_forward(prev.withColumn("_new", new), ["key"], "ts_us",
+                         F.when(F.col("_new"), F.col("ts_us")), "_session", block=block)
+    out = sess.select("key", "_session", "ts_us", "items", "n").groupBy("key", "_session").applyInPandas(
+        _bursts(quiet_s, max_wait_s), "key string, start_us long, emit_us long, sources string, n_events long")
+    return out.select(F.col("key").alias(key), F.timestamp_micros("start_us").alias("start_ts"),
+                      F.timestamp_micros("emit_us").alias("emit_ts"), "sources", "n_events")

@@ -49,18 +49,22 @@ def request_range_windows(spark: SparkSession, root: str) -> DataFrame:
     return w.select("series_key", "window_end", "ts", "value")
 
 
+def _memory_grid(spark: SparkSession, root: str) -> DataFrame:
+    s = read_samples(spark, root, [MEMORY_METRIC])
+    a = S.align_to_grid(s, keys=["metric", "labels"], step_s=60, lookback_s=300)
+    return _keyed(a)
+
+
 def memory_on_grid(spark: SparkSession, root: str) -> DataFrame:
     """Each resident-memory series' latest value at every minute tick,
     looking back at most 5 minutes."""
-    s = read_samples(spark, root, [MEMORY_METRIC])
-    a = S.align_to_grid(s, keys=["metric", "labels"], step_s=60, lookback_s=300)
-    return _keyed(a).select("series_key", "ts", "value", "sample_ts", "lmap")
+    return _memory_grid(spark, root).select("series_key", "ts", "value", "sample_ts")
 
 
 def memory_by_app(spark: SparkSession, root: str) -> DataFrame:
     """Total aligned resident memory per ``app`` label at every minute tick;
     a series without the label counts under ''."""
-    a = memory_on_grid(spark, root).withColumn("app", F.coalesce(F.col("lmap")["app"], F.lit("")))
+    a = _memory_grid(spark, root).withColumn("app", F.coalesce(F.col("lmap")["app"], F.lit("")))
     return S.sum_by(a, ["app"]).select("app", "ts", "value", "n_series")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from meshlens.session import table_path
 from meshlens.sources.tables import read_table
@@ -74,10 +74,13 @@ def fetch_by_keys(df: DataFrame, keys: DataFrame, key: str = "id", unique: bool
     computed."""
     out = df.join(keys.select(key).distinct(), key, "left_semi")
     if unique:
-        n = F.count(F.lit(1)).over(Window.partitionBy(key))
+        # Counted with a grouped aggregate (combined map-side), so a key with
+        # very many rows is never gathered into one task.
+        counts = out.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
         message = F.concat(F.lit("key matches several rows: "), F.col(key).cast("string"))
-        checked = out.withColumn("_unique", F.when(n > 1, F.raise_error(message)).otherwise(F.lit(True)))
-        out = checked.filter(F.col("_unique")).drop("_unique")
+        checked = counts.select(key, F.when(F.col("_n") > 1, F.raise_error(message)).otherwise(F.lit(True))
+                                .alias("_unique"))
+        out = out.join(checked.filter("_unique").select(key), key, "left_semi")
     return out
 
 

@@ -58,10 +58,13 @@ def sample_traces(spark: SparkSession, root: str, percent: float = 54.54) -> Dat
 def span_offsets(spark: SparkSession, root: str) -> DataFrame:
     """Each span's start and end as offsets (µs) from its trace's first span."""
     s = spans(spark, root)
-    origin = F.min("ts").over(Window.partitionBy("trace_id"))
-    off = F.unix_micros("ts") - F.unix_micros(origin)
-    return s.select("span_id", "trace_id", off.alias("offset_us"), "duration_us") \
-            .select("span_id", "trace_id", "offset_us", (F.col("offset_us") + F.col("duration_us")).alias("end_offset_us"))
+    # A grouped minimum (combined map-side) joined back by trace, rather than
+    # a window over each trace: a very large trace never sits in one task.
+    origin = s.groupBy("trace_id").agg(F.min("ts").alias("_origin"))
+    off = F.unix_micros("ts") - F.unix_micros("_origin")
+    return (s.join(origin, "trace_id").select("span_id", "trace_id", off.alias("offset_us"), "duration_us")
+            .select("span_id", "trace_id", "offset_us",
+                    (F.col("offset_us") + F.col("duration_us")).alias("end_offset_us")))
 
 
 # Reference SQL (DuckDB over the raw tables) for the span jobs.
