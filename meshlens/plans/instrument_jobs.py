@@ -88,3 +88,63 @@ SELECT job, db, instance, pushed_at,
   CASE WHEN value <> 0 THEN epoch(TIMESTAMP '2026-05-18 00:00:00') - value END AS age_s
 FROM l
 """
+
+COUNTER_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id, reporter) * FROM mesh_requests),
+e AS (SELECT reporter, source_app, destination_app, response_code, bytes_sent,
+             (epoch_us(ts) + 59999999) // 60000000 AS k FROM r),
+inc AS (SELECT reporter, source_app, destination_app, response_code, k, count(*) AS n, sum(bytes_sent) AS b
+        FROM e GROUP BY ALL),
+f AS (SELECT reporter, source_app, destination_app, response_code, min(k) AS k0 FROM inc GROUP BY ALL),
+spine AS (SELECT reporter, source_app, destination_app, response_code,
+                 unnest(generate_series(k0, (SELECT max(k) FROM e))) AS k FROM f)
+SELECT s.reporter, s.source_app, s.destination_app, s.response_code, make_timestamp(s.k * 60000000) AS ts,
+  CAST(sum(coalesce(n, 0)) OVER w AS DOUBLE) AS requests, CAST(sum(coalesce(b, 0)) OVER w AS DOUBLE) AS bytes_sent
+FROM spine s LEFT JOIN inc USING (reporter, source_app, destination_app, response_code, k)
+WINDOW w AS (PARTITION BY s.reporter, s.source_app, s.destination_app, s.response_code ORDER BY s.k)
+"""
+
+GAUGE_SQL = """
+WITH p AS (SELECT DISTINCT * FROM backup_pushes),
+e AS (SELECT *, (epoch_us(pushed_at) + 3599999999) // 3600000000 AS k FROM p),
+f AS (SELECT job, db, instance, min(k) AS k0 FROM e GROUP BY ALL),
+spine AS (SELECT job, db, instance, unnest(generate_series(k0, (SELECT max(k) FROM e))) AS k FROM f)
+SELECT s.job, s.db, s.instance, make_timestamp(s.k * 3600000000) AS ts,
+  (SELECT arg_max(e.value, (e.pushed_at, e.push_id)) FROM e
+   WHERE e.job IS NOT DISTINCT FROM s.job AND e.db IS NOT DISTINCT FROM s.db
+     AND e.instance IS NOT DISTINCT FROM s.instance AND e.k <= s.k) AS value
+FROM spine s
+"""
+
+HISTOGRAM_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id, reporter) * FROM mesh_requests
+           WHERE reporter = 'source' AND duration_ms IS NOT NULL),
+e AS (SELECT source_app, destination_app, duration_ms AS d, (epoch_us(ts) + 59999999) // 60000000 AS k FROM r),
+b AS (SELECT unnest([5.0, 10.0, 25.0, 50.0, 100.0, 250.0, 500.0, 1000.0, 2500.0, 5000.0, 'inf'::DOUBLE]) AS le),
+inc AS (SELECT source_app, destination_app, k, 'bucket' AS metric, le, count(*) FILTER (WHERE d <= le) AS v
+        FROM e, b GROUP BY ALL
+        UNION ALL SELECT source_app, destination_app, k, 'sum', NULL, sum(d) FROM e GROUP BY ALL
+        UNION ALL SELECT source_app, destination_app, k, 'count', NULL, count(*) FROM e GROUP BY ALL),
+series AS (SELECT DISTINCT source_app, destination_app, metric, le FROM inc),
+first AS (SELECT source_app, destination_app, min(k) AS k0 FROM e GROUP BY ALL),
+spine AS (SELECT s.*, unnest(generate_series(f.k0, (SELECT max(k) FROM e))) AS k
+          FROM series s JOIN first f USING (source_app, destination_app))
+SELECT s.source_app, s.destination_app, make_timestamp(s.k * 60000000) AS ts, s.metric, s.le,
+  CAST(sum(coalesce(i.v, 0)) OVER (PARTITION BY s.source_app, s.destination_app, s.metric, s.le ORDER BY s.k)
+       AS DOUBLE) AS value
+FROM spine s LEFT JOIN inc i ON i.source_app = s.source_app AND i.destination_app = s.destination_app
+  AND i.metric = s.metric AND i.le IS NOT DISTINCT FROM s.le AND i.k = s.k
+"""
+
+IN_FLIGHT_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id, reporter) * FROM mesh_requests WHERE reporter = 'source'),
+e AS (SELECT destination_app, epoch_us(ts) AS s_us,
+             epoch_us(ts) + greatest(coalesce(duration_ms, 0) * 1000.0, 0) AS e_us FROM r),
+lim AS (SELECT max(s_us) // 60000000 AS hi FROM e),
+f AS (SELECT destination_app, (min(s_us) + 59999999) // 60000000 AS k0 FROM e GROUP BY ALL),
+spine AS (SELECT destination_app, unnest(generate_series(k0, (SELECT hi FROM lim))) AS k FROM f)
+SELECT s.destination_app, make_timestamp(s.k * 60000000) AS ts,
+  count(*) FILTER (WHERE e.e_us > s.k * 60000000) AS active, count(e.s_us) AS total
+FROM spine s LEFT JOIN e ON e.destination_app = s.destination_app AND e.s_us <= s.k * 60000000
+GROUP BY s.destination_app, s.k
+"""

@@ -173,3 +173,40 @@ SELECT d.destination_app, h.hour, strftime(h.hour AT TIME ZONE 'UTC', '%Y-%m-%dT
 FROM (SELECT DISTINCT destination_app FROM r) d CROSS JOIN h
 LEFT JOIN c ON c.destination_app = d.destination_app AND c.hour = h.hour
 """
+
+MATCH_RULES_SQL = """
+WITH r AS (SELECT DISTINCT request_id, host, source_app, path, headers FROM mesh_requests WHERE reporter = 'source'),
+c AS (SELECT r.request_id, u.rule_id, u.priority, r.headers AS rh, u.headers AS uh FROM r JOIN route_rules u
+      ON u.host = r.host AND (u.source_app IS NULL OR u.source_app = r.source_app)
+      AND (u.uri_regex IS NULL OR coalesce(regexp_full_match(r.path, u.uri_regex), false))),
+h AS (SELECT request_id, rule_id, rh, uh, unnest(json_keys(coalesce(uh, '{}'))) AS k FROM c),
+bad AS (SELECT DISTINCT request_id, rule_id FROM h
+        WHERE NOT coalesce(json_extract_string(rh, '$."' || k || '"') = json_extract_string(uh, '$."' || k || '"'),
+                           false)),
+best AS (SELECT request_id, arg_min(rule_id, (priority, rule_id)) AS rule_id FROM c
+         WHERE (request_id, rule_id) NOT IN (SELECT (request_id, rule_id) FROM bad) GROUP BY request_id)
+SELECT r.request_id, u.rule_id, u.delay_ms, u.abort_status
+FROM r LEFT JOIN best b ON b.request_id = r.request_id LEFT JOIN route_rules u ON u.rule_id = b.rule_id
+"""
+
+DRILL_LATENCY_IMPACT_SQL = """
+WITH r AS (SELECT DISTINCT request_id, source_app, destination_app, ts, duration_ms FROM mesh_requests
+           WHERE reporter = 'source' AND duration_ms IS NOT NULL),
+d AS (SELECT DISTINCT fault_id, destination_app, start_ts, end_ts,
+             unnest(CAST(json(source_apps) AS VARCHAR[])) AS source_app FROM fault_drills),
+p AS (SELECT fault_id, source_app, destination_app, 'during' AS period, start_ts AS a, end_ts AS b FROM d
+      UNION ALL SELECT fault_id, source_app, destination_app, 'before', start_ts - INTERVAL 1 DAY,
+                       end_ts - INTERVAL 1 DAY FROM d),
+x AS (SELECT p.fault_id, p.source_app, p.period, r.duration_ms,
+             row_number() OVER (PARTITION BY p.fault_id, p.source_app, p.period ORDER BY r.duration_ms) - 1 AS i,
+             count(*) OVER (PARTITION BY p.fault_id, p.source_app, p.period) AS n
+      FROM p JOIN r ON r.source_app = p.source_app AND r.destination_app = p.destination_app
+                   AND r.ts >= p.a AND r.ts < p.b),
+m AS (SELECT fault_id, source_app, period, any_value(n) AS n,
+             max(CASE WHEN i = floor(0.5 * (n - 1) + 0.5) THEN duration_ms END) AS p50 FROM x GROUP BY ALL)
+SELECT d.fault_id, d.source_app, coalesce(a.n, 0) AS n_during, a.p50 AS p50_during_ms,
+       coalesce(b.n, 0) AS n_before, b.p50 AS p50_before_ms, a.p50 - b.p50 AS added_ms
+FROM (SELECT DISTINCT fault_id, source_app FROM d) d
+LEFT JOIN m a ON a.fault_id = d.fault_id AND a.source_app = d.source_app AND a.period = 'during'
+LEFT JOIN m b ON b.fault_id = d.fault_id AND b.source_app = d.source_app AND b.period = 'before'
+"""

@@ -176,3 +176,78 @@ FROM scrape_samples WHERE metric = 'istio_request_duration_milliseconds_bucket'
   AND coalesce(json_extract_string(labels, '$.source_app'), '') <> ''
   AND coalesce(json_extract_string(labels, '$.destination_app'), '') <> ''
 """
+
+# DuckDB expression of the canonical series key of ``metric`` and the JSON
+# ``labels`` text: names sorted, values escaped (backslash, quote, newline).
+SERIES_KEY_SQL_EXPR = """(metric || '{' || coalesce(array_to_string(list_transform(list_sort(json_keys(labels)),
+  lambda k: k || '="' || replace(replace(replace(json_extract_string(labels, '$."' || k || '"'), '\\', '\\\\'),
+  '"', '\\"'), chr(10), '\\n') || '"'), ','), '') || '}')"""
+
+SERIES_KEY_SQL = f"""
+SELECT {SERIES_KEY_SQL_EXPR} AS series_key, metric, CAST(len(json_keys(labels)) AS INTEGER) AS n_labels,
+       count(DISTINCT ts) AS n_samples
+FROM scrape_samples GROUP BY metric, labels
+"""
+
+SERIES_STATS_SQL = f"""
+WITH s AS (SELECT DISTINCT metric, labels, ts, value FROM scrape_samples
+           WHERE metric = 'process_resident_memory_bytes' AND NOT isnan(value) AND isfinite(value))
+SELECT {SERIES_KEY_SQL_EXPR} AS series_key, count(*) AS n, min(value) AS min, max(value) AS max,
+       avg(value) AS mean
+FROM s GROUP BY metric, labels
+"""
+
+SELECT_SERIES_SQL = f"""
+WITH s AS (SELECT DISTINCT metric, labels, ts, value FROM scrape_samples WHERE metric = 'istio_requests_total')
+SELECT DISTINCT {SERIES_KEY_SQL_EXPR} AS series_key, ts, value FROM s
+WHERE coalesce(json_extract_string(labels, '$.reporter'), '') = 'destination'
+  AND regexp_full_match(coalesce(json_extract_string(labels, '$.destination_app'), ''), '(cart|checkout)service')
+  AND NOT regexp_full_match(coalesce(json_extract_string(labels, '$.source_app'), ''), 'unknown')
+  AND coalesce(json_extract_string(labels, '$.response_code'), '') <> '200'
+  AND coalesce(json_extract_string(labels, '$.note'), '') = ''
+"""
+
+TIME_RANGE_SQL = f"""
+WITH s AS (SELECT DISTINCT metric, labels, ts, value FROM scrape_samples WHERE metric = 'up'),
+m AS (SELECT max(ts) AS t FROM s)
+SELECT 'absolute' AS window_kind, {SERIES_KEY_SQL_EXPR} AS series_key, ts, value FROM s
+WHERE ts BETWEEN TIMESTAMPTZ '2026-05-10 12:00:00+00' AND TIMESTAMPTZ '2026-05-10 12:30:00+00'
+UNION ALL
+SELECT 'trailing', {SERIES_KEY_SQL_EXPR}, ts, value FROM s, m WHERE ts BETWEEN m.t - INTERVAL 30 MINUTE AND m.t
+"""
+
+DERIVED_GAUGE_SQL = f"""
+WITH s AS (SELECT DISTINCT 'process_resident_memory_mib' AS metric, labels, ts, value FROM scrape_samples
+           WHERE metric = 'process_resident_memory_bytes')
+SELECT {SERIES_KEY_SQL_EXPR} AS series_key, ts, value / 1048576.0 AS value FROM s
+"""
+
+RANGE_WINDOWS_SQL = f"""
+WITH s AS (SELECT DISTINCT metric, labels, ts, value, epoch_us(ts) AS us FROM scrape_samples
+           WHERE metric = 'istio_requests_total'),
+w AS (SELECT *, unnest(generate_series(CAST(ceil(us / 15e6) AS BIGINT), CAST(floor((us + 60e6) / 15e6) AS BIGINT)))
+             AS k FROM s)
+SELECT {SERIES_KEY_SQL_EXPR} AS series_key, make_timestamp(k * 15000000) AS window_end, ts, value FROM w
+"""
+
+ALIGN_TO_GRID_SQL = f"""
+WITH s AS (SELECT DISTINCT metric, labels, ts, value, epoch_us(ts) AS us FROM scrape_samples
+           WHERE metric = 'process_resident_memory_bytes'),
+lim AS (SELECT max(us) AS hi FROM s),
+w AS (SELECT s.*, unnest(generate_series(CAST(ceil(us / 60e6) AS BIGINT),
+                                         CAST(floor(least(us + 300e6, lim.hi) / 60e6) AS BIGINT))) AS k
+      FROM s, lim)
+SELECT {SERIES_KEY_SQL_EXPR} AS series_key, make_timestamp(k * 60000000) AS ts,
+       arg_max(value, ts) AS value, max(ts) AS sample_ts
+FROM w GROUP BY metric, labels, k
+"""
+
+VERSION_COUNTS_SQL = """
+WITH s AS (SELECT DISTINCT labels, ts, value, epoch_us(ts) AS us FROM scrape_samples WHERE metric = 'istio_build'),
+w AS (SELECT *, unnest(generate_series(CAST(ceil(us / 3600e6) AS BIGINT), CAST(floor((us + 300e6) / 3600e6) AS BIGINT)))
+             AS k FROM s),
+latest AS (SELECT labels, k, arg_max(value, ts) AS value FROM w GROUP BY labels, k)
+SELECT json_extract_string(labels, '$.component') AS component, json_extract_string(labels, '$.tag') AS tag,
+       make_timestamp(k * 3600000000) AS ts, sum(value) AS instances
+FROM latest GROUP BY ALL
+"""

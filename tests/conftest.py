@@ -15,7 +15,7 @@ def spark():
     builder = SparkSession.builder.master("local[4]").appName("meshlens-tests")
     for k, v in SESSION_DEFAULTS.items():
         builder = builder.config(k, v)
-    builder = (builder.config("spark.sql.shuffle.partitions", "8")
+    builder = (builder.config("spark.sql.shuffle.partitions", "8").config("spark.driver.memory", "8g")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="meshlens-test-")))
     s = builder.getOrCreate()

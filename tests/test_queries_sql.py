@@ -1,15 +1,14 @@
 """Jobs compared with reference SQL run by DuckDB over the same tables."""
 
-import math
 import os
 
 import duckdb
-import pandas as pd
 import pytest
 
-from meshlens.plans import instrument_jobs, request_jobs, series_jobs, todo_jobs, trace_jobs
+from meshlens.plans import instrument_jobs, reports, request_jobs, series_jobs, todo_jobs, trace_jobs
 
-TABLES = ["mesh_requests", "scrape_samples", "trace_spans", "todo_items", "todo_changes", "backup_pushes"]
+TABLES = ["mesh_requests", "scrape_samples", "trace_spans", "todo_items", "todo_changes", "backup_pushes",
+          "route_rules", "fault_drills"]
 
 CASES = {
     "classify_requests": (request_jobs.classify_requests, request_jobs.CLASSIFY_REQUESTS_SQL),
@@ -24,6 +23,20 @@ CASES = {
     "sample_traces": (trace_jobs.sample_traces, trace_jobs.SAMPLE_TRACES_SQL),
     "fetch_by_keys": (todo_jobs.items_named_by_updates, todo_jobs.FETCH_BY_KEYS_SQL),
     "label_values": (series_jobs.edge_label_values, series_jobs.LABEL_VALUES_SQL),
+    "series_key": (series_jobs.series_catalog, series_jobs.SERIES_KEY_SQL),
+    "series_stats": (series_jobs.memory_stats, series_jobs.SERIES_STATS_SQL),
+    "select_series": (series_jobs.select_error_requests, series_jobs.SELECT_SERIES_SQL),
+    "time_range": (series_jobs.up_time_ranges, series_jobs.TIME_RANGE_SQL),
+    "derived_gauge": (series_jobs.memory_mib, series_jobs.DERIVED_GAUGE_SQL),
+    "range_windows": (series_jobs.request_range_windows, series_jobs.RANGE_WINDOWS_SQL),
+    "align_to_grid": (series_jobs.memory_on_grid, series_jobs.ALIGN_TO_GRID_SQL),
+    "version_counts": (reports.version_counts, series_jobs.VERSION_COUNTS_SQL),
+    "counter": (instrument_jobs.request_counters, instrument_jobs.COUNTER_SQL),
+    "gauge": (instrument_jobs.backup_gauge, instrument_jobs.GAUGE_SQL),
+    "histogram": (instrument_jobs.duration_histograms, instrument_jobs.HISTOGRAM_SQL),
+    "in_flight": (instrument_jobs.requests_in_flight, instrument_jobs.IN_FLIGHT_SQL),
+    "match_rules": (request_jobs.tag_routing_rules, request_jobs.MATCH_RULES_SQL),
+    "drill_latency_impact": (request_jobs.drill_latency_impact, request_jobs.DRILL_LATENCY_IMPACT_SQL),
 }
 
 
@@ -35,38 +48,39 @@ def duck(root):
     return con
 
 
-def normalise(df: pd.DataFrame) -> list[tuple]:
-    out = df.copy()
-    for c in out.columns:
-        if pd.api.types.is_datetime64_any_dtype(out[c]):
-            s = out[c]
-            if getattr(s.dt, "tz", None) is not None:
-                s = s.dt.tz_convert("UTC").dt.tz_localize(None)
-            out[c] = s.astype("datetime64[us]")
-    rows = [tuple(None if (v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT) else v
-                  for v in r) for r in out.itertuples(index=False)]
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+def _norm(col: str, typ: str) -> str:
+    """Normalised text of one column: doubles to 9 significant digits (NaN
+    spelled out), timestamps as UTC wall time, integers as BIGINT."""
+    t = typ.upper()
+    c = f'"{col}"'
+    if any(x in t for x in ("DOUBLE", "FLOAT", "DECIMAL")):
+        return f"replace(lower(printf('%.9g', CAST({c} AS DOUBLE))), '-nan', 'nan') AS {c}"
+    if "TIMESTAMP" in t:
+        return f"CAST({c} AS TIMESTAMP) AS {c}"
+    if "INT" in t:
+        return f"CAST({c} AS BIGINT) AS {c}"
+    return c
 
 
-def same(a, b):
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, float) or isinstance(b, float):
-        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
-    if hasattr(a, "to_pydatetime"):
-        a = a.to_pydatetime()
-    if hasattr(b, "to_pydatetime"):
-        b = b.to_pydatetime()
-    return a == b
+def compare(con, got_arrow, sql: str) -> None:
+    con.register("got_raw", got_arrow)
+    con.execute(f"CREATE OR REPLACE TEMP VIEW want_raw AS {sql}")
+    want_types = {r[0]: r[1] for r in con.execute("DESCRIBE want_raw").fetchall()}
+    got_types = {r[0]: r[1] for r in con.execute("DESCRIBE got_raw").fetchall()}
+    assert list(got_types) == list(want_types)
+    def sel(view, types):
+        cols = ", ".join(_norm(c, types[c] + " " + want_types[c]) for c in want_types)
+        return f"SELECT {cols} FROM {view}"
+    g, w = sel("got_raw", got_types), sel("want_raw", want_types)
+    n_got = con.execute("SELECT count(*) FROM got_raw").fetchone()[0]
+    n_want = con.execute("SELECT count(*) FROM want_raw").fetchone()[0]
+    assert n_got == n_want
+    extra = con.execute(f"SELECT * FROM ({g} EXCEPT ALL {w}) LIMIT 5").fetchall()
+    missing = con.execute(f"SELECT * FROM ({w} EXCEPT ALL {g}) LIMIT 5").fetchall()
+    assert not extra and not missing, (extra, missing)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_sql(spark, small, name):
     job, sql = CASES[name]
-    got = job(spark, small).toPandas()
-    want = duck(small).execute(sql).df()
-    assert list(got.columns) == list(want.columns)
-    g, w = normalise(got), normalise(want)
-    assert len(g) == len(w)
-    for rg, rw in zip(g, w):
-        assert all(same(x, y) for x, y in zip(rg, rw)), (rg, rw)
+    compare(duck(small), job(spark, small).toArrow(), sql)
