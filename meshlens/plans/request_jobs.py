@@ -73,16 +73,18 @@ def edge_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
                            {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99})
 
 
-def hourly_edge_latency(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
-    """Approximate hourly p50 and p95 duration per edge from the client-side
-    log: mergeable quantile sketches (``percentile_approx``) with partial
-    aggregation, exact counts."""
+def hourly_edge_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly p50 and p95 duration per edge from the client-side log, with
+    exact counts.
+
+    ``percentile_approx`` ranks by ``ceil(q * n)``, which on small hourly
+    groups lands outside one percentile point of the ``floor(q * (n - 1) +
+    0.5)`` rank this report uses, so the quantiles come from the distributed
+    exact selection (bucket counts combined map-side, no per-group sort)."""
     d = _durations(spark, root).withColumn("hour", F.date_trunc("hour", "ts"))
-    g = d.groupBy("source_app", "destination_app", "hour").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("duration_ms", [0.5, 0.95], accuracy).alias("q"))
-    return g.select("source_app", "destination_app", "hour", "n",
-                    F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p95_ms"))
+    q = exact_quantiles(d, ["source_app", "destination_app", "hour"], "duration_ms",
+                        {"p50_ms": 0.5, "p95_ms": 0.95})
+    return q.select("source_app", "destination_app", "hour", "n", "p50_ms", "p95_ms")
 
 
 MAX_BROADCAST_DRILL_EDGES = 100_000
