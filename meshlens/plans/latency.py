@@ -48,6 +48,11 @@ def edge_bucket_rates(buckets: DataFrame, window_s: float, step_s: float,
     samples collapse inside the rate groups."""
     keys = ["labels", *group, "le"]
     r = rate(buckets, keys=keys, window_s=window_s, step_s=step_s)
+    # Rates leave the per-series stage hash-partitioned by series, so a
+    # map-side combine per (edge, bound, tick) would hardly shrink them.
+    # Partitioning once by (edge, tick) instead serves both this sum and the
+    # later per-(edge, tick) bucket collection without another exchange.
+    r = r.repartition(*group, "ts")
     return r.groupBy(*group, "le", "ts").agg(F.sum("rate").alias("bucket_rate"))
 
 
