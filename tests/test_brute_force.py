@@ -1,6 +1,7 @@
 """Jobs against plain-Python versions written straight from their rules."""
 
 import bisect
+import re
 import json
 import math
 import os
@@ -250,3 +251,160 @@ def test_score_closed_form_equals_recurrence(spark, seqs):
         for j, f in enumerate(seq):
             s = max(0, s + (1 if f is True else (-2 if f is False else 0)))
             assert got[(f"s{i}", (t0 + timedelta(seconds=15 * j)).replace(tzinfo=None))] == s
+
+
+def labelled(spark, root, metrics):
+    raw = spark.read.parquet(os.path.join(root, "scrape_samples.parquet")).filter(
+        F.col("metric").isin(metrics)).toPandas()
+    raw["lab"] = raw["labels"].map(json.loads)
+    raw["k"] = raw["metric"] + "|" + raw["labels"]
+    raw["ts"] = to_micros(raw["ts"])
+    return raw
+
+
+def rates_of(raw, step, window, bound, irate=False):
+    pdf = pd.DataFrame({"k": raw["k"], "ts": raw["ts"], "v": raw["value"]})
+    out = {}
+    for (k, tick), pts in windows(pdf, step, window, bound).items():
+        r = py_irate(pts) if irate else py_rate(pts, tick, window)
+        if r is not None:
+            out[(k, tick)] = r
+    return out
+
+
+def test_traffic_overview_and_series_ratio(spark, small):
+    from meshlens.plans import reports
+    raw = labelled(spark, small, ["istio_requests_total"])
+    lab = dict(zip(raw["k"], raw["lab"]))
+    rates = rates_of(raw, 15, 60, True)
+    tot, c4, c5 = defaultdict(float), defaultdict(float), defaultdict(float)
+    num, den = defaultdict(float), defaultdict(float)
+    has_num = set()
+    for (k, t), r in rates.items():
+        code = lab[k].get("response_code", "") or ""
+        tot[t] += r
+        c4[t] += r if code.startswith("4") else 0.0
+        c5[t] += r if code.startswith("5") else 0.0
+        dest = lab[k].get("destination_app")
+        den[(dest, t)] += r
+        if not re.fullmatch("5..", code):
+            num[(dest, t)] += r
+            has_num.add((dest, t))
+    got = {r["t"]: r for r in reports.traffic_overview(spark, small)
+           .withColumn("t", F.unix_micros("ts")).collect()}
+    assert got.keys() == tot.keys()
+    for t, r in got.items():
+        assert r["request_rate"] == pytest.approx(tot[t], rel=1e-9)
+        assert r["rate_4xx"] == pytest.approx(c4[t], rel=1e-9, abs=1e-12)
+        assert r["rate_5xx"] == pytest.approx(c5[t], rel=1e-9, abs=1e-12)
+        want_ratio = None if tot[t] == 0 else (tot[t] - c5[t]) / tot[t]
+        assert r["success_ratio"] == pytest.approx(want_ratio, rel=1e-9) if want_ratio is not None \
+            else r["success_ratio"] is None
+    ratio = {(r["destination_app"], r["t"]): r["ratio"] for r in reports.success_ratio_by_destination(spark, small)
+             .withColumn("t", F.unix_micros("ts")).collect()}
+    want = {k: num[k] / den[k] for k in has_num if den[k] != 0}
+    assert ratio.keys() == want.keys()
+    for k, v in ratio.items():
+        assert v == pytest.approx(want[k], rel=1e-9)
+
+
+def test_hourly_reports(spark, small):
+    from meshlens.plans import reports
+    hour = 3600.0
+    raw = labelled(spark, small, ["istio_tcp_sent_bytes_total", "istio_tcp_received_bytes_total"])
+    lab = dict(zip(raw["k"], zip(raw["metric"], raw["lab"])))
+    sent, recv = defaultdict(float), defaultdict(float)
+    seen_s, seen_r = set(), set()
+    for (k, t), r in rates_of(raw, hour, hour, False).items():
+        metric, lb = lab[k]
+        key = (lb.get("destination_app"), t)
+        if metric == "istio_tcp_sent_bytes_total":
+            sent[key] += r
+            seen_s.add(key)
+        else:
+            recv[key] += r
+            seen_r.add(key)
+    got = {(r["destination_app"], r["t"]): (r["sent_bps"], r["received_bps"]) for r in
+           reports.tcp_report(spark, small).withColumn("t", F.unix_micros("ts")).collect()}
+    assert got.keys() == seen_s | seen_r
+    for k, (s, r) in got.items():
+        assert (s is None) == (k not in seen_s) and (r is None) == (k not in seen_r)
+        if s is not None:
+            assert s == pytest.approx(sent[k], rel=1e-9)
+        if r is not None:
+            assert r == pytest.approx(recv[k], rel=1e-9)
+
+    # workload latency part: destination-reported bucket rates per destination and le
+    raw = labelled(spark, small, ["istio_request_duration_milliseconds_bucket"])
+    raw = raw[raw["lab"].map(lambda d: d.get("reporter")) == "destination"]
+    lab = dict(zip(raw["k"], raw["lab"]))
+    per = defaultdict(list)
+    for (k, t), r in rates_of(raw, hour, hour, False).items():
+        per[(lab[k].get("destination_app"), t)].append((le_num(lab[k]["le"]), r))
+    rows = {(r["destination_app"], r["t"]): r for r in reports.workload_report(spark, small)
+            .withColumn("t", F.unix_micros("ts")).collect()}
+    for key, b in per.items():
+        for name, q in (("p50_ms", 0.5), ("p90_ms", 0.9), ("p99_ms", 0.99)):
+            w = py_quantile(q, b)
+            if math.isfinite(w):
+                assert rows[key][name] == pytest.approx(w, rel=1e-9)
+            else:
+                assert rows[key][name] is None
+
+
+def test_scrape_health(spark, small):
+    from meshlens.plans import reports
+    day = 86400.0
+    raw = labelled(spark, small, ["scrape_failures_total", "scrapes_total"])
+    lab = dict(zip(raw["k"], zip(raw["metric"], raw["lab"])))
+    num, den = defaultdict(float), defaultdict(float)
+    has_den = set()
+    for (k, t), r in rates_of(raw, day, day, False).items():
+        metric, lb = lab[k]
+        if metric == "scrapes_total":
+            den[t] += r
+            has_den.add(t)
+        else:
+            num[(lb.get("type", ""), t)] += r
+    want = {k: v / den[k[1]] for k, v in num.items() if k[1] in has_den and den[k[1]] != 0}
+    got = {(r["type"], r["t"]): r["failure_share"] for r in reports.scrape_health(spark, small)
+           .withColumn("t", F.unix_micros("ts")).collect()}
+    assert got.keys() == want.keys()
+    for k, v in got.items():
+        assert v == pytest.approx(want[k], rel=1e-9)
+
+
+def test_instance_report(spark, small):
+    from meshlens.plans import reports
+    hour = 3600.0
+    mets = ["process_resident_memory_bytes", "process_cpu_seconds_total", "istio_tcp_connections_opened_total",
+            "istio_tcp_sent_bytes_total"]
+    raw = labelled(spark, small, mets)
+    lab = dict(zip(raw["k"], zip(raw["metric"], raw["lab"])))
+    pdf = pd.DataFrame({"k": raw["k"], "ts": raw["ts"], "v": raw["value"]})
+    want = defaultdict(dict)
+    for (k, t), pts in windows(pdf, hour, 300, False).items():
+        metric, lb = lab[k]
+        key = (lb.get("instance"), t)
+        if metric == "process_resident_memory_bytes":
+            prev = want[key].get("mem")
+            if prev is None or pts[-1][0] > prev[0]:
+                want[key]["mem"] = pts[-1]
+        else:
+            r = py_irate(pts)
+            if r is not None:
+                want[key][metric] = want[key].get(metric, 0.0) + r
+    got = {(r["instance"], r["t"]): r for r in reports.instance_report(spark, small)
+           .withColumn("t", F.unix_micros("ts")).collect()}
+    assert got.keys() == {k for k, v in want.items() if v}
+    for k, r in got.items():
+        w = want[k]
+        mem = w.get("mem")
+        assert (r["memory_bytes"] is None) == (mem is None)
+        if mem is not None:
+            assert (math.isnan(r["memory_bytes"]) and math.isnan(mem[1])) or r["memory_bytes"] == mem[1]
+        for col, metric in (("cpu_cores", mets[1]), ("connections_per_s", mets[2]), ("sent_bps", mets[3])):
+            if metric in w:
+                assert r[col] == pytest.approx(w[metric], rel=1e-9)
+            else:
+                assert r[col] is None
