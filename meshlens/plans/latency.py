@@ -85,6 +85,44 @@ def write_training_set(rows: DataFrame, path: str) -> None:
      .partitionBy("date").parquet(path))
 
 
+def write_training_json(rows: DataFrame, path: str) -> None:
+    """Save a training export in the range-query answer layout: one JSON
+    document per series and UTC day (a document never gathers a whole
+    day's series), text files partitioned by ``date``.  Each document is
+    ``{"status":"success","data":{"resultType":"matrix","result":[{"metric":
+    {...},"values":[[epoch_seconds,"value"],...]}]}}`` with values written
+    so they read back to the same doubles."""
+    pts = rows.select("source_app", "destination_app", "le", "ts", "bucket_rate",
+                      F.to_date("ts").alias("date"))
+    per_series = pts.groupBy("date", "source_app", "destination_app", "le").agg(
+        F.array_sort(F.collect_list(F.struct(F.unix_micros("ts").alias("t"), F.col("bucket_rate").alias("v"))))
+        .alias("pts"))
+    values = F.transform("pts", lambda p: F.array(
+        F.format_string("%.6f", p["t"] / F.lit(1e6)), format_number(p["v"])))
+    metric = F.create_map(F.lit("destination_app"), F.col("destination_app"), F.lit("le"), format_number(F.col("le")),
+                          F.lit("source_app"), F.col("source_app"))
+    doc = F.struct(F.lit("success").alias("status"), F.struct(
+        F.lit("matrix").alias("resultType"),
+        F.array(F.struct(metric.alias("metric"), values.alias("values"))).alias("result")).alias("data"))
+    text = F.regexp_replace(F.to_json(doc), r'\["(-?[0-9]+\.[0-9]+)",', "[$1,")
+    (per_series.select("date", text.alias("value")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("date").text(path))
+
+
+def read_training_json(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of a training export saved by ``write_training_json``."""
+    from meshlens.functions.labels import parse_labels
+    from meshlens.sources.query_api import parse_responses
+
+    docs = spark.read.text(path).select(F.monotonically_increasing_id().alias("response_id"),
+                                        F.lit("/api/v1/query_range").alias("endpoint"),
+                                        F.lit(200).alias("http_status"), F.col("value").alias("body"))
+    samples, _ = parse_responses(docs)
+    lab = parse_labels("labels")
+    return samples.select(lab["source_app"].alias("source_app"), lab["destination_app"].alias("destination_app"),
+                          parse_number(lab["le"]).alias("le"), "ts", F.col("value").alias("bucket_rate"))
+
+
 def training_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the training export as a day-partitioned table and return it as
     read back from storage (the written table, not the lineage)."""
