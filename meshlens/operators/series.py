@@ -144,10 +144,21 @@ def irate_from_points(pts: Column) -> Column:
     return F.when(ok, inc / F.when(ok, dt))
 
 
+def by_series(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition samples by series before fanning them out.
+
+    The fan-out then runs after the exchange, inside each partition, and
+    the (series, tick) aggregate needs no second one: each sample crosses
+    the network once instead of once per window that holds it.  A series
+    gains one sample per scrape interval, so its size is bounded by the
+    time span and partitioning by series cannot concentrate a hot key."""
+    return samples.repartition(*keys)
+
+
 def window_points(samples: DataFrame, keys: Sequence[str], window_s: float, step_s: float,
                closed: str, bound_to_newest: bool) -> DataFrame:
     max_ts = newest(samples) if bound_to_newest else None
-    return (fan_out(samples, window_s, step_s, closed, max_ts)
+    return (fan_out(by_series(samples, keys), window_s, step_s, closed, max_ts)
             .groupBy(*keys, "tick_us")
             .agg(_points().alias("pts")))
 
@@ -180,7 +191,7 @@ def align_to_grid(samples: DataFrame, keys: Sequence[str] = ("series_key",), ste
     Output: keys, ``ts`` (tick), ``value``, ``sample_ts``."""
     max_ts = newest(samples) if bound_to_newest else None
     latest = F.max_by(F.struct(F.col("ts").alias("sample_ts"), F.col("value")), F.col("ts"))
-    return (fan_out(samples, lookback_s, step_s, "both", max_ts)
+    return (fan_out(by_series(samples, keys), lookback_s, step_s, "both", max_ts)
             .groupBy(*keys, "tick_us").agg(latest.alias("s"))
             .select(*keys, F.timestamp_micros("tick_us").alias("ts"),
                     F.col("s.value").alias("value"), F.col("s.sample_ts").alias("sample_ts")))
