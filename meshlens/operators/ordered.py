@@ -29,11 +29,13 @@ def carry_forward(df: DataFrame, part: Sequence[str], order: str, value: Column,
     end = 0 if inclusive else -1
     w_in = Window.partitionBy(*part, "__cf_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, end)
     d = d.withColumn("__cf_in", F.last("__cf_val", ignorenulls=True).over(w_in))
-    summary = (d.filter(F.col("__cf_val").isNotNull()).groupBy(*part, "__cf_blk")
-               .agg(F.max_by("__cf_val", order).alias("__cf_blast")))
-    # One row per block: the last marked value of any earlier block.
+    # One row per block: its last marked value (max_by skips rows whose
+    # ordering is null), then the last such value of any earlier block.  The
+    # aggregate reuses the window's partitioning, and the per-block table is
+    # small enough to travel to the rows instead of the rows to it.
+    blocks = d.groupBy(*part, "__cf_blk").agg(
+        F.max_by("__cf_val", F.when(F.col("__cf_val").isNotNull(), F.col(order))).alias("__cf_blast"))
     w_blk = Window.partitionBy(*part).orderBy("__cf_blk").rowsBetween(Window.unboundedPreceding, -1)
-    lookup = (d.select(*part, "__cf_blk").distinct().join(summary, part + ["__cf_blk"], "left")
-              .select(*part, "__cf_blk", F.last("__cf_blast", ignorenulls=True).over(w_blk).alias("__cf_prev")))
+    lookup = blocks.select(*part, "__cf_blk", F.last("__cf_blast", ignorenulls=True).over(w_blk).alias("__cf_prev"))
     j = d.join(lookup, part + ["__cf_blk"], "left")
     return j.withColumn(out, F.coalesce("__cf_in", "__cf_prev")).drop("__cf_blk", "__cf_val", "__cf_in", "__cf_prev")

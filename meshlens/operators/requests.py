@@ -149,8 +149,10 @@ def debounce(events: DataFrame, key: str, ts: str, item: str, tiebreak: str,
     Events at one instant always share a burst, so they are first combined
     per (key, instant) with map-side aggregation.  Quiet gaps are found with
     the blocked look-back of ``carry_forward`` (one-minute blocks), never a
-    window over a whole key, and each stretch between quiet gaps goes through
-    the ordered step that applies ``max_wait`` as its own group.  ``tiebreak``
+    window over a whole key.  A stretch between quiet gaps shorter than
+    ``max_wait`` is one burst and is summarised by a grouped aggregate;
+    only longer stretches go through the ordered step that applies
+    ``max_wait``, one group per stretch.  ``tiebreak``
     orders events of one instant, which cannot change the result."""
     del tiebreak
     per_ts = (events.select(F.col(key).alias("key"), F.unix_micros(F.col(ts)).alias("ts_us"), F.col(item).alias("item"))
@@ -161,7 +163,21 @@ def debounce(events: DataFrame, key: str, ts: str, item: str, tiebreak: str,
     new = F.col("_prev").isNull() | (F.col("ts_us") - F.col("_prev") >= int(quiet_s * 1_000_000))
     sess = carry_forward(prev.withColumn("_new", new), ["key"], "ts_us",
                          F.when(F.col("_new"), F.col("ts_us")), "_session", block=block)
-    out = sess.select("key", "_session", "ts_us", "items", "n").groupBy("key", "_session").applyInPandas(
-        _bursts(quiet_s, max_wait_s), "key string, start_us long, emit_us long, sources string, n_events long")
+    quiet_us, max_wait_us = int(quiet_s * 1_000_000), int(max_wait_s * 1_000_000)
+    sess = sess.select("key", "_session", "ts_us", "items", "n")
+    spans = sess.groupBy("key", "_session").agg(F.max("ts_us").alias("_last"))
+    # A stretch between quiet gaps that is shorter than max_wait is one
+    # burst; only longer stretches need the ordered step.
+    short = (sess.join(spans.filter(F.col("_last") - F.col("_session") < max_wait_us), ["key", "_session"])
+             .groupBy("key", "_session", "_last")
+             .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("_items"),
+                  F.sum("n").alias("n_events"))
+             .select("key", F.col("_session").alias("start_us"),
+                     F.least(F.col("_last") + quiet_us, F.col("_session") + max_wait_us).alias("emit_us"),
+                     F.array_join("_items", ",").alias("sources"), "n_events"))
+    long_ = (sess.join(spans.filter(F.col("_last") - F.col("_session") >= max_wait_us), ["key", "_session"])
+             .groupBy("key", "_session").applyInPandas(
+                 _bursts(quiet_s, max_wait_s), "key string, start_us long, emit_us long, sources string, n_events long"))
+    out = short.unionByName(long_)
     return out.select(F.col("key").alias(key), F.timestamp_micros("start_us").alias("start_ts"),
                       F.timestamp_micros("emit_us").alias("emit_ts"), "sources", "n_events")
