@@ -77,16 +77,22 @@ def training_rows(spark: SparkSession, root: str) -> DataFrame:
     return r.select("source_app", "destination_app", "le", "ts", "bucket_rate")
 
 
-def write_training_set(rows: DataFrame, path: str) -> None:
-    """Save a training export partitioned by UTC date of ``ts``.  Only the
-    dates present in ``rows`` are replaced, so a rerun never appends."""
+def write_training_set(spark: SparkSession, rows: DataFrame, name: str) -> str:
+    """Save a training export, partitioned by UTC date of ``ts``, as the
+    library's own table ``name`` under the shared checkpoint folder, and
+    return its location.  Only the dates present in ``rows`` are replaced,
+    so a rerun never appends."""
+    path = table_path(spark, "training_export", name, "parquet")
     (rows.withColumn("date", F.to_date("ts"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(path))
+    return path
 
 
-def write_training_json(rows: DataFrame, path: str) -> None:
-    """Save a training export in the range-query answer layout: one JSON
+def write_training_json(spark: SparkSession, rows: DataFrame, name: str) -> str:
+    """Save a training export in the range-query answer layout, as the
+    library's own table ``name`` under the shared checkpoint folder, and
+    return its location.  One JSON
     document per series and UTC day (a document never gathers a whole
     day's series), text files partitioned by ``date``.  Each document is
     ``{"status":"success","data":{"resultType":"matrix","result":[{"metric":
@@ -105,8 +111,10 @@ def write_training_json(rows: DataFrame, path: str) -> None:
         F.lit("matrix").alias("resultType"),
         F.array(F.struct(metric.alias("metric"), values.alias("values"))).alias("result")).alias("data"))
     text = F.regexp_replace(F.to_json(doc), r'\["(-?[0-9]+\.[0-9]+)",', "[$1,")
+    path = table_path(spark, "training_export", name, "json")
     (per_series.select("date", text.alias("value")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("date").text(path))
+    return path
 
 
 def read_training_json(spark: SparkSession, path: str) -> DataFrame:
@@ -126,9 +134,8 @@ def read_training_json(spark: SparkSession, path: str) -> DataFrame:
 def training_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the training export as a day-partitioned table and return it as
     read back from storage (the written table, not the lineage)."""
-    path = table_path(spark, "training_export", root)
     rows = training_rows(spark, root)
-    write_training_set(rows, path)
+    path = write_training_set(spark, rows, root)
     schema = rows.withColumn("date", F.to_date("ts")).schema
     return (spark.read.schema(schema).parquet(path)
             .select("source_app", "destination_app", "le", "ts", "bucket_rate"))

@@ -25,20 +25,20 @@ def training_rows(spark):
 
 def test_training_json_round_trip(spark):
     rows = training_rows(spark)
-    path = tempfile.mkdtemp(prefix="train-json-") + "/export"
-    write_training_json(rows, path)
+    name = tempfile.mkdtemp(prefix="train-json-")
+    path = write_training_json(spark, rows, name)
     back = read_training_json(spark, path)
     assert back.count() == rows.count()
     assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
-    write_training_json(rows, path)
+    assert write_training_json(spark, rows, name) == path
     assert read_training_json(spark, path).count() == rows.count()
 
 
 def test_training_parquet_rerun_replaces(spark):
     rows = training_rows(spark)
-    path = tempfile.mkdtemp(prefix="train-pq-") + "/export"
-    write_training_set(rows, path)
-    write_training_set(rows, path)
+    name = tempfile.mkdtemp(prefix="train-pq-")
+    path = write_training_set(spark, rows, name)
+    assert write_training_set(spark, rows, name) == path
     back = spark.read.parquet(path)
     assert sorted(r["date"].isoformat() for r in back.select("date").distinct().collect()) == ["2026-05-11",
                                                                                              "2026-05-12"]
