@@ -180,3 +180,10 @@ def fit_forecast_fourier(spark: SparkSession, root: str, orders: int = 4, ridge:
     return fit.join(err, "series_key", "left").select(
         "series_key", F.col("n").alias("n_train"), "sigma", F.col("beta").alias("coefficients"),
         F.col("n_test").cast("long").alias("n_test"), "mae", "mape")
+
+
+def false_alarms(spark: SparkSession, root: str) -> DataFrame:
+    """Incident episodes that overlap no fault drill of their group: the
+    alerts an on-call engineer would have chased for nothing."""
+    drills = read_table(spark, root, "fault_drills")
+    return INC.false_alarms(drills, incidents(spark, root))

@@ -212,3 +212,32 @@ FROM (SELECT DISTINCT fault_id, source_app FROM d) d
 LEFT JOIN m a ON a.fault_id = d.fault_id AND a.source_app = d.source_app AND a.period = 'during'
 LEFT JOIN m b ON b.fault_id = d.fault_id AND b.source_app = d.source_app AND b.period = 'before'
 """
+
+
+def latency_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly per-edge counts of client-side request durations per
+    histogram bucket (not cumulative: each request counts in the first
+    bucket whose bound holds it), the data of a latency heatmap panel.
+    One grouped aggregate with map-side combining; buckets with no request
+    give no row."""
+    from meshlens.operators.instruments import DURATION_BOUNDS_MS
+
+    d = _durations(spark, root)
+    bounds = F.array(*[F.lit(b) for b in DURATION_BOUNDS_MS])
+    first = F.array_position(F.transform(bounds, lambda b: F.col("duration_ms") <= b), True)
+    bucket = F.element_at(bounds, first.cast("int"))
+    g = d.groupBy("source_app", "destination_app", F.date_trunc("hour", "ts").alias("hour"),
+                  bucket.alias("le")).agg(F.count(F.lit(1)).alias("requests"))
+    return g.select("source_app", "destination_app", "hour", "le", "requests")
+
+
+LATENCY_HEATMAP_SQL = """
+WITH d AS (SELECT DISTINCT request_id, source_app, destination_app, ts, duration_ms FROM mesh_requests
+           WHERE reporter = 'source' AND duration_ms IS NOT NULL),
+b AS (SELECT *, CASE WHEN duration_ms <= 5 THEN 5.0 WHEN duration_ms <= 10 THEN 10.0 WHEN duration_ms <= 25 THEN 25.0
+                     WHEN duration_ms <= 50 THEN 50.0 WHEN duration_ms <= 100 THEN 100.0
+                     WHEN duration_ms <= 250 THEN 250.0 WHEN duration_ms <= 500 THEN 500.0
+                     WHEN duration_ms <= 1000 THEN 1000.0 WHEN duration_ms <= 2500 THEN 2500.0
+                     WHEN duration_ms <= 5000 THEN 5000.0 ELSE 'inf'::DOUBLE END AS le FROM d)
+SELECT source_app, destination_app, date_trunc('hour', ts) AS hour, le, count(*) AS requests FROM b GROUP BY ALL
+"""

@@ -251,3 +251,31 @@ SELECT json_extract_string(labels, '$.component') AS component, json_extract_str
        make_timestamp(k * 3600000000) AS ts, sum(value) AS instances
 FROM latest GROUP BY ALL
 """
+
+
+def target_outages(spark: SparkSession, root: str, step_s: int = 15) -> DataFrame:
+    """Runs of failed scrapes per target: consecutive ``up`` samples equal to
+    0, with the first and last failed scrape, their count, the last
+    successful scrape before and the first one after (null at the ends of
+    the data).  Gaps and islands over each target's ``up`` series: a window
+    per series, whose length is bounded by the scrape interval and the time
+    span, never by the number of targets."""
+    from pyspark.sql import Window
+
+    up = S.distinct_samples(read_samples(spark, root, ["up"]))
+    up = _keyed(up).select("series_key", F.col("lmap")["instance"].alias("instance"), "ts", "value")
+    w = Window.partitionBy("series_key").orderBy("ts")
+    down = F.col("value") == 0
+    marked = up.withColumn("_down", down).withColumn(
+        "_start", F.when(F.col("_down") & ~F.coalesce(F.lag("_down").over(w), F.lit(False)), 1).otherwise(0))
+    runs = marked.withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    ok_before = F.max(F.when(~F.col("_down"), F.col("ts"))).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    runs = runs.withColumn("_ok_before", ok_before)
+    ok_after = F.min(F.when(~F.col("_down"), F.col("ts"))).over(w.rowsBetween(0, Window.unboundedFollowing))
+    runs = runs.withColumn("_ok_after", ok_after)
+    out = (runs.filter("_down").groupBy("series_key", "instance", "_run")
+           .agg(F.min("ts").alias("first_failed"), F.max("ts").alias("last_failed"),
+                F.count(F.lit(1)).alias("failed_scrapes"), F.max("_ok_before").alias("last_ok_before"),
+                F.min("_ok_after").alias("first_ok_after")))
+    return out.select("series_key", "instance", "first_failed", "last_failed", "failed_scrapes",
+                      "last_ok_before", "first_ok_after")

@@ -408,3 +408,28 @@ def test_instance_report(spark, small):
                 assert r[col] == pytest.approx(w[metric], rel=1e-9)
             else:
                 assert r[col] is None
+
+
+def test_target_outages_against_runs(spark, small):
+    raw = labelled(spark, small, ["up"]).drop_duplicates(["metric", "labels", "ts"])
+    want = set()
+    for k, g in raw.sort_values("ts").groupby("labels"):
+        ts, vals = list(g["ts"]), list(g["value"])
+        i = 0
+        while i < len(ts):
+            if vals[i] == 0:
+                j = i
+                while j + 1 < len(ts) and vals[j + 1] == 0:
+                    j += 1
+                before = max((t for t, v in zip(ts[:i], vals[:i]) if v != 0), default=None)
+                after = min((t for t, v in zip(ts[j + 1:], vals[j + 1:]) if v != 0), default=None)
+                want.add((json.loads(k).get("instance"), ts[i], ts[j], j - i + 1, before, after))
+                i = j + 1
+            else:
+                i += 1
+    from meshlens.plans import series_jobs as SJ
+    cols = [F.unix_micros(c).alias(c) for c in ("first_failed", "last_failed", "last_ok_before", "first_ok_after")]
+    got = {(r["instance"], r["first_failed"], r["last_failed"], r["failed_scrapes"], r["last_ok_before"],
+            r["first_ok_after"]) for r in SJ.target_outages(spark, small).select("instance", "failed_scrapes", *cols)
+           .collect()}
+    assert got == want and len(got) > 0

@@ -37,6 +37,7 @@ CASES = {
     "in_flight": (instrument_jobs.requests_in_flight, instrument_jobs.IN_FLIGHT_SQL),
     "match_rules": (request_jobs.tag_routing_rules, request_jobs.MATCH_RULES_SQL),
     "drill_latency_impact": (request_jobs.drill_latency_impact, request_jobs.DRILL_LATENCY_IMPACT_SQL),
+    "latency_heatmap": (request_jobs.latency_heatmap, request_jobs.LATENCY_HEATMAP_SQL),
 }
 
 
