@@ -63,14 +63,26 @@ def edge_latency_monitor(spark: SparkSession, root: str) -> DataFrame:
     return edge_latency_from_samples(read_samples(spark, root, [BUCKET_METRIC]))
 
 
-def edge_latency_from_samples(samples: DataFrame) -> DataFrame:
-    """The edge latency monitor over any frame of bucket samples."""
-    rates = edge_bucket_rates(select_source_buckets(samples), 60, 15)
+def edge_latency_from_samples(samples: DataFrame, reporter: str = "source") -> DataFrame:
+    """The edge latency monitor over any frame of bucket samples, as seen
+    by one reporting side."""
+    rates = edge_bucket_rates(select_source_buckets(samples, reporter), 60, 15)
     q = histogram_quantiles_wide(rates, ["source_app", "destination_app", "ts"],
                                  {"p50_ms": 0.5, "p95_ms": 0.95}, le="le", value="bucket_rate")
     return q.filter(is_finite("p50_ms") & is_finite("p95_ms"))
 
 
+def edge_latency_by_side(spark: SparkSession, root: str) -> DataFrame:
+    """The edge latency monitor from both sides of each call: client-side
+    (``reporter = 'source'``) and server-side (``'destination'``) duration
+    histograms, side by side per edge and tick."""
+    s = read_samples(spark, root, [BUCKET_METRIC])
+    sides = [edge_latency_from_samples(s, side).withColumn("reporter", F.lit(side))
+             for side in ("source", "destination")]
+    return sides[0].unionByName(sides[1]).select("source_app", "destination_app", "reporter", "ts", "p50_ms",
+                                                 "p95_ms")
+
+
 def training_rows(spark: SparkSession, root: str) -> DataFrame:
     """Per edge, 1-minute bucket rates summed by bound every 30 s."""
     r = edge_bucket_rates(source_bucket_samples(spark, root), 60, 30)
