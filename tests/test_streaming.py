@@ -79,3 +79,20 @@ def test_latest_stream_takes_greatest_ts(spark, small):
            .groupBy(series_key("metric", parse_labels("labels")).alias("k")).agg(F.max("ts").alias("ts")))
     want = {r["k"]: r["ts"] for r in raw.collect()}
     assert {k: v[0] for k, v in s.items()} == want
+
+
+def test_live_latency_anomalies_and_incidents_equal_batch(spark, data_dir):
+    from meshlens.plans import forecast_jobs, latency
+    from meshlens.streaming import incidents as live_incidents
+    root = os.path.join(data_dir, "sf0.1")
+
+    def same(a, b):
+        assert a.count() == b.count()
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+    batch = latency.edge_latency_monitor(spark, root)
+    same(J.stream_edge_latency(spark, root).select(*batch.columns), batch)
+    scored = forecast_jobs.score_anomalies(spark, root)
+    same(J.stream_anomalies(spark, root).select(*scored.columns), scored)
+    eps = forecast_jobs.incidents(spark, root)
+    same(live_incidents.stream_incidents(spark, root).select(*eps.columns), eps)
