@@ -3,13 +3,14 @@
 A sample frame has one row per observation: the series identity columns
 (``metric``, ``labels`` JSON text and/or ``series_key``), ``ts`` and ``value``.
 
-Range work (rates, as-of lookups, trailing windows) is done by *fan-out*: each
-sample is copied to every evaluation tick whose window contains it, then
-grouped by (series, tick).  A group therefore holds only the samples of one
-window of one series, so no task ever has to sort a whole series, the shuffle
-key (series, tick) spreads a hot series over many tasks, and repeated samples
-collapse inside the group without a separate de-duplication shuffle.  The
-fan-out factor is ``window / step + 1``.
+Range work (rates, as-of lookups, trailing windows) is done by *fan-out*:
+samples are hash-partitioned by series once, then inside each partition every
+sample is copied to each evaluation tick whose window contains it and grouped
+by (series, tick) with no further shuffle.  A group holds only the samples of
+one window of one series, so no series is ever sorted as a whole, and repeated
+samples collapse inside the group without a separate de-duplication shuffle.
+The fan-out factor is ``window / step + 1``; a series gains one sample per
+scrape interval, so its size is bounded by the time span.
 """
 
 from __future__ import annotations
