@@ -17,6 +17,30 @@ def stable_uuid(seed) -> F.Column:
                        F.substring(h, 17, 4), F.substring(h, 21, 12))
 
 
+def insert_items(items: DataFrame, new: DataFrame, request_id: str = "request_id") -> DataFrame:
+    """Add one item per row of ``new`` (its ``name``), with an id derived
+    from the request id (stable across reruns) and ``completed = false``."""
+    added = new.select(stable_uuid(F.col(request_id)).alias("id"), "name", F.lit(False).alias("completed"))
+    return items.select("id", "name", "completed").unionByName(added)
+
+
+def update_items(items: DataFrame, changes: DataFrame, seq: str = "change_id") -> DataFrame:
+    """Replace ``name`` and ``completed`` by id; of several changes to one
+    item the last by ``seq`` wins, and changes naming no item are ignored.
+    The changes are reduced per id (combined map-side) before one join."""
+    last = changes.groupBy(F.col("item_id").alias("id")).agg(
+        F.max_by(F.struct("name", "completed"), F.col(seq)).alias("_u"))
+    j = items.join(last, "id", "left")
+    return j.select("id", F.when(F.col("_u").isNotNull(), F.col("_u.name")).otherwise(F.col("name")).alias("name"),
+                    F.when(F.col("_u").isNotNull(), F.col("_u.completed")).otherwise(F.col("completed"))
+                    .alias("completed"))
+
+
+def delete_items(items: DataFrame, ids: DataFrame, key: str = "item_id") -> DataFrame:
+    """Remove the items whose id is in ``ids`` (an anti join)."""
+    return items.join(ids.select(F.col(key).alias("id")), "id", "left_anti")
+
+
 def apply_changes(items: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply insert, update and delete requests in ``change_id`` order.
 

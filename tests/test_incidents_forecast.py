@@ -105,3 +105,21 @@ def test_debounce_max_wait_closes_burst(spark):
                  key=lambda r: r["start_ts"])
     assert [r["n_events"] for r in out] == [12, 8]
     assert (out[0]["emit_ts"] - out[0]["start_ts"]).total_seconds() == 60.0
+
+
+def test_keyed_item_operators(spark):
+    from meshlens.plans import todo_jobs as T
+    items = spark.createDataFrame([("a", "milk", False), ("b", " Eggs ", True), ("c", "tea", False)],
+                                  "id string, name string, completed boolean")
+    new = spark.createDataFrame([(7, "bread"), (8, "")], "request_id long, name string")
+    added = T.insert_items(items, new)
+    rows = added.collect()
+    assert len(rows) == 5 and len({r["id"] for r in rows}) == 5
+    assert {r["id"] for r in T.insert_items(items, new).collect()} == {r["id"] for r in rows}
+    changes = spark.createDataFrame([(1, "a", "MILK", True), (3, "a", "oat milk", False), (2, "a", "x", True),
+                                     (4, "zz", "ghost", True)],
+                                    "change_id long, item_id string, name string, completed boolean")
+    up = {r["id"]: (r["name"], r["completed"]) for r in T.update_items(items, changes).collect()}
+    assert up == {"a": ("oat milk", False), "b": (" Eggs ", True), "c": ("tea", False)}
+    ids = spark.createDataFrame([("b",), ("nope",), ("b",)], "item_id string")
+    assert sorted(r["id"] for r in T.delete_items(items, ids).collect()) == ["a", "c"]
