@@ -96,3 +96,32 @@ def test_live_latency_anomalies_and_incidents_equal_batch(spark, data_dir):
     same(J.stream_anomalies(spark, root).select(*scored.columns), scored)
     eps = forecast_jobs.incidents(spark, root)
     same(live_incidents.stream_incidents(spark, root).select(*eps.columns), eps)
+
+
+def test_debounce_stream_matches_batch_in_any_order(spark):
+    from meshlens.operators.requests import debounce
+    from meshlens.streaming.debounce import debounce_stream
+    t0 = datetime(2026, 5, 13, 10, 0, 0, tzinfo=timezone.utc)
+    rnd = random.Random(5)
+    rows, t = [], 0.0
+    for i in range(3000):
+        t += rnd.choice([0.5, 2, 4, 9.9, 10, 11, 30, 0.0])
+        rows.append((rnd.choice(["frontend", "checkout"]), t0 + timedelta(seconds=t), rnd.choice("abc"), i))
+    rows.sort(key=lambda r: r[1] + timedelta(seconds=rnd.uniform(0, 900)))
+    d = tempfile.mkdtemp(prefix="debounce-stream-")
+    schema = "destination_app string, ts timestamp, source_app string, request_id long"
+    for k in range(6):
+        part = rows[k * len(rows) // 6:(k + 1) * len(rows) // 6]
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{d}/in/part{k}")
+    src = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{d}/in/*")
+    q = (debounce_stream(src.select("destination_app", "ts", "source_app"), "1 hour").writeStream
+         .format("parquet").option("path", f"{d}/out").option("checkpointLocation", f"{d}/cp")
+         .trigger(availableNow=True).start())
+    J.run_to_end(q)
+    emitted = spark.read.parquet(f"{d}/out")
+    batch = debounce(spark.createDataFrame(rows, schema), "destination_app", "ts", "source_app", "request_id")
+    got = sorted(tuple(r) for r in emitted.collect())
+    want = sorted(tuple(r) for r in batch.collect())
+    assert got and set(got) <= set(want) and len(got) == len(set(got))
+    done = sorted(tuple(r) for r in J.finish_open_windows(emitted, batch, ["destination_app", "start_ts"]).collect())
+    assert done == want
