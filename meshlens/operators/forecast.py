@@ -122,7 +122,7 @@ def forecast_error(scored: DataFrame, keys: Sequence[str], y: str = "y", yhat: s
     nz = F.col(y) != 0
     return s.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.avg(err).alias("mae"),
-        F.avg(F.when(nz, err / F.abs(F.col(y)))).alias("mape"),
+        F.avg(F.when(nz, F.try_divide(err, F.abs(F.col(y))))).alias("mape"),
         F.count(F.when(~nz, F.lit(1))).alias("n_zero"))
 
 

@@ -122,14 +122,17 @@ def rate_from_points(df: DataFrame, pts: str, tick_us: str, window_s: float, out
                    ((F.col("_t1") - F.col("_t0")) / m).alias("_span"),
                    ((F.col("_t0") - (F.col(tick_us) - F.lit(_us(window_s)))) / m).alias("_head0"),
                    ((F.col(tick_us) - F.col("_t1")) / m).alias("_tail0")).filter(F.col("_span") > 0)
-    s3 = s2.select("*", (F.col("_span") / (F.col("_n") - 1)).alias("_gap"),
+    # try_divide: a filter placed on the result downstream can be evaluated
+    # together with the guards above, before rows are dropped, so no
+    # division here may fail on the rows those guards remove.
+    s3 = s2.select("*", F.try_divide(F.col("_span"), (F.col("_n") - 1).cast("double")).alias("_gap"),
                    F.when((F.col("_delta") > 0) & (F.col("_v0") >= 0),
-                          F.col("_span") * F.col("_v0") / F.col("_delta")).alias("_zero"))
+                          F.try_divide(F.col("_span") * F.col("_v0"), F.col("_delta"))).alias("_zero"))
     s4 = s3.select("*", F.when(F.col("_zero").isNotNull() & (F.col("_zero") < F.col("_head0")), F.col("_zero"))
                    .otherwise(F.col("_head0")).alias("_head1"))
     head = F.when(F.col("_head1") >= F.col("_gap") * 1.1, F.col("_gap") / 2).otherwise(F.col("_head1"))
     tail = F.when(F.col("_tail0") >= F.col("_gap") * 1.1, F.col("_gap") / 2).otherwise(F.col("_tail0"))
-    res = F.col("_delta") * (F.col("_span") + head + tail) / F.col("_span") / F.lit(float(window_s))
+    res = F.try_divide(F.col("_delta") * (F.col("_span") + head + tail), F.col("_span")) / F.lit(float(window_s))
     keep = [c for c in df.columns]
     return s4.select(*keep, res.alias(out))
 
@@ -142,7 +145,7 @@ def irate_from_points(pts: Column) -> Column:
     dt = (last["t"] - prev["t"]) / F.lit(float(MICROS))
     inc = F.when(_is_reset(last["v"], prev["v"]), last["v"]).otherwise(last["v"] - prev["v"])
     ok = (n >= 2) & (dt > 0)
-    return F.when(ok, inc / F.when(ok, dt))
+    return F.when(ok, F.try_divide(inc, dt))
 
 
 def by_series(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -260,7 +263,7 @@ def bucket_quantile(q: float, name: str, bounds: str = "_bounds", counts: str =
     upper = F.get(bo, b)
     inside = F.get(co, b) - below
     part = rank - below
-    frac = F.when(inside != 0, part / F.when(inside != 0, inside)).otherwise(F.lit(NAN))
+    frac = F.when(inside != 0, F.try_divide(part, inside)).otherwise(F.lit(NAN))
     return (F.when(n < 2, F.lit(NAN))
             .when(F.element_at(bo, -1) != F.lit(INF), F.lit(NAN))
             .when(total == 0, F.lit(NAN))

@@ -40,7 +40,7 @@ def _traffic(rates: DataFrame, by: list[str]) -> DataFrame:
         F.coalesce(F.sum(F.when(code.startswith("5"), F.col("rate"))), F.lit(0.0)).alias("rate_5xx"))
     ok = F.col("request_rate") != 0
     return agg.withColumn("success_ratio", F.when(
-        ok, (F.col("request_rate") - F.col("rate_5xx")) / F.when(ok, F.col("request_rate"))))
+        ok, F.try_divide(F.col("request_rate") - F.col("rate_5xx"), F.col("request_rate"))))
 
 
 def traffic_overview(spark: SparkSession, root: str) -> DataFrame:
@@ -59,7 +59,7 @@ def success_ratio_by_destination(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.when(~code.rlike("^(?:5..)$"), F.col("rate"))).alias("num"),
         F.sum("rate").alias("den"))
     ok = g["num"].isNotNull() & g["den"].isNotNull() & (g["den"] != 0)
-    return g.filter(ok).select("destination_app", "ts", (F.col("num") / F.col("den")).alias("ratio"))
+    return g.filter(ok).select("destination_app", "ts", F.try_divide(F.col("num"), F.col("den")).alias("ratio"))
 
 
 def workload_report(spark: SparkSession, root: str) -> DataFrame:
@@ -133,4 +133,4 @@ def scrape_health(spark: SparkSession, root: str) -> DataFrame:
     num = (r.filter(F.col("metric") == fail)
            .groupBy(F.coalesce(F.col("type"), F.lit("")).alias("type"), "ts").agg(F.sum("rate").alias("num")))
     j = num.join(den, "ts").filter(F.col("den") != 0)
-    return j.select("type", "ts", (F.col("num") / F.col("den")).alias("failure_share"))
+    return j.select("type", "ts", F.try_divide(F.col("num"), F.col("den")).alias("failure_share"))

@@ -225,7 +225,8 @@ def latency_heatmap(spark: SparkSession, root: str) -> DataFrame:
     d = _durations(spark, root)
     bounds = F.array(*[F.lit(b) for b in DURATION_BOUNDS_MS])
     first = F.array_position(F.transform(bounds, lambda b: F.col("duration_ms") <= b), True)
-    bucket = F.element_at(bounds, first.cast("int"))
+    # A NaN duration is above every bound and counts in the +Inf bucket.
+    bucket = F.coalesce(F.get(bounds, (first - 1).cast("int")), F.lit(float("inf")))
     g = d.groupBy("source_app", "destination_app", F.date_trunc("hour", "ts").alias("hour"),
                   bucket.alias("le")).agg(F.count(F.lit(1)).alias("requests"))
     return g.select("source_app", "destination_app", "hour", "le", "requests")

@@ -80,7 +80,9 @@ def incident_stream(scored: DataFrame, groups: DataFrame, lateness: str, up: int
     """Episodes from a stream of scored rows (``series_key, ts,
     is_anomaly``) joined with the static member table (``group_id,
     series_key``)."""
-    flags = (scored.select("series_key", "ts", "is_anomaly").join(F.broadcast(groups), "series_key")
+    # A stream-static join; Spark broadcasts the member table only when its
+    # measured size is under the broadcast threshold.
+    flags = (scored.select("series_key", "ts", "is_anomaly").join(groups, "series_key")
              .withWatermark("ts", lateness))
     return flags.groupBy("group_id").applyInPandasWithState(
         _episodes(STEP_MS, up, down, threshold), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
