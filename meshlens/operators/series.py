@@ -38,7 +38,8 @@ def with_series(samples: DataFrame, labels_col: str = "labels", metric_col: str
 
 def distinct_samples(samples: DataFrame, keys: Sequence[str] = ("metric", "labels", "ts")) -> DataFrame:
     """Count exact repeats once (rows equal in series and time are copies)."""
-    return samples.dropDuplicates(list(keys))
+    from meshlens.sources.tables import once
+    return once(samples, keys)
 
 
 def tick_ceil(ts_us: Column, step_us: int) -> Column:

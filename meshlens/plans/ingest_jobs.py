@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from meshlens.functions.labels import parse_labels, series_key
 from meshlens.session import table_path
 from meshlens.sources import exposition, proxy_logs, query_api
-from meshlens.sources.tables import read_table
+from meshlens.sources.tables import once, read_table
 
 ACCESS_LOG_COLUMNS = ["request_id", "reporter", "ts", "date", "logged_at", "source_app", "destination_app", "host",
                       "protocol", "method", "path", "response_code", "grpc_status", "response_flags", "duration_ms",
@@ -94,7 +94,7 @@ def access_log_invalid_reason(path: str = "path", duration: str = "duration_ms",
 def validated_access_log(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(valid, quarantine)`` of de-duplicated access-log rows; valid rows
     carry ``date`` (UTC date of ts), quarantined ones ``reason``."""
-    r = requests.dropDuplicates(["request_id", "reporter"]).withColumn("reason", access_log_invalid_reason())
+    r = once(requests, ["request_id", "reporter"]).withColumn("reason", access_log_invalid_reason())
     valid = r.filter(F.col("reason").isNull()).withColumn("date", F.to_date("ts")).select(*ACCESS_LOG_COLUMNS)
     quarantine = r.filter(F.col("reason").isNotNull())
     return valid, quarantine

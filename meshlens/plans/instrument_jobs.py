@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from meshlens.operators import instruments as I
-from meshlens.sources.tables import read_requests, read_table
+from meshlens.sources.tables import once, read_requests, read_table
 
 REFERENCE_TIME = "2026-05-18 00:00:00"
 
@@ -29,7 +29,7 @@ def duration_histograms(spark: SparkSession, root: str) -> DataFrame:
 
 def backup_pushes(spark: SparkSession, root: str) -> DataFrame:
     """Pushed backup gauges with exact repeats removed."""
-    return read_table(spark, root, "backup_pushes").dropDuplicates(["push_id"])
+    return once(read_table(spark, root, "backup_pushes"), ["push_id"])
 
 
 def backup_gauge(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from meshlens.session import table_path
-from meshlens.sources.tables import read_table
+from meshlens.sources.tables import once, read_table
 
 
 def stable_uuid(seed) -> F.Column:
@@ -51,7 +51,7 @@ def apply_changes(items: DataFrame, changes: DataFrame) -> tuple[DataFrame, Data
     ``ignored`` lists each ignored change with its reason.  Names are kept
     byte for byte.  One aggregation per item id and one join: no ordered
     replay is needed."""
-    ch = changes.dropDuplicates(["change_id"])
+    ch = once(changes, ["change_id"])
     keyed = ch.filter(F.col("op").isin("update", "delete") & F.col("item_id").isNotNull())
     first_delete = F.min(F.when(F.col("op") == "delete", F.col("change_id")))
     per_item = keyed.groupBy(F.col("item_id").alias("id")).agg(

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from meshlens.sources.tables import read_table
+from meshlens.sources.tables import once, read_table
 
 
 def spans(spark: SparkSession, root: str) -> DataFrame:
     """Spans with exact repeats removed (rows equal in span_id are copies)."""
-    return read_table(spark, root, "trace_spans").dropDuplicates(["span_id"])
+    return once(read_table(spark, root, "trace_spans"), ["span_id"])
 
 
 def link_spans(spark: SparkSession, root: str) -> DataFrame:

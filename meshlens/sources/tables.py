@@ -23,6 +23,20 @@ def read_table(spark: SparkSession, root: str, name: str, columns: Sequence[str]
     return df.select(*columns) if columns else df
 
 
+def once(df: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
+    """Each row once, where rows equal in ``keys`` are exact copies.
+
+    Because copies are equal in every column, a ``distinct`` over the keys
+    and the needed columns removes them exactly.  It runs as a hash
+    aggregate with map-side combining, whereas dropping duplicates by key
+    keeps the other columns through ``first()``, which for text columns
+    needs a sort on both sides of the shuffle.  Only the needed columns are
+    read and shuffled."""
+    cols = list(dict.fromkeys([*keys, *(columns or df.columns)]))
+    out = df.select(*cols).distinct()
+    return out.select(*columns) if columns else out
+
+
 def read_samples(spark: SparkSession, root: str, metrics: Sequence[str] | None = None,
                  distinct: bool = False) -> DataFrame:
     """Scraped samples ``metric, labels, ts, value``, optionally only some
@@ -31,7 +45,7 @@ def read_samples(spark: SparkSession, root: str, metrics: Sequence[str] | None =
     if metrics is not None:
         df = df.filter(F.col("metric").isin(list(metrics)))
     if distinct:
-        df = df.dropDuplicates(["metric", "labels", "ts"])
+        df = once(df, ["metric", "labels", "ts"])
     return df
 
 
@@ -49,5 +63,4 @@ def read_requests(spark: SparkSession, root: str, columns: Sequence[str] | None
     df = read_table(spark, root, "mesh_requests")
     if reporter is not None:
         df = df.filter(F.col("reporter") == reporter)
-    df = df.dropDuplicates(["request_id", "reporter"])
-    return df.select(*columns) if columns else df
+    return once(df, ["request_id", "reporter"], columns)
