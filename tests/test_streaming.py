@@ -125,3 +125,43 @@ def test_debounce_stream_matches_batch_in_any_order(spark):
     assert got and set(got) <= set(want) and len(got) == len(set(got))
     done = sorted(tuple(r) for r in J.finish_open_windows(emitted, batch, ["destination_app", "start_ts"]).collect())
     assert done == want
+
+
+def test_stateful_streams_restart_midway_without_loss_or_repeats(spark):
+    """Half the input arrives, the query stops; the rest arrives and the
+    query restarts from its checkpoint.  The state carried across the
+    restart must give exactly the batch result."""
+    from meshlens.operators.requests import debounce
+    from meshlens.streaming.debounce import debounce_stream
+    t0 = datetime(2026, 5, 13, 10, 0, 0, tzinfo=timezone.utc)
+    rnd = random.Random(11)
+    rows, t = [], 0.0
+    for i in range(2000):
+        t += rnd.choice([0.5, 3, 9.9, 10, 25, 0.0])
+        rows.append(("checkout", t0 + timedelta(seconds=t), rnd.choice("xyz"), i))
+    rows.sort(key=lambda r: r[1] + timedelta(seconds=rnd.uniform(0, 600)))
+    d = tempfile.mkdtemp(prefix="debounce-restart-")
+    schema = "destination_app string, ts timestamp, source_app string, request_id long"
+    parts = [rows[k * len(rows) // 6:(k + 1) * len(rows) // 6] for k in range(6)]
+
+    def run():
+        src = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{d}/in/*")
+        q = (debounce_stream(src.select("destination_app", "ts", "source_app"), "1 hour").writeStream
+             .format("parquet").option("path", f"{d}/out").option("checkpointLocation", f"{d}/cp")
+             .trigger(availableNow=True).start())
+        J.run_to_end(q)
+
+    for k in range(3):
+        spark.createDataFrame(parts[k], schema).coalesce(1).write.parquet(f"{d}/in/part{k}")
+    run()
+    first = spark.read.parquet(f"{d}/out").count()
+    for k in range(3, 6):
+        spark.createDataFrame(parts[k], schema).coalesce(1).write.parquet(f"{d}/in/part{k}")
+    run()
+    emitted = spark.read.parquet(f"{d}/out")
+    batch = debounce(spark.createDataFrame(rows, schema), "destination_app", "ts", "source_app", "request_id")
+    got = [tuple(r) for r in emitted.collect()]
+    want = sorted(tuple(r) for r in batch.collect())
+    assert 0 < first < len(got) and len(got) == len(set(got)) and set(got) <= set(want)
+    done = sorted(tuple(r) for r in J.finish_open_windows(emitted, batch, ["destination_app", "start_ts"]).collect())
+    assert done == want
