@@ -123,3 +123,31 @@ def test_keyed_item_operators(spark):
     assert up == {"a": ("oat milk", False), "b": (" Eggs ", True), "c": ("tea", False)}
     ids = spark.createDataFrame([("b",), ("nope",), ("b",)], "item_id string")
     assert sorted(r["id"] for r in T.delete_items(items, ids).collect()) == ["a", "c"]
+
+
+def test_fourier_ridge_recovers_planted_series(spark):
+    import math as m
+    import numpy as np
+    rng = np.random.default_rng(4)
+    t0 = datetime(2026, 5, 4, tzinfo=timezone.utc)
+    rows, xs = [], []
+    for i in range(0, 4 * 5760, 7):
+        x = i * 15.0
+        day = x / 86400
+        y = (20 + 0.5 * day + 2.0 * max(0.0, day - 2) + 3 * m.sin(2 * m.pi * day) - 1.5 * m.cos(4 * m.pi * day)
+             + rng.normal(0, 0.01))
+        rows.append(("s", t0 + timedelta(seconds=x), x, y))
+        xs.append((x, y))
+    df = spark.createDataFrame(rows, "series_key string, ts timestamp, x double, y double")
+    cps = [86400.0 * 2]
+    fit = FC.fit_fourier(df, ["series_key"], "x", "ts", "y", cps, orders=2, ridge=1e-6).collect()[0]
+    x = np.array([a for a, _ in xs]) / 86400
+    y = np.array([b for _, b in xs])
+    X = np.column_stack([np.ones_like(x), x, np.maximum(x - 2, 0), np.sin(2 * np.pi * x), np.cos(2 * np.pi * x),
+                         np.sin(4 * np.pi * x), np.cos(4 * np.pi * x)])
+    reg = np.eye(X.shape[1]) * 1e-6
+    reg[0, 0] = 0
+    beta = np.linalg.solve(X.T @ X + reg, X.T @ y)
+    assert np.allclose(fit["beta"], beta, rtol=1e-6, atol=1e-6)
+    assert np.allclose(beta, [20, 0.5, 2.0, 3, 0, 0, -1.5], atol=0.01)
+    assert fit["sigma"] < 0.02 and fit["n"] == len(rows)

@@ -51,3 +51,21 @@ def test_number_text_reads_back(spark):
     for v, text in df.select("v", format_number(F.col("v")).alias("t")).collect():
         back = float(text.replace("+Inf", "inf").replace("-Inf", "-inf"))
         assert (math.isnan(v) and math.isnan(back)) or back == v
+
+
+def test_exposition_gauges_hold_latest_quantiles(spark, data_dir):
+    import os
+    from meshlens.plans import latency
+    root = os.path.join(data_dir, "sf0.1")
+    mon = latency.edge_latency_monitor(spark, root).toPandas()
+    latest = mon.sort_values("ts").groupby(["source_app", "destination_app"]).tail(1)
+    want = {}
+    for r in latest.itertuples():
+        for name, v in (("edge_latency_p50_ms", r.p50_ms), ("edge_latency_p95_ms", r.p95_ms)):
+            want[f'{name}{{destination_app="{r.destination_app}",source_app="{r.source_app}"}}'] = v
+    got = {r["series_key"]: r for r in latency.write_exposition(spark, root).collect()}
+    assert got.keys() == want.keys()
+    for k, r in got.items():
+        assert r["value"] == want[k]
+        key, text = r["line"].rsplit(" ", 1)
+        assert key == k and float(text) == r["value"]
