@@ -112,3 +112,23 @@ def with_label_map(df, labels_col: str = "labels", out: str = "lmap"):
     The map leaves through a one-row generator, so filters on label values
     placed later are not inlined back into repeated JSON parses."""
     return df.select("*", F.inline(F.array(F.struct(parse_labels(labels_col).alias(out)))))
+
+
+# Millisecond and microsecond bounds of timestamps Spark can hold
+# (years 1 to 9999); outside them a conversion would overflow.
+MIN_TS_MS, MAX_TS_MS = -62135596800000, 253402300799999
+
+
+def millis_to_ts(ms) -> Column:
+    """Epoch milliseconds (bigint) to a timestamp; null outside the years
+    1 to 9999 instead of an overflow error."""
+    m = _col(ms)
+    return F.when(m.between(MIN_TS_MS, MAX_TS_MS), F.timestamp_millis(m))
+
+
+def seconds_to_ts_micros(seconds) -> Column:
+    """Epoch seconds (double) to a timestamp rounded to the microsecond;
+    null for NaN, infinities and values outside the years 1 to 9999."""
+    s = _col(seconds)
+    ok = is_finite(s) & s.between(MIN_TS_MS / 1000.0, MAX_TS_MS / 1000.0)
+    return F.when(ok, F.timestamp_micros(F.round(F.when(ok, s) * 1e6).try_cast("long")))

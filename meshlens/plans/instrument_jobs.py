@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from meshlens.functions.labels import seconds_to_ts_micros
 from meshlens.operators import instruments as I
 from meshlens.sources.tables import once, read_requests, read_table
 
@@ -47,7 +48,7 @@ def backup_freshness(spark: SparkSession, root: str, as_of: str = REFERENCE_TIME
     latest = p.groupBy("job", "db", "instance").agg(
         F.max_by(F.struct("pushed_at", "value"), F.struct("pushed_at", "push_id")).alias("l"))
     ok = F.col("l.value") != 0
-    last_success = F.when(ok, F.timestamp_micros(F.round(F.col("l.value") * 1e6).cast("long")))
+    last_success = F.when(ok, seconds_to_ts_micros(F.col("l.value")))
     age = F.when(ok, F.unix_micros(F.lit(as_of).cast("timestamp")) / 1e6 - F.col("l.value"))
     return latest.select("job", "db", "instance", F.col("l.pushed_at").alias("pushed_at"),
                          last_success.alias("last_success"), age.alias("age_s"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from meshlens.functions.labels import labels_json, parse_number
+from meshlens.functions.labels import labels_json, millis_to_ts, parse_number
 
 _NAME = r"[a-zA-Z_:][a-zA-Z0-9_:]*"
 _QUOTED = r'"(?:[^"\\]|\\.)*"'
@@ -29,7 +29,7 @@ def unescape_label_value(quoted: Column) -> Column:
     """Strip the quotes and decode ``\\\\``, ``\\"`` and ``\\n``; other text
     is kept as is.  Escaped backslashes are set aside first so ``\\\\n``
     stays a backslash followed by ``n``."""
-    body =F.regexp_extract(quoted, r'^"(.*)"$', 1)
+    body = F.regexp_extract(quoted, r'^"(.*)"$', 1)
     hold = "\u0000"
     body = F.replace(body, F.lit("\\\\"), F.lit(hold))
     body = F.replace(body, F.lit('\\"'), F.lit('"'))
@@ -66,7 +66,8 @@ def parse_sample_lines(lines: DataFrame, text: str = "text") -> DataFrame:
               .when(~F.col("_ok_labels"), F.lit("malformed labels"))
               .when(F.size(F.array_distinct("label_names")) != F.size("label_names"), F.lit("repeated label name"))
               .when(F.col("value").isNull(), F.lit("bad value"))
-              .when((F.regexp_extract(t, LINE_RE, 4) != "") & F.col("ts_ms").isNull(), F.lit("bad timestamp")))
+              .when((F.regexp_extract(t, LINE_RE, 4) != "") & millis_to_ts(F.col("ts_ms")).isNull(),
+                    F.lit("bad timestamp")))
     return p.withColumn("reject_reason", reason).drop("_ok", "_ok_labels")
 
 
@@ -97,7 +98,7 @@ def scrape_samples_from_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.array(F.struct(F.lit("instance").alias("key"), F.col("target").alias("value")),
                 F.struct(F.lit("job").alias("key"), F.col("job").alias("value"))))
     lmap = F.map_from_entries(entries)
-    ts = F.coalesce(F.timestamp_millis(F.col("ts_ms")), F.col("scraped_at"))
+    ts = F.coalesce(millis_to_ts(F.col("ts_ms")), F.col("scraped_at"))
     samples = good.select("scrape_id", "line_no", "metric", labels_json(lmap).alias("labels"),
                           ts.alias("ts"), "value")
     rejects = parsed.filter(F.col("reject_reason").isNotNull()).select(

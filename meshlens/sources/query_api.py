@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from meshlens.functions.labels import labels_json, parse_number
+from meshlens.functions.labels import labels_json, millis_to_ts, parse_number
 
 RESPONSE_SCHEMA = (
     "status string, errorType string, error string, "
@@ -22,7 +22,7 @@ def epoch_text_to_ts(text: F.Column) -> F.Column:
     """Epoch seconds with decimals (text) to a timestamp rounded to the
     millisecond; the text is read as a decimal so no binary rounding creeps
     in."""
-    return F.timestamp_millis(F.round(text.try_cast("decimal(24,6)") * 1000).cast("long"))
+    return millis_to_ts(F.round(text.try_cast("decimal(24,6)") * 1000).try_cast("long"))
 
 
 def parse_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
