@@ -66,12 +66,6 @@ def parse_number(text) -> Column:
             .when(t.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), t.try_cast("double")))
 
 
-def le_value(labels_map) -> Column:
-    """The histogram bound of a bucket series as a number: '5' and '5.0' are
-    one bound and '+Inf' is infinity."""
-    return parse_number(_col(labels_map)["le"])
-
-
 def format_number(value) -> Column:
     """Double to text that reads back to the same double, with NaN, +Inf and
     -Inf spelled as exposition text spells them."""

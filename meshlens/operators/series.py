@@ -19,7 +19,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from meshlens.functions.labels import parse_labels, series_key
 
 MICROS = 1_000_000
 INF = float("inf")
@@ -30,12 +29,6 @@ def _us(seconds: float) -> int:
     return int(round(seconds * MICROS))
 
 
-def with_series(samples: DataFrame, labels_col: str = "labels", metric_col: str = "metric") -> DataFrame:
-    """Add ``lmap`` (parsed labels) and ``series_key`` to a sample frame."""
-    return (samples.withColumn("lmap", parse_labels(labels_col))
-            .withColumn("series_key", series_key(metric_col, "lmap")))
-
-
 def distinct_samples(samples: DataFrame, keys: Sequence[str] = ("metric", "labels", "ts")) -> DataFrame:
     """Count exact repeats once (rows equal in series and time are copies)."""
     from meshlens.sources.tables import once

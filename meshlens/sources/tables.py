@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from meshlens.functions.labels import parse_labels, series_key
 
 
 def table_location(root: str, name: str) -> str:
@@ -49,12 +48,6 @@ def read_samples(spark: SparkSession, root: str, metrics: Sequence[str] | None =
     return df
 
 
-def with_labels_map(samples: DataFrame) -> DataFrame:
-    """Add the parsed label map ``lmap`` and the canonical ``series_key``."""
-    return (samples.withColumn("lmap", parse_labels("labels"))
-            .withColumn("series_key", series_key("metric", "lmap")))
-
-
 def read_requests(spark: SparkSession, root: str, columns: Sequence[str] | None = None,
                   reporter: str | None = None) -> DataFrame:
     """Access-log rows with exact repeats removed.  Rows equal in
