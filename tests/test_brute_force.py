@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meshlens.operators import incidents as INC
 from meshlens.operators import series as S
-from meshlens.plans import instrument_jobs, latency, request_jobs, series_jobs, todo_jobs
+from meshlens.plans import latency, request_jobs, series_jobs, todo_jobs
 
 STEP, WINDOW = 15.0, 60.0
 

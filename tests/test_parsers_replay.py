@@ -7,7 +7,6 @@ import re
 from datetime import datetime, timezone
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from meshlens.plans import ingest_jobs
