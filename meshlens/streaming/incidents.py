@@ -96,7 +96,7 @@ def stream_incidents(spark: SparkSession, root: str) -> DataFrame:
     from meshlens.plans import forecast_jobs as FJ
     from meshlens.streaming import jobs as J
 
-    J.stream_anomalies(spark, root)
+    scored_all = J.stream_anomalies(spark, root)
     anomaly_path, _ = J._paths(spark, "anomaly_stream", root)
     schema = "series_key string, ts timestamp, y double, yhat double, yhat_lower double, yhat_upper double, " \
              "is_anomaly boolean"
@@ -106,5 +106,5 @@ def stream_incidents(spark: SparkSession, root: str) -> DataFrame:
     episodes = incident_stream(scored, groups, J.SAMPLE_LATENESS)
     J._append_files(episodes, path, cp)
     emitted = spark.read.schema(OUTPUT_SCHEMA).parquet(path)
-    closed_later = INC.detect_incidents(J.stream_anomalies(spark, root), groups, FJ.STEP_S)
+    closed_later = INC.detect_incidents(scored_all, groups, FJ.STEP_S)
     return J.finish_open_windows(emitted, closed_later, ["group_id", "start_ts"])
