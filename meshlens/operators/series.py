@@ -314,47 +314,66 @@ def series_stats(samples: DataFrame, by: Sequence[str] = ("series_key",), value:
                               F.max(v).alias("max"), F.avg(v).alias("mean")))
 
 
-def _coarse_bucket(v: Column) -> Column:
-    """Order-preserving coarse bucket of a double: about 256 buckets per
-    factor e of magnitude, sign-aware; NaN sorts after +Inf as in Spark."""
-    mag = F.floor(F.log1p(F.abs(v)) * 256.0).cast("long")
-    return (F.when(F.isnan(v), F.lit(1 << 40))
-            .when(v == INF, F.lit((1 << 40) - 1))
-            .when(v == -INF, F.lit(-((1 << 40) - 1)))
+def _log_bucket(v: Column, per_e: float) -> Column:
+    """Order-preserving bucket of a double: ``per_e`` buckets per factor e
+    of magnitude, sign-aware; NaN sorts after +Inf as in Spark.  With
+    ``per_e`` a power-of-two multiple of a coarser one, every fine bucket
+    lies inside one coarse bucket (the scaling is exact)."""
+    mag = F.floor(F.log1p(F.abs(v)) * 256.0 * (per_e / 256.0)).cast("long")
+    return (F.when(F.isnan(v), F.lit(1 << 60))
+            .when(v == INF, F.lit((1 << 60) - 1))
+            .when(v == -INF, F.lit(-((1 << 60) - 1)))
             .when(v < 0, -mag).otherwise(mag))
 
 
+COARSE_PER_E = 256.0
+FINE_PER_E = 256.0 * 4096.0
+
+
+def _locate(counts: DataFrame, part: Sequence[str], order: str, targets: DataFrame, k: str) -> DataFrame:
+    """For each target (``part`` plus a local rank ``k``), the ``order``
+    bucket of ``counts`` (``part``, ``order``, ``_c``) holding that rank and
+    the rank inside it."""
+    from pyspark.sql import Window
+    run = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    c = counts.withColumn("_hi", F.sum("_c").over(run))
+    j = c.join(targets, list(part))
+    return (j.filter((F.col(k) >= F.col("_hi") - F.col("_c")) & (F.col(k) < F.col("_hi")))
+            .withColumn(k, F.col(k) - (F.col("_hi") - F.col("_c"))).drop("_hi", "_c"))
+
+
 def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, qs: dict[str, float]) -> DataFrame:
     """Exact quantiles per group: the sorted element at zero-based index
     ``floor(q * (n - 1) + 0.5)``; values come from the data, never averaged.
 
-    Distributed selection instead of a per-group sort: values are counted
-    per (group, coarse bucket) with map-side combining, running counts over
-    the buckets locate the bucket holding each wanted rank, and only the rows
-    of those few buckets are counted per distinct value to pick the element.
-    No task ever sorts a whole group, so a hot group cannot stall one task.
-    Output: ``by``, ``n`` and one column per named quantile."""
+    Distributed selection instead of a per-group sort.  Values are counted
+    per (group, coarse bucket: 256 per factor e of magnitude) with map-side
+    combining, and running counts over those few hundred buckets locate the
+    one holding each wanted rank.  Only the rows of those buckets are counted
+    again per fine bucket (4,096 inside each coarse one), and only the rows
+    of the located fine buckets are counted per distinct value to pick the
+    element.  Every window runs over a bounded number of buckets or over
+    the distinct values of one fine bucket (a relative width of about 1e-6),
+    so no task ever sorts a whole group.  Output: ``by``, ``n`` and one
+    column per named quantile."""
     from pyspark.sql import Window
     by = list(by)
     v = (df.select(*by, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
-         .withColumn("_b", _coarse_bucket(F.col("_v"))))
+         .withColumn("_b", _log_bucket(F.col("_v"), COARSE_PER_E)))
     coarse = v.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    run = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    coarse = (coarse.withColumn("_hi", F.sum("_c").over(run))
-              .withColumn("_n", F.sum("_c").over(Window.partitionBy(*by))))
+    coarse = coarse.withColumn("_n", F.sum("_c").over(Window.partitionBy(*by)))
     wanted = F.array(*[F.struct(F.lit(name).alias("qname"),
-                                F.floor(F.lit(float(q)) * (F.col("_n") - 1) + 0.5).cast("long").alias("k"))
+                                F.floor(F.lit(float(q)) * (F.col("_n") - 1) + 0.5).cast("long").alias("_k"))
                        for name, q in qs.items()])
-    targets = (coarse.withColumn("_w", F.explode(wanted))
-               .filter((F.col("_w.k") >= F.col("_hi") - F.col("_c")) & (F.col("_w.k") < F.col("_hi")))
-               .select(*by, "_b", "_n", F.col("_w.qname").alias("qname"),
-                       (F.col("_w.k") - (F.col("_hi") - F.col("_c"))).alias("_k")))
-    fine = (v.join(targets.select(*by, "_b").distinct(), on=by + ["_b"], how="left_semi")
-            .groupBy(*by, "_b", "_v").agg(F.count(F.lit(1)).alias("_c")))
-    run_fine = Window.partitionBy(*by, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    fine = fine.withColumn("_hi", F.sum("_c").over(run_fine))
-    picked = (fine.join(targets, on=by + ["_b"])
-              .filter((F.col("_k") >= F.col("_hi") - F.col("_c")) & (F.col("_k") < F.col("_hi"))))
+    ranks = coarse.select(*by, "_n", F.explode(wanted).alias("_w")).select(*by, "_n", "_w.qname", "_w._k")
+    in_coarse = _locate(coarse.select(*by, "_b", "_c"), by, "_b", ranks, "_k")
+    rows = (v.join(in_coarse.select(*by, "_b").distinct(), by + ["_b"], "left_semi")
+            .withColumn("_s", _log_bucket(F.col("_v"), FINE_PER_E)))
+    mid = rows.groupBy(*by, "_b", "_s").agg(F.count(F.lit(1)).alias("_c"))
+    in_fine = _locate(mid, by + ["_b"], "_s", in_coarse, "_k")
+    fine = (rows.join(in_fine.select(*by, "_b", "_s").distinct(), by + ["_b", "_s"], "left_semi")
+            .groupBy(*by, "_b", "_s", "_v").agg(F.count(F.lit(1)).alias("_c")))
+    picked = _locate(fine, by + ["_b", "_s"], "_v", in_fine, "_k")
     return picked.groupBy(*by).agg(
         F.max("_n").cast("long").alias("n"),
         *[F.max(F.when(F.col("qname") == name, F.col("_v"))).alias(name) for name in qs])
