@@ -242,3 +242,16 @@ b AS (SELECT *, CASE WHEN duration_ms <= 5 THEN 5.0 WHEN duration_ms <= 10 THEN
                      WHEN duration_ms <= 5000 THEN 5000.0 ELSE 'inf'::DOUBLE END AS le FROM d)
 SELECT source_app, destination_app, date_trunc('hour', ts) AS hour, le, count(*) AS requests FROM b GROUP BY ALL
 """
+
+HOURLY_EDGE_LATENCY_SQL = """
+WITH d AS (SELECT DISTINCT request_id, source_app, destination_app, ts, duration_ms FROM mesh_requests
+           WHERE reporter = 'source' AND duration_ms IS NOT NULL),
+r AS (SELECT source_app, destination_app, date_trunc('hour', ts) AS hour, duration_ms,
+             row_number() OVER (PARTITION BY source_app, destination_app, date_trunc('hour', ts)
+                                ORDER BY duration_ms) - 1 AS i,
+             count(*) OVER (PARTITION BY source_app, destination_app, date_trunc('hour', ts)) AS n FROM d)
+SELECT source_app, destination_app, hour, any_value(n) AS n,
+  max(CASE WHEN i = floor(0.5 * (n - 1) + 0.5) THEN duration_ms END) AS p50_ms,
+  max(CASE WHEN i = floor(0.95 * (n - 1) + 0.5) THEN duration_ms END) AS p95_ms
+FROM r GROUP BY source_app, destination_app, hour
+"""

@@ -38,6 +38,7 @@ CASES = {
     "match_rules": (request_jobs.tag_routing_rules, request_jobs.MATCH_RULES_SQL),
     "drill_latency_impact": (request_jobs.drill_latency_impact, request_jobs.DRILL_LATENCY_IMPACT_SQL),
     "latency_heatmap": (request_jobs.latency_heatmap, request_jobs.LATENCY_HEATMAP_SQL),
+    "edge_latency_from_logs": (request_jobs.hourly_edge_latency, request_jobs.HOURLY_EDGE_LATENCY_SQL),
 }
 
 
