@@ -106,3 +106,13 @@ def ingest_access_log(spark: SparkSession, root: str) -> DataFrame:
     valid, quarantine = validated_access_log(read_table(spark, root, "mesh_requests"))
     quarantine.write.mode("overwrite").parquet(table_path(spark, "access_log", root, "quarantine"))
     return _write_read(spark, valid, table_path(spark, "access_log", root, "requests"), partition_by="date")
+
+
+# Reference SQL (DuckDB over the raw tables) for the validated request table.
+INGEST_ACCESS_LOG_SQL = """
+SELECT DISTINCT request_id, reporter, ts, CAST(ts AS DATE) AS date, logged_at, source_app, destination_app, host,
+  protocol, method, path, response_code, grpc_status, response_flags, duration_ms, bytes_sent, bytes_received,
+  user_id, trace_id, headers
+FROM mesh_requests
+WHERE path IS NOT NULL AND NOT (response_code <> 0 AND (duration_ms IS NULL OR duration_ms < 0))
+"""

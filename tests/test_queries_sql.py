@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from meshlens.plans import instrument_jobs, reports, request_jobs, series_jobs, todo_jobs, trace_jobs
+from meshlens.plans import ingest_jobs, instrument_jobs, reports, request_jobs, series_jobs, todo_jobs, trace_jobs
 
 TABLES = ["mesh_requests", "scrape_samples", "trace_spans", "todo_items", "todo_changes", "backup_pushes",
           "route_rules", "fault_drills"]
@@ -39,6 +39,7 @@ CASES = {
     "drill_latency_impact": (request_jobs.drill_latency_impact, request_jobs.DRILL_LATENCY_IMPACT_SQL),
     "latency_heatmap": (request_jobs.latency_heatmap, request_jobs.LATENCY_HEATMAP_SQL),
     "edge_latency_from_logs": (request_jobs.hourly_edge_latency, request_jobs.HOURLY_EDGE_LATENCY_SQL),
+    "ingest_access_log": (ingest_jobs.ingest_access_log, ingest_jobs.INGEST_ACCESS_LOG_SQL),
 }
 
 
