@@ -116,3 +116,23 @@ SELECT DISTINCT request_id, reporter, ts, CAST(ts AS DATE) AS date, logged_at, s
 FROM mesh_requests
 WHERE path IS NOT NULL AND NOT (response_code <> 0 AND (duration_ms IS NULL OR duration_ms < 0))
 """
+
+INSTANT_FIRST_VALUE_SQL = """
+WITH ok AS (SELECT response_id, body::JSON AS j FROM query_responses
+            WHERE endpoint = '/api/v1/query' AND http_status = 200 AND json_valid(body)
+              AND json_extract_string(body, '$.status') = 'success'
+              AND json_type(body, '$.data.result') = 'ARRAY' AND json_array_length(body, '$.data.result') > 0),
+f AS (SELECT response_id, json_extract(j, '$.data.result[0]') AS s,
+             CAST(json_array_length(j, '$.data.result') AS INTEGER) AS n_series FROM ok),
+v AS (SELECT response_id, n_series, coalesce(json_extract(s, '$.metric'), '{}') AS metric,
+             json_extract(s, '$.value[0]') AS t, json_extract_string(s, '$.value[1]') AS x FROM f
+      WHERE json_extract(s, '$.value') IS NOT NULL)
+SELECT response_id,
+  make_timestamp(CAST(round(CAST(CAST(t AS VARCHAR) AS DECIMAL(24, 6)) * 1000) AS BIGINT) * 1000) AS ts,
+  to_json(map_from_entries(list_sort(list_transform(json_keys(metric),
+    lambda k: {'key': k, 'value': json_extract_string(metric, '$."' || k || '"')})))) AS labels,
+  CASE WHEN lower(trim(x)) = 'nan' THEN 'nan'::DOUBLE WHEN lower(trim(x)) IN ('+inf', 'inf') THEN 'inf'::DOUBLE
+       WHEN lower(trim(x)) = '-inf' THEN '-inf'::DOUBLE ELSE TRY_CAST(trim(x) AS DOUBLE) END AS value,
+  n_series
+FROM v
+"""

@@ -8,7 +8,7 @@ import pytest
 from meshlens.plans import ingest_jobs, instrument_jobs, reports, request_jobs, series_jobs, todo_jobs, trace_jobs
 
 TABLES = ["mesh_requests", "scrape_samples", "trace_spans", "todo_items", "todo_changes", "backup_pushes",
-          "route_rules", "fault_drills"]
+          "route_rules", "fault_drills", "query_responses"]
 
 CASES = {
     "classify_requests": (request_jobs.classify_requests, request_jobs.CLASSIFY_REQUESTS_SQL),
@@ -40,6 +40,7 @@ CASES = {
     "latency_heatmap": (request_jobs.latency_heatmap, request_jobs.LATENCY_HEATMAP_SQL),
     "edge_latency_from_logs": (request_jobs.hourly_edge_latency, request_jobs.HOURLY_EDGE_LATENCY_SQL),
     "ingest_access_log": (ingest_jobs.ingest_access_log, ingest_jobs.INGEST_ACCESS_LOG_SQL),
+    "instant_first_value": (ingest_jobs.instant_first_value, ingest_jobs.INSTANT_FIRST_VALUE_SQL),
 }
 
 
