@@ -136,3 +136,25 @@ SELECT response_id,
   n_series
 FROM v
 """
+
+INGEST_QUERY_RESPONSES_SQL = """
+WITH ok AS (SELECT response_id, body::JSON AS j FROM query_responses
+            WHERE http_status = 200 AND json_valid(body) AND json_extract_string(body, '$.status') = 'success'
+              AND json_type(body, '$.data.result') = 'ARRAY'),
+s AS (SELECT response_id, j, unnest(range(CAST(json_array_length(j, '$.data.result') AS BIGINT))) AS position FROM ok),
+e AS (SELECT response_id, position, json_extract(j, '$.data.result[' || position || ']') AS s FROM s),
+p AS (SELECT response_id, position, coalesce(json_extract(s, '$.metric'), '{}') AS metric,
+             CASE WHEN json_extract(s, '$.value') IS NOT NULL THEN [json_extract(s, '$.value')]
+                  ELSE coalesce(CAST(json_extract(s, '$.values') AS JSON[]), []) END AS pairs FROM e),
+x AS (SELECT response_id, position, metric, unnest(pairs) AS pair FROM p)
+SELECT response_id, CAST(position AS INTEGER) AS position,
+  to_json(map_from_entries(list_sort(list_transform(json_keys(metric),
+    lambda k: {'key': k, 'value': json_extract_string(metric, '$."' || k || '"')})))) AS labels,
+  make_timestamp(CAST(round(CAST(CAST(json_extract(pair, '$[0]') AS VARCHAR) AS DECIMAL(24, 6)) * 1000) AS BIGINT)
+                 * 1000) AS ts,
+  CASE WHEN lower(trim(json_extract_string(pair, '$[1]'))) = 'nan' THEN 'nan'::DOUBLE
+       WHEN lower(trim(json_extract_string(pair, '$[1]'))) IN ('+inf', 'inf') THEN 'inf'::DOUBLE
+       WHEN lower(trim(json_extract_string(pair, '$[1]'))) = '-inf' THEN '-inf'::DOUBLE
+       ELSE TRY_CAST(trim(json_extract_string(pair, '$[1]')) AS DOUBLE) END AS value
+FROM x
+"""

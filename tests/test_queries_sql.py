@@ -41,6 +41,7 @@ CASES = {
     "edge_latency_from_logs": (request_jobs.hourly_edge_latency, request_jobs.HOURLY_EDGE_LATENCY_SQL),
     "ingest_access_log": (ingest_jobs.ingest_access_log, ingest_jobs.INGEST_ACCESS_LOG_SQL),
     "instant_first_value": (ingest_jobs.instant_first_value, ingest_jobs.INSTANT_FIRST_VALUE_SQL),
+    "ingest_query_responses": (ingest_jobs.ingest_query_responses, ingest_jobs.INGEST_QUERY_RESPONSES_SQL),
 }
 
 
