@@ -279,3 +279,36 @@ def target_outages(spark: SparkSession, root: str, step_s: int = 15) -> DataFram
                 F.min("_ok_after").alias("first_ok_after")))
     return out.select("series_key", "instance", "first_failed", "last_failed", "failed_scrapes",
                       "last_ok_before", "first_ok_after")
+
+MATCH_LABELS_SQL = f"""
+WITH s AS (SELECT DISTINCT metric, labels FROM scrape_samples)
+SELECT {SERIES_KEY_SQL_EXPR} AS series_key, metric FROM s
+WHERE json_extract_string(labels, '$.app') LIKE '%service'
+  AND (json_extract_string(labels, '$.pod') LIKE 'cart%' OR json_extract_string(labels, '$.pod') LIKE 'checkout%'
+       OR json_extract_string(labels, '$.pod') LIKE 'ship%')
+  AND json_extract_string(labels, '$.namespace') = 'shop' AND json_extract_string(labels, '$.job') = 'kubernetes-pods'
+  AND json_extract_string(labels, '$.version') IN ('v2') AND json_extract(labels, '$.note') IS NULL
+"""
+
+WITH_LABELS_SQL = f"""
+WITH s AS (SELECT DISTINCT metric, labels FROM scrape_samples),
+k AS (SELECT metric, {SERIES_KEY_SQL_EXPR} AS in_key,
+             json_merge_patch(labels, '{{"cluster":"shop-east","namespace":"mesh","pod":null}}') AS patched FROM s)
+SELECT in_key, {SERIES_KEY_SQL_EXPR.replace("labels", "patched")} AS out_key FROM k
+"""
+
+RELABEL_SQL = f"""
+WITH s AS (SELECT DISTINCT metric, labels FROM scrape_samples),
+kept AS (SELECT * FROM s WHERE regexp_full_match(coalesce(json_extract_string(labels, '$.job'), '') || ';'
+                                                 || coalesce(json_extract_string(labels, '$.app'), ''),
+                                                 'kubernetes-pods;.*service')),
+k AS (SELECT metric, {SERIES_KEY_SQL_EXPR} AS in_key,
+             json_merge_patch(labels, CASE
+               WHEN regexp_full_match(coalesce(json_extract_string(labels, '$.pod'), ''), '(.+)-[0-9a-f]{{8}}-[0-9a-f]{{5}}')
+               THEN json_object('deployment', regexp_extract(json_extract_string(labels, '$.pod'),
+                                                             '^(.+)-[0-9a-f]{{8}}-[0-9a-f]{{5}}$', 1),
+                                'source_workload', NULL, 'destination_workload', NULL)
+               ELSE json_object('source_workload', NULL, 'destination_workload', NULL) END) AS patched
+      FROM kept)
+SELECT in_key, {SERIES_KEY_SQL_EXPR.replace("labels", "patched")} AS out_key FROM k
+"""

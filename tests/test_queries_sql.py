@@ -42,6 +42,9 @@ CASES = {
     "ingest_access_log": (ingest_jobs.ingest_access_log, ingest_jobs.INGEST_ACCESS_LOG_SQL),
     "instant_first_value": (ingest_jobs.instant_first_value, ingest_jobs.INSTANT_FIRST_VALUE_SQL),
     "ingest_query_responses": (ingest_jobs.ingest_query_responses, ingest_jobs.INGEST_QUERY_RESPONSES_SQL),
+    "match_labels": (series_jobs.match_shop_services, series_jobs.MATCH_LABELS_SQL),
+    "with_labels": (series_jobs.upsert_series_labels, series_jobs.WITH_LABELS_SQL),
+    "relabel": (series_jobs.relabel_series, series_jobs.RELABEL_SQL),
 }
 
 
