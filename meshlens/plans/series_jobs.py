@@ -312,3 +312,31 @@ k AS (SELECT metric, {SERIES_KEY_SQL_EXPR} AS in_key,
       FROM kept)
 SELECT in_key, {SERIES_KEY_SQL_EXPR.replace("labels", "patched")} AS out_key FROM k
 """
+
+SUM_BY_SQL = """
+WITH s AS (SELECT DISTINCT metric, labels, ts, value, epoch_us(ts) AS us FROM scrape_samples
+           WHERE metric = 'process_resident_memory_bytes'),
+lim AS (SELECT max(us) AS hi FROM s),
+w AS (SELECT s.*, unnest(generate_series(CAST(ceil(us / 60e6) AS BIGINT),
+                                         CAST(floor(least(us + 300e6, lim.hi) / 60e6) AS BIGINT))) AS k
+      FROM s, lim),
+g AS (SELECT labels, k, arg_max(value, ts) AS value FROM w GROUP BY labels, k)
+SELECT coalesce(json_extract_string(labels, '$.app'), '') AS app, make_timestamp(k * 60000000) AS ts,
+       sum(value) AS value, count(*) AS n_series
+FROM g GROUP BY ALL
+"""
+
+TARGET_OUTAGES_SQL = f"""
+WITH s AS (SELECT DISTINCT metric, labels, ts, value FROM scrape_samples WHERE metric = 'up'),
+m AS (SELECT *, value = 0 AS down,
+             sum(CASE WHEN value = 0 THEN 0 ELSE 1 END) OVER (PARTITION BY metric, labels ORDER BY ts) AS grp,
+             max(CASE WHEN value <> 0 THEN ts END) OVER (PARTITION BY metric, labels ORDER BY ts
+                                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ok_before,
+             min(CASE WHEN value <> 0 THEN ts END) OVER (PARTITION BY metric, labels ORDER BY ts
+                                                        ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS ok_after
+      FROM s)
+SELECT {SERIES_KEY_SQL_EXPR} AS series_key, json_extract_string(labels, '$.instance') AS instance,
+       min(ts) AS first_failed, max(ts) AS last_failed, count(*) AS failed_scrapes,
+       max(ok_before) AS last_ok_before, min(ok_after) AS first_ok_after
+FROM m WHERE down GROUP BY metric, labels, grp
+"""

@@ -45,6 +45,8 @@ CASES = {
     "match_labels": (series_jobs.match_shop_services, series_jobs.MATCH_LABELS_SQL),
     "with_labels": (series_jobs.upsert_series_labels, series_jobs.WITH_LABELS_SQL),
     "relabel": (series_jobs.relabel_series, series_jobs.RELABEL_SQL),
+    "sum_by": (series_jobs.memory_by_app, series_jobs.SUM_BY_SQL),
+    "target_outages": (series_jobs.target_outages, series_jobs.TARGET_OUTAGES_SQL),
 }
 
 
