@@ -109,17 +109,17 @@ def _key(line: Column) -> Column:
     return F.translate(F.btrim(line, F.lit(SPACE)), ascii_uppercase, ascii_lowercase)
 
 
-def _hashes(line: Column, min_length: int) -> Column:
-    """128 bits that stand for the line; null for a line too short to remove."""
-    key = _key(line)
-    return F.when(F.length(key) >= min_length, F.struct(F.xxhash64(key).alias("k1"), F.xxhash64(F.lit(1), key).alias("k2")))
+def _hashes(key: Column) -> Column:
+    """128 bits that stand for a line."""
+    return F.struct(F.xxhash64(key).alias("k1"), F.xxhash64(F.lit(1), key).alias("k2"))
 
 
 def _references(docs: DataFrame, min_length: int, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """One row for each document and different long line in it."""
-    keys = F.array_distinct(F.transform(_lines(F.col(text)), lambda x: _hashes(x, min_length)))
-    return (docs.select(F.col(doc_id).alias("doc_id"), F.explode(keys).alias("k")).filter("k is not null")
-            .select("k.k1", "k.k2", "doc_id"))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.monotonically_increasing_id().alias("row"))
+    lines = rows.select("doc_id", "row", F.explode(_lines(F.col("text"))).alias("line"))
+    keys = lines.filter(F.length("line") >= min_length).withColumn("key", _key(F.col("line"))).filter(F.length("key") >= min_length)
+    return keys.select(_hashes(F.col("key")).alias("k"), "doc_id", "row").select("k.k1", "k.k2", "doc_id", "row").distinct().drop("row")
 
 
 def _with_shard(df: DataFrame, shards: int) -> DataFrame:
@@ -196,7 +196,8 @@ def _common(index: LineIndex, keys: DataFrame) -> DataFrame:
     return likely.join(index.counts.filter(F.col("n_docs") >= index.min_documents), ["shard", "k1", "k2"])
 
 
-def drop_common_lines(docs: DataFrame, index: LineIndex, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def drop_common_lines(docs: DataFrame, index: LineIndex, text: str = "text", doc_id: str = "doc_id",
+                      indexed: bool = False) -> DataFrame:
     """``docs`` without the lines that are common in the index, each of which
     stays only in the largest doc_id that holds it.
 
@@ -204,13 +205,20 @@ def drop_common_lines(docs: DataFrame, index: LineIndex, text: str = "text", doc
     replaced, all others are kept.  Short lines always stay.  A null or empty
     text is one empty line and comes back empty.  Repeated rows with one doc_id
     count as several documents and are treated alike.
+
+    ``indexed`` says that the index holds exactly these documents, so that its
+    references and counts serve instead of a second pass over the texts.
     """
-    held = saved(_with_shard(_references(docs, index.min_length, text, doc_id), index.shards), "lines-held")
-    common = _common(index, held.select("shard", "k1", "k2").distinct())
+    if indexed:
+        held, lines = index.references, index.counts
+    else:
+        held = saved(_with_shard(_references(docs, index.min_length, text, doc_id), index.shards), "lines-held")
+        lines = held.select("shard", "k1", "k2").distinct()
+    common = _common(index, lines.select("shard", "k1", "k2"))
     drops = (held.join(common.select("k1", "k2", "last_doc"), ["k1", "k2"]).filter(~F.col("doc_id").eqNullSafe(F.col("last_doc")))
              .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set(F.struct("k1", "k2")).alias("_drops")))
     out = docs.drop("n_lines", "n_dropped").join(drops, F.col(doc_id).eqNullSafe(F.col("_doc")), "left").withColumn("_lines", _lines(F.col(text)))
-    kept = F.filter("_lines", lambda x: ~F.coalesce(F.array_contains(F.col("_drops"), _hashes(x, index.min_length)), F.lit(False)))
+    kept = F.filter("_lines", lambda x: ~F.array_contains(F.col("_drops"), _hashes(_key(x))))
     out = out.withColumn("_kept", F.when(F.col("_drops").isNull(), F.col("_lines")).otherwise(kept))
     return out.withColumns({text: F.array_join("_kept", "\n"), "n_lines": F.size("_lines").cast("long"),
                             "n_dropped": (F.size("_lines") - F.size("_kept")).cast("long")}).drop("_doc", "_drops", "_lines", "_kept")
@@ -221,5 +229,5 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     documents share were left in one of them: its line counts and a digest of
     what stays."""
     docs = documents(spark, folder)
-    out = drop_common_lines(docs, build_index(docs))
+    out = drop_common_lines(docs, build_index(docs), indexed=True)
     return out.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
