@@ -21,9 +21,9 @@ from meshlens.llm.common import documents, in_fold
 SAMPLE_DOCUMENTS = 500    # labelled documents of each language that training words are drawn from
 SAMPLE_WORDS = 8_000      # training words of each language
 MAX_WORD = 32             # bytes that are read at once; longer words are read in pieces
-HIDDEN = 16
+HIDDEN = 12
 EPOCHS = 6
-KEPT_WORDS = 250_000      # words whose labels a worker remembers
+KEPT_WORDS = 400_000      # words whose labels a worker remembers
 UNKNOWN = "und"
 
 #: ASCII letters in lower case and all bytes above ASCII stay; the rest parts words.
@@ -125,7 +125,7 @@ class PositionLabeller:
         lengths = np.fromiter(map(len, words), int, len(words))
         for n in np.unique(lengths):
             at = np.flatnonzero(lengths == n)
-            for part in np.array_split(at, len(at) // 4096 + 1):
+            for part in np.array_split(at, len(at) // 1024 + 1):
                 letters = np.frombuffer(b"".join([words[i] for i in part]), np.uint8).reshape(-1, n)
                 out[part, :-1] = np.maximum(self.log_probabilities(letters), -6).sum(0)
         out[:, -1] = lengths
