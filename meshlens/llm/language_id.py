@@ -23,6 +23,7 @@ SAMPLE_WORDS = 8_000      # training words of each language
 MAX_WORD = 32             # bytes that are read at once; longer words are read in pieces
 HIDDEN = 12
 EPOCHS = 6
+TOGETHER = 1_000           # texts whose new words are read together
 KEPT_WORDS = 400_000      # words whose labels a worker remembers
 UNKNOWN = "und"
 
@@ -176,6 +177,29 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", doc_id: str
     return train(sample.assign(word=sample.word.map(bytes)).sort_values(["lang", "word"], ignore_index=True)) if len(sample) else None
 
 
+class _Memory:
+    """Pooled labels of the words met so far."""
+
+    def __init__(self, model: PositionLabeller):
+        self.model, self.known = model, {}
+        self.labels = np.zeros((KEPT_WORDS, len(model.languages) + 1), np.float32)
+
+    def sums(self, texts: list[bytes | None]) -> np.ndarray:
+        """For each text the sums of :meth:`PositionLabeller.pooled` over its words."""
+        known, words = self.known, [words_of(t or b"") for t in texts]
+        met = set().union(*words)
+        new = [w for w in met if w not in known]
+        if len(known) + len(new) > len(self.labels):
+            known.clear()
+            new = list(met)
+            self.labels = np.zeros((max(KEPT_WORDS, len(new)), self.labels.shape[1]), np.float32)
+        if new:
+            start = len(known)
+            self.labels[start:start + len(new)] = self.model.pooled(new)
+            known.update(zip(new, range(start, start + len(new)), strict=True))
+        return np.stack([self.labels[[known[w] for w in own]].sum(0, dtype=float) for own in words])
+
+
 def identify(model: PositionLabeller | None, text: Column) -> Column:
     """Struct of ``lang`` and ``score``, the pooled probability of that
     language.  A text that is null or without any letter is ``und`` with score
@@ -185,21 +209,11 @@ def identify(model: PositionLabeller | None, text: Column) -> Column:
     else:
         @F.pandas_udf("lang string, score double")
         def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            known: dict[bytes, int] = {}
-            labels = np.zeros((KEPT_WORDS, len(model.languages) + 1), np.float32)
+            memory = _Memory(model)
             for batch in texts:
-                sums = np.zeros((len(batch), len(model.languages) + 1))
-                for i, one in enumerate(batch):
-                    words = words_of(one or b"")
-                    if new := list({w for w in words if w not in known}):
-                        if len(known) + len(new) > len(labels):
-                            known.clear()
-                            new = list(set(words))
-                            if len(new) > len(labels):
-                                labels = np.zeros((2 * len(new), labels.shape[1]), np.float32)
-                        labels[len(known):len(known) + len(new)] = model.pooled(new)
-                        known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
-                    sums[i] = labels[[known[w] for w in words]].sum(0, dtype=float)
+                # Some hundred documents at a time, so that new words go through the network together.
+                sums = [memory.sums(list(batch.iloc[i:i + TOGETHER])) for i in range(0, len(batch), TOGETHER)]
+                sums = np.concatenate(sums) if sums else np.zeros((0, len(model.languages) + 1))
                 mean = sums[:, :-1] / np.maximum(sums[:, -1:], 1)
                 p = np.exp(mean - mean.max(1, keepdims=True))
                 yield pd.DataFrame({"lang": np.array(model.languages, object)[p.argmax(1)], "score": p.max(1) / p.sum(1)})
