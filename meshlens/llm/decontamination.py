@@ -61,24 +61,33 @@ class ItemIndex:
         self.shift = np.uint64(64 - max(20, int(16 * len(codes)).bit_length()))
         self.marks = np.zeros(1 << (64 - int(self.shift)), bool)
         self.marks[codes >> self.shift] = True
-        # A region of an item is covered by so many windows of the shortest
-        # item's length; one of them holds its share of the marks or more.
-        self.window, self.reach = int(length.min()), int((length + 2 * self.edits).max())
-        self.least = int((self.needed // -(-(length + self.edits) // self.window)).min())
+        self.reach = int((length + 2 * self.edits).max())
+        # Items of about one length share a window that is long enough for each
+        # of them, and the least number of marks that any of them needs in it.
+        group = np.floor(np.log(length) / np.log(1.2))
+        self.windows = [(int((length + self.edits)[group == g].max()), int(self.needed[group == g].min())) for g in np.unique(group)]
         self.aligned = lru_cache(20_000)(self._aligned)
 
     def dense(self, text: bytes) -> tuple[np.ndarray, list[tuple[int, int]]]:
         """The codes of a text and its stretches that may hold an item."""
         codes = _grams(text)
         marks = np.concatenate([[0], np.cumsum(self.marks[codes >> self.shift], dtype=np.int32)])
-        if marks[-1] < self.least:
+        if marks[-1] < min(least for _, least in self.windows):
             return codes, []
-        width = min(self.window, len(codes))
-        starts = np.flatnonzero(marks[width:] - marks[:-width] >= max(1, self.least))
-        if not len(starts):
-            return codes, []
-        cuts = np.flatnonzero(np.diff(starts) > 2 * self.reach) + 1
-        return codes, [(max(0, int(s[0]) - self.reach), int(s[-1]) + width + self.reach) for s in np.split(starts, cuts)]
+        near = []
+        for width, least in self.windows:
+            width = min(width, len(codes))
+            starts = np.flatnonzero(marks[width:] - marks[:-width] >= least)
+            if len(starts):
+                cuts = np.flatnonzero(np.diff(starts) > self.reach) + 1
+                near += [(max(0, int(s[0]) - self.reach), int(s[-1]) + width + self.reach) for s in np.split(starts, cuts)]
+        merged: list[tuple[int, int]] = []
+        for start, end in sorted(near):
+            if merged and start <= merged[-1][1]:
+                merged[-1] = merged[-1][0], max(end, merged[-1][1])
+            else:
+                merged.append((start, end))
+        return codes, merged
 
     def found(self, text: bytes) -> dict[int, int]:
         """Item number: fewest edits, for each item that stands in the text."""
