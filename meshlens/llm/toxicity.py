@@ -11,6 +11,7 @@ model turns the counts of each kind of match into a score.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,13 +19,15 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from meshlens.llm.common import documents, in_fold
+from meshlens.llm.common import documents, in_fold, saved
 from meshlens.sources.tables import read_table
 
-SAMPLE_DOCUMENTS = 2_000  # labelled documents of each class that the lexicon and the model are learned from
-STEM = 4                  # letters of the shortest stem
+SAMPLE_DOCUMENTS = 1_500  # labelled documents of each class that the lexicon and the model are learned from
+STEM, LONGEST_STEM = 4, 8 # letters of a stem
+PARTS = 8                 # tasks that read the sample
 FUZZY_LENGTH = 5          # letters of the shortest term that may be misspelled
 RATIO = 30                # how much likelier a term must be in toxic documents
+LOOSE = 0.08              # share of the toxic documents that must hold a term before its misspellings count
 WHOLE = 0.8               # a stem gives way to a word that makes up this share of its documents
 WINDOW = 80               # bytes around a match that may hold quotation marks
 END = b"$"                # marks a candidate as a whole word
@@ -41,9 +44,10 @@ class Lexicon:
     """Terms as a trie, run together with an automaton that allows one edit.
 
     A state is a set of (trie node, edits so far).  ``steps`` keeps the states
-    that followed a state and a letter before."""
+    that followed a state and a letter before.  ``strict`` terms allow no edit."""
 
-    def __init__(self, words: list[bytes], stems: list[bytes]):
+    def __init__(self, words: list[bytes], stems: list[bytes], strict: frozenset[bytes] = frozenset()):
+        self.words, self.strict = words, strict
         self.nodes: list[dict[int, int]] = [{}]
         self.ends: list[bytes | None] = [None]
         self.stems: set[int] = set()
@@ -61,6 +65,9 @@ class Lexicon:
         self.start = self._closed({(0, 0)})
         self.steps: dict[frozenset, dict[int, frozenset]] = {}
 
+    def stem_terms(self) -> list[bytes]:
+        return [self.ends[node] for node in sorted(self.stems)]
+
     def _closed(self, state: set) -> frozenset:
         """The state with all that a dropped letter of the term leads to."""
         return frozenset(state | {(child, 1) for node, edits in state if not edits for child in self.nodes[node].values()})
@@ -89,7 +96,7 @@ class Lexicon:
             if not following:
                 return None
             state = following
-        found = [edits for node, edits in state if (term := self.ends[node]) and (not edits or node not in self.stems and len(term) >= FUZZY_LENGTH)]
+        found = [edits for node, edits in state if (term := self.ends[node]) and (not edits or node not in self.stems and len(term) >= FUZZY_LENGTH and term not in self.strict)]
         return min(found, default=None)
 
 
@@ -124,13 +131,20 @@ def _quoted(text: bytes, start: int, end: int) -> bool:
     return len(before) % 2 == 1 and QUOTES.search(text[end:end + WINDOW].decode("utf-8", "ignore")) is not None
 
 
+def _stems(word: bytes) -> list[bytes]:
+    return [word[:i] for i in range(STEM, min(len(word), LONGEST_STEM) + 1)]
+
+
 def _candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The different words of each document and all their stems."""
+    """For all words and stems, the toxic (p) and clean (n) documents that hold
+    them, counted within the partition before anything is shuffled."""
+    counts = Counter(), Counter()
     for batch in batches:
         for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
             words = set((text or b"").translate(KEPT).split())
-            terms = {w[:i] for w in words for i in range(STEM, min(len(w), 12) + 1)} | {w + END for w in words if len(w) >= STEM}
-            yield pd.DataFrame({"term": list(terms), "toxic": toxic})
+            counts[toxic].update({t for w in words for t in _stems(w)} | {w + END for w in words if len(w) >= STEM})
+    terms = list(counts[0].keys() | counts[1].keys())
+    yield pd.DataFrame({"term": terms, "p": [counts[1][t] for t in terms], "n": [counts[0][t] for t in terms]})
 
 
 def _likely(counts: pd.DataFrame, toxic: int, clean: int) -> pd.DataFrame:
@@ -147,7 +161,7 @@ def _contexts(terms: frozenset[bytes]):
             for text in batch["text"]:
                 words = [b"", *(text or b"").translate(KEPT).split(), b""]
                 rows = {(t, words[i - 1] + b" " + words[i + 1]) for i, w in enumerate(words)
-                        for t in (w + END, *(w[:j] for j in range(STEM, min(len(w), 12) + 1))) if t in terms}
+                        for t in (w + END, *_stems(w)) if t in terms}
                 yield pd.DataFrame(list(rows), columns=["term", "context"])
     return run
 
@@ -174,27 +188,31 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     draw = F.xxhash64("doc_id")
     # The sample is bounded, so the ids may go to every task.
     ids = [rows.filter(F.col("toxic") == c).select("doc_id").orderBy(draw, "doc_id").limit(SAMPLE_DOCUMENTS) for c in (0, 1)]
-    sample = rows.join(F.broadcast(ids[0].union(ids[1]).distinct()), "doc_id")
+    sample = saved(rows.join(F.broadcast(ids[0].union(ids[1]).distinct()), "doc_id").repartition(PARTS), "labelled-sample")
     size = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
-    terms = sample.select("text", "toxic").mapInPandas(_candidates, "term binary, toxic int").groupBy("term").agg(
-        F.sum("toxic").alias("p"), F.sum(1 - F.col("toxic")).alias("n"))
+    terms = sample.select("text", "toxic").mapInPandas(_candidates, "term binary, p long, n long")
+    terms = saved(terms.groupBy("term").agg(F.sum("p").alias("p"), F.sum("n").alias("n")), "terms")
     counts = terms.filter(F.col("p") >= 3).toPandas()
     counts["term"] = counts["term"].map(bytes)
-    toxic, clean = size.get(1, 0), max(1, size.get(0, 0))
+    toxic, clean, common = size.get(1, 0), max(1, size.get(0, 0)), set()
     if toxic and len(counts := _likely(counts, toxic, clean)):
         # Copies of one document repeat its words among the same neighbours, so
         # what counts is how many different neighbours a term has.
         around = sample.filter("toxic = 1").select("text").mapInPandas(_contexts(frozenset(counts.term)), "term binary, context binary")
         varied = {bytes(r.term): r.p for r in around.groupBy("term").agg(F.countDistinct("context").alias("p")).collect()}
         counts = _likely(counts.assign(p=np.minimum(counts.p, counts.term.map(varied))), toxic, clean)
+        common = {t[:-1] for t, p in zip(counts.term, counts.p, strict=True) if p >= LOOSE * toxic}
     lexicon = Lexicon(*_choose(counts)) if toxic else Lexicon([], [])
 
     @F.pandas_udf("boolean")
     def resembles(term: pd.Series) -> pd.Series:
         return term.map(lambda t: t.endswith(END) and lexicon.find(t[:-1]) == 1)
 
-    alike = terms.filter("n > 0").filter(resembles("term")).select("term").toPandas()["term"]
-    model = ToxicityModel(lexicon, frozenset(bytes(t)[:-1] for t in alike), PRIOR.copy())
+    alike = frozenset(bytes(r.term)[:-1] for r in terms.filter("n > 0").filter(resembles("term")).select("term").collect())
+    # A rare term, or one with several harmless neighbours, is no sign of abuse when misspelled.
+    near = Counter(w for a in alike for w in lexicon.words if abs(len(a) - len(w)) < 2 and Lexicon([w], []).find(a) == 1)
+    lexicon = Lexicon(lexicon.words, lexicon.stem_terms(), frozenset(w for w in lexicon.words if near[w] > 1 or w not in common))
+    model = ToxicityModel(lexicon, alike, PRIOR.copy())
 
     def describe(batches):
         for batch in batches:
