@@ -63,7 +63,7 @@ def parse_number(text) -> Column:
     return (F.when(lowered.isin("nan"), F.lit(float("nan")))
             .when(lowered.isin("+inf", "inf"), F.lit(float("inf")))
             .when(lowered == "-inf", F.lit(float("-inf")))
-            .when(t.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), t.try_cast("double")))
+            .when(t.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"), t.try_cast("double")))
 
 
 def format_number(value) -> Column:
@@ -86,12 +86,12 @@ def glob_regex(pattern: str) -> str:
             out.append(".")
         else:
             out.append("\\Q" + ch + "\\E" if not ch.isalnum() else ch)
-    return "^(?s:" + "".join(out) + ")$"
+    return "^(?s:" + "".join(out) + r")\z"
 
 
 def full_match(value, regex: str) -> Column:
     """True when the whole value matches ``regex`` (an anchored ``rlike``)."""
-    return _col(value).rlike("^(?:" + regex + ")$")
+    return _col(value).rlike("^(?:" + regex + r")\z")
 
 
 def is_finite(value) -> Column:

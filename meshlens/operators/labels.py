@@ -88,7 +88,7 @@ def relabel_replace(lmap: Column, source_labels: Sequence[str], regex: str, targ
     to the replacement with capture groups expanded; else leave the map.
     An empty result removes the target label."""
     joined = F.concat_ws(separator, *[_lv(lmap, n) for n in source_labels])
-    anchored = "^(?:" + regex + ")$"
+    anchored = "^(?:" + regex + r")\z"
     value = F.regexp_replace(joined, anchored, replacement)
     without = F.map_filter(lmap, lambda k, v: k != F.lit(target))
     with_target = F.map_concat(without, F.create_map(F.lit(target), value))
@@ -99,5 +99,5 @@ def relabel_replace(lmap: Column, source_labels: Sequence[str], regex: str, targ
 
 def relabel_labeldrop(lmap: Column, regex: str) -> Column:
     """``labeldrop``: remove labels whose names fully match."""
-    anchored = "^(?:" + regex + ")$"
+    anchored = "^(?:" + regex + r")\z"
     return F.map_filter(lmap, lambda k, v: ~k.rlike(anchored))

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from meshlens.functions.labels import LABELS_TYPE, full_match
+from meshlens.functions.labels import LABELS_TYPE
 from meshlens.operators.ordered import carry_forward
 
 
@@ -52,77 +52,30 @@ def filter_access_log(requests: DataFrame, rules: Sequence[LogRule], reporter: s
     return out
 
 
-MAX_INLINE_RULES = 10_000
-
-
-def _rule_case(rules: list) -> Column:
-    """One ordered CASE expression over the request columns: the first
-    matching rule (rules already sorted by priority, then id)."""
-    import json
-    hdrs = F.from_json(F.col("headers"), LABELS_TYPE)
-    chosen = F.lit(None).cast("struct<rule_id:int,delay_ms:double,abort_status:int>")
-    for r in reversed(rules):
-        cond = F.col("host") == F.lit(r["host"])
-        if r["source_app"] is not None:
-            cond = cond & (F.col("source_app") == F.lit(r["source_app"]))
-        if r["uri_regex"] is not None:
-            cond = cond & F.coalesce(full_match(F.col("path"), r["uri_regex"]), F.lit(False))
-        if r["headers"] is not None:
-            for k, v in json.loads(r["headers"]).items():
-                cond = cond & F.coalesce(hdrs[k] == F.lit(v), F.lit(False))
-        value = F.struct(F.lit(r["rule_id"]).cast("int").alias("rule_id"),
-                         F.lit(r["delay_ms"]).cast("double").alias("delay_ms"),
-                         F.lit(r["abort_status"]).cast("int").alias("abort_status"))
-        chosen = F.when(cond, value).otherwise(chosen)
-    return chosen
-
-
-def _match_by_join(requests: DataFrame, rules: DataFrame, request_key: str) -> DataFrame:
-    """The same choice as a join: requests meet the rules of their host
-    (an equi join Spark plans by size), the other conditions are column
-    expressions, and the first match per request is a grouped ``min_by``
-    with map-side combining."""
-    ru = rules.select(F.col("host").alias("_r_host"), F.col("source_app").alias("_r_src"),
-                      F.col("uri_regex").alias("_r_uri"),
-                      F.from_json("headers", LABELS_TYPE).alias("_r_hdrs"), "priority",
-                      F.struct(F.col("rule_id").cast("int").alias("rule_id"),
-                               F.col("delay_ms").cast("double").alias("delay_ms"),
-                               F.col("abort_status").cast("int").alias("abort_status")).alias("_rule"))
-    req = requests.select(request_key, "host", "source_app", "path",
-                          F.from_json("headers", LABELS_TYPE).alias("_q_hdrs"))
-    hdr_ok = F.coalesce(F.forall(F.map_keys(F.col("_r_hdrs")),
-                                 lambda k: F.coalesce(F.col("_q_hdrs")[k] == F.col("_r_hdrs")[k], F.lit(False))),
-                        F.lit(True))
-    uri_ok = F.col("_r_uri").isNull() | F.coalesce(F.expr("regexp_like(path, concat('^(?:', _r_uri, ')$'))"),
-                                                   F.lit(False))
-    cond = ((req["host"] == F.col("_r_host")) & (F.col("_r_src").isNull() | (F.col("_r_src") == req["source_app"]))
-            & uri_ok & hdr_ok)
-    hits = req.join(ru, cond).groupBy(request_key).agg(
-        F.min_by("_rule", F.struct("priority", F.col("_rule.rule_id"))).alias("_rule"))
-    return requests.join(hits, request_key, "left")
-
-
-def match_rules(requests: DataFrame, rules: DataFrame, request_key: str = "request_id",
-                max_inline: int = MAX_INLINE_RULES) -> DataFrame:
+def match_rules(requests: DataFrame, rules: DataFrame) -> DataFrame:
     """Tag each request with the first matching routing rule (lowest
     priority, ties to lowest ``rule_id``) and its delay and abort status.
 
     A rule matches when its host equals the request's host and each of
     ``source_app``, ``uri_regex`` (whole path; a null path fails) and
     ``headers`` (every rule header present with an equal value) is null or
-    holds.  A rule table of checked, small size is compiled into one ordered
-    CASE expression, so the requests are tagged in a single map-only pass
-    with no join or shuffle; a larger one is matched by a join on host."""
-    n = rules.count()
-    if n <= max_inline:
-        ordered = rules.orderBy("priority", "rule_id").collect()
-        tagged = requests.select("*", F.inline(F.array(F.struct(_rule_case(ordered).alias("_rule")))))
-    else:
-        tagged = _match_by_join(requests, rules, request_key)
-    return tagged.select("*", "_rule.rule_id", "_rule.delay_ms", "_rule.abort_status").drop("_rule")
+    holds.  The rules of a host form one ordered array, so a request meets
+    them in a single join on host and takes the first that holds; it is never
+    paired with each rule."""
+    headers = F.map_entries(F.coalesce(F.from_json("headers", LABELS_TYPE), F.create_map().cast(LABELS_TYPE)))
+    ordered = rules.groupBy("host").agg(F.array_sort(F.collect_list(F.struct(
+        "priority", F.col("rule_id").cast("int").alias("rule_id"), "source_app", "uri_regex", headers.alias("headers"),
+        F.col("delay_ms").cast("double").alias("delay_ms"), F.col("abort_status").cast("int").alias("abort_status")))).alias("_rules"))
+    own = requests.withColumn("_headers", F.from_json("headers", LABELS_TYPE))
 
+    def holds(rule: Column) -> Column:
+        path = F.regexp_like(F.col("path"), F.concat(F.lit("^(?:"), rule["uri_regex"], F.lit(")\\z")))
+        same = F.forall(rule["headers"], lambda h: F.coalesce(F.col("_headers")[h["key"]] == h["value"], F.lit(False)))
+        return ((rule["source_app"].isNull() | F.coalesce(rule["source_app"] == F.col("source_app"), F.lit(False)))
+                & (rule["uri_regex"].isNull() | F.coalesce(path, F.lit(False))) & same)
 
-MAX_BROADCAST_KEYS = 1_000_000
+    tagged = own.join(ordered, "host", "left").withColumn("_rule", F.get(F.filter("_rules", holds), F.lit(0)))
+    return tagged.select(*requests.columns, "_rule.rule_id", "_rule.delay_ms", "_rule.abort_status")
 
 
 def lookup_by_index(df: DataFrame, extract: Callable[[], Sequence[Column]], keys: DataFrame,
@@ -130,14 +83,10 @@ def lookup_by_index(df: DataFrame, extract: Callable[[], Sequence[Column]], keys
     """Rows found by any of several keys derived from each row.
 
     Each row's distinct non-null keys are exploded and equi-joined with the
-    lookup keys; a row found twice by one key appears once for it.  The key
-    set is broadcast only when its size is checked to be small."""
+    lookup keys; a row found twice by one key appears once for it."""
     idx = df.select("*", F.explode(F.array_distinct(F.filter(F.array(*extract()), lambda x: x.isNotNull())))
                     .alias(key))
-    ks = keys.select(key).distinct()
-    if ks.count() <= MAX_BROADCAST_KEYS:
-        ks = F.broadcast(ks)
-    return idx.join(ks, key)
+    return idx.join(keys.select(key).distinct(), key)
 
 
 def _bursts(quiet_s: float, max_wait_s: float):

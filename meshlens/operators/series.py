@@ -356,16 +356,15 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, qs: dict[str,
     the distinct values of one fine bucket (a relative width of about 1e-6),
     so no task ever sorts a whole group.  Output: ``by``, ``n`` and one
     column per named quantile."""
-    from pyspark.sql import Window
     by = list(by)
     v = (df.select(*by, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
          .withColumn("_b", _log_bucket(F.col("_v"), COARSE_PER_E)))
     coarse = v.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    coarse = coarse.withColumn("_n", F.sum("_c").over(Window.partitionBy(*by)))
+    totals = coarse.groupBy(*by).agg(F.sum("_c").alias("_n"))
     wanted = F.array(*[F.struct(F.lit(name).alias("qname"),
                                 F.floor(F.lit(float(q)) * (F.col("_n") - 1) + 0.5).cast("long").alias("_k"))
                        for name, q in qs.items()])
-    ranks = coarse.select(*by, "_n", F.explode(wanted).alias("_w")).select(*by, "_n", "_w.qname", "_w._k")
+    ranks = totals.select(*by, "_n", F.explode(wanted).alias("_w")).select(*by, "_n", "_w.qname", "_w._k")
     in_coarse = _locate(coarse.select(*by, "_b", "_c"), by, "_b", ranks, "_k")
     rows = (v.join(in_coarse.select(*by, "_b").distinct(), by + ["_b"], "left_semi")
             .withColumn("_s", _log_bucket(F.col("_v"), FINE_PER_E)))

@@ -9,6 +9,7 @@ quantile pipeline over the raw samples.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from meshlens.operators import forecast as FC
@@ -68,6 +69,17 @@ def fit_forecast(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(m.schema).parquet(path).select(*MODEL_COLUMNS)
 
 
+def stored_models(spark: SparkSession, root: str) -> DataFrame:
+    """The models that ``fit_forecast`` stored for this input; they are fitted
+    only if there are none yet, so a restart on more data scores with the same."""
+    path = table_path(spark, "forecast_models", root)
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        fit_forecast(spark, root)
+        return spark.read.parquet(path)
+
+
 def scored_series(series: DataFrame, model_rows: DataFrame) -> DataFrame:
     """Rows from the scoring start on, with forecast, 99% band and flag;
     series without a model keep null forecasts and flags."""

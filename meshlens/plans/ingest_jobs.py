@@ -3,8 +3,7 @@ log become clean tables, with every rejected line or row kept in a
 quarantine table beside them.
 
 Each job writes under the shared checkpoint folder (``table_path``) with
-``overwrite`` (dynamic partition overwrite for partitioned tables), so a
-rerun or a restart after a failure replaces its own output instead of
+``overwrite`` of the whole table, so a rerun or a restart after a failure replaces its own output instead of
 appending to it, and returns the table as read back from storage.
 """
 
@@ -25,7 +24,7 @@ ACCESS_LOG_COLUMNS = ["request_id", "reporter", "ts", "date", "logged_at", "sour
 def _write_read(spark: SparkSession, df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     w = df.write.mode("overwrite")
     if partition_by:
-        w = w.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
+        w = w.option("partitionOverwriteMode", "static").partitionBy(partition_by)
     w.parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 

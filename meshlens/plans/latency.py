@@ -92,11 +92,11 @@ def training_rows(spark: SparkSession, root: str) -> DataFrame:
 def write_training_set(spark: SparkSession, rows: DataFrame, name: str) -> str:
     """Save a training export, partitioned by UTC date of ``ts``, as the
     library's own table ``name`` under the shared checkpoint folder, and
-    return its location.  Only the dates present in ``rows`` are replaced,
-    so a rerun never appends."""
+    return its location.  The whole table is replaced, so a rerun leaves no
+    older day behind."""
     path = table_path(spark, "training_export", name, "parquet")
     (rows.withColumn("date", F.to_date("ts"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("date").parquet(path))
     return path
 
@@ -125,7 +125,7 @@ def write_training_json(spark: SparkSession, rows: DataFrame, name: str) -> str:
     text = F.regexp_replace(F.to_json(doc), r'\["(-?[0-9]+\.[0-9]+)",', "[$1,")
     path = table_path(spark, "training_export", name, "json")
     (per_series.select("date", text.alias("value")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("date").text(path))
+     .option("partitionOverwriteMode", "static").partitionBy("date").text(path))
     return path
 
 

@@ -87,16 +87,12 @@ def hourly_edge_latency(spark: SparkSession, root: str) -> DataFrame:
     return q.select("source_app", "destination_app", "hour", "n", "p50_ms", "p95_ms")
 
 
-MAX_BROADCAST_DRILL_EDGES = 100_000
-
-
 def drill_latency_impact(spark: SparkSession, root: str) -> DataFrame:
     """Per fault drill and affected edge: exact median client-side latency
     during the drill and over the same hours one day earlier.
 
-    Drill periods are a small table (checked before it is broadcast), so the
-    time-range join runs map-side against the request scan; medians then
-    use the distributed exact selection of ``exact_quantiles``."""
+    Requests meet the drill periods of their edge in a join on the edge;
+    medians then use the distributed exact selection of ``exact_quantiles``."""
     drills = read_table(spark, root, "fault_drills")
     edges = drills.select("fault_id", "destination_app", "start_ts", "end_ts",
                           F.explode(F.from_json("source_apps", "array<string>")).alias("source_app")).distinct()
@@ -105,8 +101,6 @@ def drill_latency_impact(spark: SparkSession, root: str) -> DataFrame:
         F.struct(F.lit("during").alias("period"), F.col("start_ts").alias("p_start"), F.col("end_ts").alias("p_end")),
         F.struct(F.lit("before").alias("period"), (F.col("start_ts") - one_day).alias("p_start"),
                  (F.col("end_ts") - one_day).alias("p_end")))))
-    if periods.count() <= MAX_BROADCAST_DRILL_EDGES:
-        periods = F.broadcast(periods)
     r = _durations(spark, root)
     cond = ((r["source_app"] == periods["source_app"]) & (r["destination_app"] == periods["destination_app"])
             & (r["ts"] >= periods["p_start"]) & (r["ts"] < periods["p_end"]))

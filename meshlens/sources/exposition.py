@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame, functions as F
 from meshlens.functions.labels import labels_json, millis_to_ts, parse_number
 
 _NAME = r"[a-zA-Z_:][a-zA-Z0-9_:]*"
-_QUOTED = r'"(?:[^"\\]|\\.)*"'
+_QUOTED = r'"(?:[^"\\]|\\(?s:.))*"'
 _PAIR = r"\s*([a-zA-Z_][a-zA-Z0-9_]*)\s*=\s*(" + _QUOTED + r")\s*"
 # name, label block (without braces), value, timestamp
-LINE_RE = (r"^(" + _NAME + r")(?:\{((?:[^\"}]|" + _QUOTED + r")*)\})?[ \t]+(\S+)(?:[ \t]+(-?[0-9]+))?[ \t]*$")
-LABEL_BLOCK_RE = r"^(?:" + _PAIR + r"(?:," + _PAIR + r")*,?\s*)?$"
+LINE_RE = (r"^(" + _NAME + r")(?:\{((?:[^\"}]|" + _QUOTED + r")*)\}[ \t]*|[ \t]+)(\S+)(?:[ \t]+(-?[0-9]+))?[ \t]*\z")
+LABEL_BLOCK_RE = r"^(?:" + _PAIR + r"(?:," + _PAIR + r")*,?\s*)?\z"
 PAIR_RE = r"([a-zA-Z_][a-zA-Z0-9_]*)\s*=\s*(" + _QUOTED + r")"
 
 UP_METRIC = "up"
@@ -29,7 +29,7 @@ def unescape_label_value(quoted: Column) -> Column:
     """Strip the quotes and decode ``\\\\``, ``\\"`` and ``\\n``; other text
     is kept as is.  Escaped backslashes are set aside first so ``\\\\n``
     stays a backslash followed by ``n``."""
-    body = F.regexp_extract(quoted, r'^"(.*)"$', 1)
+    body = F.substr(quoted, F.lit(2), F.length(quoted) - 2)
     hold = "\u0000"
     body = F.replace(body, F.lit("\\\\"), F.lit(hold))
     body = F.replace(body, F.lit('\\"'), F.lit('"'))
@@ -42,7 +42,7 @@ def body_lines(pages: DataFrame, body: str = "body") -> DataFrame:
     (a trailing carriage return removed)."""
     return (pages.select("*", F.posexplode(F.split(F.col(body), "\n")).alias("_pos", "_text"))
             .withColumn("line_no", (F.col("_pos") + 1).cast("int"))
-            .withColumn("text", F.regexp_replace("_text", "\r$", ""))
+            .withColumn("text", F.regexp_replace("_text", r"\r\z", ""))
             .drop("_pos", "_text", body))
 
 

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, functions as F
 
 from meshlens.operators.ordered import carry_forward
 
-JSON_SCHEMA = "level string, time string, scope string, msg string"
-TEXT_RE = r"^([^\t]*)\t([^\t]*)\t([^\t]*)\t(.*)$"
-TIME_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d+Z$"
+JSON_SCHEMA = "level: string, time: string, scope: string, msg: string"
+TEXT_RE = r"(?s)^([^\t]*)\t([^\t]*)\t([^\t]*)\t(.*)\z"
+TIME_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d+Z\z"
 
 
 def parse_time(text) -> F.Column:
@@ -30,7 +30,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``continuation`` or ``reject`` (with ``reason``)."""
     line = F.col("line")
     is_json = line.startswith("{")
-    j = F.from_json(line, JSON_SCHEMA)
+    # Read as the only element of an array, so that text after the object makes it malformed.
+    objects = F.from_json(F.concat(F.lit("["), line, F.lit("]")), f"array<struct<{JSON_SCHEMA}>>")
+    j = F.when(F.size(objects) == 1, objects[0])
     text_ok = line.rlike(TEXT_RE)
     time_text = F.when(is_json, j["time"]).otherwise(F.regexp_extract(line, TEXT_RE, 1))
     p = lines.filter(line != "").select(

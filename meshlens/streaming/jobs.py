@@ -183,24 +183,28 @@ def stream_rollup(spark: SparkSession, root: str) -> DataFrame:
 # Latest gauge value
 
 
-def _overwrite_writer(path: str) -> Callable[[DataFrame, int], None]:
+def _version_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """Each batch writes the table anew beside the older versions, so readers
+    always find a whole one."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{path}/version={batch_id}")
     return write
 
 
 def stream_latest(spark: SparkSession, root: str, metric: str = "process_resident_memory_bytes") -> DataFrame:
     """Current value (greatest ts seen) of every series of a gauge, kept as
-    a table with one row per series and rewritten after each batch."""
+    a table with one row per series, of which each batch writes a new version."""
     path, cp = _paths(spark, "latest_stream", root)
     s = stream_table(spark, root, "scrape_samples").filter(F.col("metric") == metric)
     keyed = s.select(series_key("metric", parse_labels("labels")).alias("series_key"), "ts", "value")
     latest = keyed.groupBy("series_key").agg(F.max_by(F.struct("ts", "value"), "ts").alias("l"))
     out = latest.select("series_key", F.col("l.ts").alias("ts"), F.col("l.value").alias("value"))
-    q = (out.writeStream.outputMode("complete").foreachBatch(_overwrite_writer(path))
+    q = (out.writeStream.outputMode("complete").foreachBatch(_version_writer(path))
          .option("checkpointLocation", cp).trigger(availableNow=True).start())
     run_to_end(q)
-    return spark.read.schema("series_key string, ts timestamp, value double").parquet(path)
+    versions = spark.read.schema("series_key string, ts timestamp, value double, version long").parquet(path)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.filter(F.col("version") == newest).drop("version")
 
 
 # ---------------------------------------------------------------------------
@@ -260,8 +264,7 @@ def _score(spark: SparkSession, root: str, latency: DataFrame) -> DataFrame:
     from meshlens.plans import forecast_jobs as FJ
     series = latency.select(F.concat("source_app", F.lit("->"), "destination_app").alias("series_key"), "ts",
                             F.col("p95_ms").alias("y"))
-    model_rows = FJ.models(FJ.edge_series(spark, root))
-    return FJ.scored_series(series, model_rows)
+    return FJ.scored_series(series, FJ.stored_models(spark, root))
 
 
 def stream_anomalies(spark: SparkSession, root: str) -> DataFrame:

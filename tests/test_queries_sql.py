@@ -94,12 +94,3 @@ def compare(con, got_arrow, sql: str) -> None:
 def test_job_matches_sql(spark, small, name):
     job, sql = CASES[name]
     compare(duck(small), job(spark, small).toArrow(), sql)
-
-
-def test_rule_matching_by_join_equals_sql(spark, small):
-    from meshlens.operators import requests as R
-    from meshlens.sources.tables import read_requests, read_table
-    r = read_requests(spark, small, ["request_id", "host", "source_app", "path", "headers"], reporter="source")
-    rules = read_table(spark, small, "route_rules")
-    out = R.match_rules(r, rules, max_inline=0).select("request_id", "rule_id", "delay_ms", "abort_status")
-    compare(duck(small), out.toArrow(), request_jobs.MATCH_RULES_SQL)
