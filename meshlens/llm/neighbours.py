@@ -118,6 +118,14 @@ def _usable(vector: Column) -> Column:
     return F.coalesce((F.size(vector) > 0) & ~bad & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _best(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the ``count`` largest scores of each row, and of all equal to the last."""
+    if scores.shape[1] > count:
+        last = np.partition(scores, -count, axis=1)[:, -count:-count + 1]
+        return np.nonzero(scores >= last - 1e-9 * np.maximum(1, np.abs(last)))
+    return np.nonzero(np.ones(scores.shape, bool))
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """For each row of ``queries`` its ``neighbours`` rows of ``vectors`` with the
     largest inner products: query_id, rank (from 1), vec_id, score.  A row is no
@@ -170,25 +178,32 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int, vec_id: str
     asked = saved(asked.groupBy("task", "cut", "id").agg(F.first("v").alias("v"), F.collect_list("list").alias("lists")), "queries")
 
     def compare(own: pd.DataFrame, questions: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(own) and len(questions):
-            own = own.sort_values("list", ignore_index=True)
-            matrix, ids = np.array(own["v"].tolist(), float), own["id"].to_numpy()
-            starts = {k: (g[0], g[-1] + 1) for k, g in own.groupby("list").indices.items()}
-            for q, v, its in zip(questions["id"], questions["v"], questions["lists"], strict=True):
-                at = np.concatenate([np.arange(*starts[k]) for k in its if k in starts] or [np.zeros(0, int)])
-                at = at[ids[at] != q]
-                rough = matrix[at] @ v
-                if len(at) > 2 * neighbours:  # the same vector may come from several lists
-                    once = np.unique(ids[at], return_index=True)[1]
-                    at, rough = at[once], rough[once]
-                    if len(at) > neighbours:
-                        edge = np.partition(rough, -neighbours)[-neighbours]
-                        at = at[rough >= edge - 1e-9 * max(1.0, abs(edge))]
-                score = (matrix[at] * v).sum(1)  # summed in one order, so that equal vectors tie
-                order = np.lexsort((ids[at], -score))[:2 * neighbours]
-                found.append(pd.DataFrame({"query_id": q, "vec_id": ids[at][order], "score": score[order]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        if not len(own) or not len(questions):
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        own = own.sort_values(["list", "id"], ignore_index=True)
+        matrix, ids = np.array(own["v"].tolist(), float), own["id"].to_numpy()
+        asked_v, asked_id = np.array(questions["v"].tolist(), float), questions["id"].to_numpy()
+        asked_by = questions[["lists"]].reset_index(drop=True).explode("lists").groupby("lists").indices
+        who = np.repeat(np.arange(len(questions)), questions["lists"].map(len))
+        parts = []
+        for number, at in own.groupby("list").indices.items():
+            if number in asked_by:
+                q = who[asked_by[number]]
+                rough = asked_v[q] @ matrix[at[0]:at[-1] + 1].T
+                rough[asked_id[q][:, None] == ids[at]] = -np.inf
+                i, j = _best(rough, neighbours)
+                parts.append((q[i], at[j], rough[i, j]))
+        q, at, rough = map(np.concatenate, zip(*parts, strict=True))
+        once = np.unique(np.stack([q, ids[at]]), axis=1, return_index=True)[1]  # a vector may stand in several lists
+        q, at, rough = q[once], at[once], rough[once]
+        order = np.lexsort((-rough, q))
+        q, at, rough = q[order], at[order], rough[order]
+        first = np.searchsorted(q, np.arange(len(questions)))
+        last = rough[np.minimum(first[q] + neighbours, np.searchsorted(q, q, "right")) - 1]
+        near = (rough > -np.inf) & (rough >= last - 1e-9 * np.maximum(1, np.abs(last)))
+        # Summed in one order, so that equal vectors tie.
+        score = (matrix[at[near]] * asked_v[q[near]]).sum(1)
+        return pd.DataFrame({"query_id": asked_id[q[near]], "vec_id": ids[at[near]], "score": score})
 
     pairs = stored.groupBy("task", "cut").cogroup(asked.groupBy("task", "cut")).applyInPandas(compare, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
