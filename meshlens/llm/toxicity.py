@@ -180,15 +180,16 @@ def _choose(strong: pd.DataFrame) -> tuple[list[bytes], list[bytes]]:
     return sorted(w for w in words if not any(w.startswith(s) for s in stems)), stems
 
 
-def fit(labelled: DataFrame) -> ToxicityModel:
-    """Learn from ``labelled`` (doc_id, text, toxic 0 or 1): the whole texts of at
-    most SAMPLE_DOCUMENTS documents of each class, drawn by a hash of their id.
-    Without toxic documents the lexicon is empty and every score is low."""
-    rows = labelled.select("doc_id", F.col("text").cast("binary").alias("text"), F.col("toxic").cast("int").alias("toxic")).filter("toxic in (0, 1)")
-    draw = F.xxhash64("doc_id")
-    # The sample is bounded, so the ids may go to every task.
-    ids = [rows.filter(F.col("toxic") == c).select("doc_id").orderBy(draw, "doc_id").limit(SAMPLE_DOCUMENTS) for c in (0, 1)]
-    sample = saved(rows.join(F.broadcast(ids[0].union(ids[1]).distinct()), "doc_id").repartition(PARTS), "labelled-sample")
+def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from the texts of ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic
+    0 or 1): the whole texts of at most SAMPLE_DOCUMENTS documents of each class,
+    drawn by a hash of their id.  Without toxic documents the lexicon is empty and
+    every score is low."""
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("doc_id is not null")
+    drawn = [known.filter(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS) for c in (0, 1)]
+    # The sample is bounded, so it may go to every task, and no other text is moved.
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    sample = saved(texts.join(F.broadcast(drawn[0].union(drawn[1])), "doc_id").repartition(PARTS), "labelled-sample")
     size = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     terms = sample.select("text", "toxic").mapInPandas(_candidates, "term binary, p long, n long")
     terms = saved(terms.groupBy("term").agg(F.sum("p").alias("p"), F.sum("n").alias("n")), "terms")
@@ -250,6 +251,6 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder)
     held_out = in_fold(F.col("doc_id"), 5, 0)
     labels = read_table(spark, folder, "labels", ["doc_id", "toxic"]).filter(~held_out)
-    model = fit(docs.join(labels, "doc_id"))
+    model = fit(docs, labels)
     out = docs.select("doc_id", held_out.alias("held_out"), toxicity(model, F.col("text")).alias("score"))
     return out.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -46,7 +46,8 @@ def made_up_rows():
 @pytest.fixture(scope="module")
 def model(spark):
     odd = [(900, None, 1), (901, "", 0), (902, "blorg", None), (None, "blorg", 1)]
-    return toxicity.fit(spark.createDataFrame(made_up_rows() + odd, "doc_id long, text string, toxic int").withColumn("score", F.lit("x")))
+    rows = spark.createDataFrame(made_up_rows() + odd, "doc_id long, text string, toxic int").withColumn("score", F.lit("x"))
+    return toxicity.fit(rows.drop("toxic"), rows.drop("text"))
 
 
 def test_misspelled_and_quoted_terms(spark, model):
@@ -60,7 +61,7 @@ def test_misspelled_and_quoted_terms(spark, model):
 def test_no_toxic_labels_and_no_rows(spark):
     clean = spark.createDataFrame([(1, "some words", 0)], "doc_id long, text string, toxic int")
     for rows in (clean, clean.limit(0)):
-        model = toxicity.fit(rows)
+        model = toxicity.fit(rows, rows)
         assert all(r.s < 0.5 for r in clean.select(toxicity.toxicity(model, F.col("text")).alias("s")).collect())
 
 
