@@ -83,6 +83,20 @@ def edge_latency_by_side(spark: SparkSession, root: str) -> DataFrame:
                                                  "p95_ms")
 
 
+def edge_mean_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Mean request latency and request rate per edge every 15 s, as the
+    calling (``source``) and the called service (``destination``) report it."""
+    total, count = (BUCKET_METRIC.replace("_bucket", end) for end in ("_sum", "_count"))
+    s = read_samples(spark, root, [total, count])
+    edge = ["reporter", "source_app", "destination_app"]
+    s = s.select("*", F.json_tuple("labels", *edge).alias(*edge)).fillna("", edge)
+    r = rate(s, keys=["metric", "labels", *edge], window_s=60, step_s=15, bound_to_newest=False)
+    g = r.groupBy(*edge, "ts").agg(F.sum(F.when(F.col("metric") == count, F.col("rate"))).alias("request_rate"),
+                                   F.sum(F.when(F.col("metric") == total, F.col("rate"))).alias("_ms"))
+    return (g.filter((F.col("request_rate") != 0) & F.col("_ms").isNotNull())
+            .withColumn("mean_ms", F.try_divide("_ms", "request_rate")).drop("_ms"))
+
+
 def training_rows(spark: SparkSession, root: str) -> DataFrame:
     """Per edge, 1-minute bucket rates summed by bound every 30 s."""
     r = edge_bucket_rates(source_bucket_samples(spark, root), 60, 30)

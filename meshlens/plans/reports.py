@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from meshlens.functions.labels import is_finite, parse_number
 from meshlens.operators import series as S
-from meshlens.sources.tables import read_samples
+from meshlens.sources.tables import read_samples, read_table
 
 REQUESTS = "istio_requests_total"
 BUCKETS = "istio_request_duration_milliseconds_bucket"
@@ -134,3 +134,33 @@ def scrape_health(spark: SparkSession, root: str) -> DataFrame:
            .groupBy(F.coalesce(F.col("type"), F.lit("")).alias("type"), "ts").agg(F.sum("rate").alias("num")))
     j = num.join(den, "ts").filter(F.col("den") != 0)
     return j.select("type", "ts", F.try_divide(F.col("num"), F.col("den")).alias("failure_share"))
+
+
+NODE_PROXY_RATES = {
+    "istio_tcp_connections_opened_total": "connections_opened",
+    "istio_tcp_connections_closed_total": "connections_closed",
+    "istio_dns_requests_total": "dns_requests",
+    "istio_xds_connection_terminations_total": "xds_terminations",
+    "istio_xds_message_total": "xds_messages",
+}
+NODE_PROXY_GAUGES = {
+    "workload_manager_active_proxy_count": "active_proxies",
+    "workload_manager_pending_proxy_count": "pending_proxies",
+}
+
+
+def node_proxy_report(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly figures of every node proxy: rates per second over the hour of
+    connections, DNS requests, configuration restarts and messages (by type),
+    and the latest numbers of active and pending proxies."""
+    names = NODE_PROXY_RATES | NODE_PROXY_GAUGES
+    s = read_table(spark, root, "monitor_scrapes", ["metric", "labels", "ts", "value"]).filter(F.col("metric").isin(list(names)))
+    s = _fields(s, "app", "instance", "type").filter(F.col("app") == "node-proxy")
+    keys = ["metric", "labels", "instance", "type"]
+    rates = S.rate(s.filter(F.col("metric").isin(list(NODE_PROXY_RATES))), keys, HOUR, HOUR, bound_to_newest=False)
+    gauges = S.align_to_grid(s.filter(F.col("metric").isin(list(NODE_PROXY_GAUGES))), keys, HOUR, 300, bound_to_newest=False)
+    figure = F.create_map(*(F.lit(x) for pair in names.items() for x in pair))[F.col("metric")]
+    kind = F.when(F.col("metric") == "istio_xds_message_total", F.coalesce("type", F.lit(""))).otherwise("")
+    by = ["instance", "ts", figure.alias("figure"), kind.alias("type")]
+    return rates.groupBy(*by).agg(F.sum("rate").alias("value")).unionByName(
+        gauges.groupBy(*by).agg(F.max_by("value", "sample_ts").alias("value")))

@@ -3,7 +3,7 @@ lookups, error bursts and latency straight from the log."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from meshlens.functions.labels import LABELS_TYPE
 from meshlens.operators import requests as R
@@ -120,6 +120,22 @@ def drill_latency_impact(spark: SparkSession, root: str) -> DataFrame:
                       (F.col("p50_during_ms") - F.col("p50_before_ms")).alias("added_ms"))
 
 
+def edge_error_budget(spark: SparkSession, root: str, slow_ms: float = 500, allowed: float = 0.01) -> DataFrame:
+    """Hourly share of failed (5xx) or slow client-side requests per edge, and
+    what remains of the edge's error budget for the calendar month: 1 at its
+    start, 0 when as large a share of requests was bad as is ``allowed``,
+    negative beyond."""
+    r = read_requests(spark, root, ["source_app", "destination_app", "ts", "response_code", "duration_ms"], reporter="source")
+    bad = F.col("response_code").between(500, 599) | F.coalesce(F.col("duration_ms") > slow_ms, F.lit(False))
+    hourly = r.groupBy("source_app", "destination_app", F.date_trunc("hour", "ts").alias("hour")).agg(
+        F.count("*").alias("requests"), F.count_if(bad).alias("bad"))
+    # An edge has at most 744 hours in a month.
+    month = (Window.partitionBy("source_app", "destination_app", F.date_trunc("month", "hour")).orderBy("hour")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    spent = F.sum("bad").over(month) / (allowed * F.sum("requests").over(month))
+    return hourly.withColumns({"bad_share": F.col("bad") / F.col("requests"), "budget_remaining": 1 - spent})
+
+
 # Reference SQL (DuckDB over the raw tables) stating what the jobs above
 # return; the tests compare each job with it.
 
@@ -249,3 +265,14 @@ SELECT source_app, destination_app, hour, any_value(n) AS n,
   max(CASE WHEN i = floor(0.95 * (n - 1) + 0.5) THEN duration_ms END) AS p95_ms
 FROM r GROUP BY source_app, destination_app, hour
 """
+
+ERROR_BUDGET_SQL = """
+WITH h AS (
+  SELECT source_app, destination_app, date_trunc('hour', ts) AS hour, count(*) AS requests,
+         count(*) FILTER (response_code BETWEEN 500 AND 599 OR duration_ms > 500) AS bad
+  FROM (SELECT DISTINCT ON (request_id) * FROM mesh_requests WHERE reporter = 'source')
+  GROUP BY ALL)
+SELECT source_app, destination_app, hour, requests, bad, bad / requests AS bad_share,
+       1 - sum(bad) OVER m / (0.01 * sum(requests) OVER m) AS budget_remaining
+FROM h WINDOW m AS (PARTITION BY source_app, destination_app, date_trunc('month', hour) ORDER BY hour)
+"""

@@ -3,12 +3,13 @@ grid alignment of every series."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from meshlens.functions.labels import series_key as key_of, with_label_map
 from meshlens.operators import labels as L
 from meshlens.operators import series as S
-from meshlens.sources.tables import read_samples
+from meshlens.session import table_path
+from meshlens.sources.tables import read_samples, read_table
 
 COUNTER_SUFFIXES = ("_total", "_bucket", "_sum", "_count")
 MEMORY_METRIC = "process_resident_memory_bytes"
@@ -117,6 +118,44 @@ def distinct_series(spark: SparkSession, root: str) -> DataFrame:
     return _keyed(read_samples(spark, root).select("metric", "labels").distinct())
 
 
+def scrape_gaps(spark: SparkSession, root: str, interval_s: float = 15) -> DataFrame:
+    """Per scrape target, every stretch between two consecutive scrapes that is
+    longer than two intervals, with the ``up`` value on either side.  A failed
+    scrape is a scrape too."""
+    s = read_table(spark, root, "monitor_scrapes", ["metric", "labels", "ts", "value"]).filter(F.col("metric") == "up")
+    s = s.select(F.json_tuple("labels", "job", "instance").alias("job", "instance"), "ts", "value")
+    once = s.groupBy("job", "instance", "ts").agg(F.min("value").alias("up"))
+    # A target gains one scrape per interval, so its window is bounded by its life time.
+    order = Window.partitionBy("job", "instance").orderBy("ts")
+    pairs = once.select("job", "instance", F.lag("ts").over(order).alias("gap_start"), F.col("ts").alias("gap_end"),
+                        F.lag("up").over(order).alias("up_before"), F.col("up").alias("up_after"))
+    gap = F.unix_micros("gap_end") - F.unix_micros("gap_start")
+    return pairs.filter(gap > int(2e6 * interval_s)).select("job", "instance", "gap_start", "gap_end", (gap / 1e6).alias("gap_s"), "up_before", "up_after")
+
+
+def compact_history(spark: SparkSession, root: str, window_s: int = 300) -> DataFrame:
+    """Five-minute summaries of every series, written as a table partitioned by
+    UTC date that a rerun replaces.  For counters, ``increase`` adds up the growth
+    since the sample before, corrected for resets, so that nothing is lost
+    between windows."""
+    s = S.distinct_samples(read_samples(spark, root))
+    number = F.when(~F.isnan("value"), F.col("value"))
+    # A series gains one sample per scrape, so its window is bounded by its life time.
+    before = Window.partitionBy("metric", "labels").orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
+    s = s.withColumns({"_v": number, "_before": F.last(number, ignorenulls=True).over(before)})
+    grown = F.when(F.col("_v") < F.col("_before"), F.col("_v")).otherwise(F.col("_v") - F.col("_before"))
+    counter = F.col("metric").rlike("(" + "|".join(COUNTER_SUFFIXES) + r")\z")
+    start = F.timestamp_micros(F.floor(F.unix_micros("ts") / (window_s * 1_000_000)).cast("long") * (window_s * 1_000_000))
+    g = s.groupBy("metric", "labels", start.alias("window_start")).agg(
+        F.count("*").alias("n"), F.min("_v").alias("min_value"), F.max("_v").alias("max_value"), F.avg("_v").alias("mean_value"),
+        F.max_by("value", "ts").alias("last_value"), F.coalesce(F.sum(grown), F.lit(0.0)).alias("_grown"))
+    columns = ["series_key", "window_start", "n", "min_value", "max_value", "mean_value", "last_value", "increase"]
+    out = _keyed(g).withColumn("increase", F.when(counter, F.col("_grown"))).select(*columns, F.to_date("window_start").alias("date"))
+    path = table_path(spark, "compact_history", root)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("date").parquet(path)
+    return spark.read.schema(out.schema).parquet(path).select(*columns)
+
+
 def match_shop_services(spark: SparkSession, root: str) -> DataFrame:
     """Series of shop services selected by glob, any-of-globs, subset, In and
     DoesNotExist tests."""
@@ -340,3 +379,25 @@ SELECT {SERIES_KEY_SQL_EXPR} AS series_key, json_extract_string(labels, '$.insta
        max(ok_before) AS last_ok_before, min(ok_after) AS first_ok_after
 FROM m WHERE down GROUP BY metric, labels, grp
 """
+
+SCRAPE_GAPS_SQL = """
+WITH s AS (
+  SELECT labels->>'job' AS job, labels->>'instance' AS instance, ts, min(value) AS up
+  FROM monitor_scrapes WHERE metric = 'up' GROUP BY ALL),
+p AS (
+  SELECT job, instance, lag(ts) OVER w AS gap_start, ts AS gap_end, lag(up) OVER w AS up_before, up AS up_after
+  FROM s WINDOW w AS (PARTITION BY job, instance ORDER BY ts))
+SELECT job, instance, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_s, up_before, up_after
+FROM p WHERE epoch_us(gap_end) - epoch_us(gap_start) > 30000000
+"""
+
+COMPACT_HISTORY_SQL = """
+WITH s AS (SELECT DISTINCT ON (metric, labels, ts) metric, labels, ts, value, CASE WHEN value <> 'NaN'::DOUBLE THEN value END AS v
+           FROM scrape_samples),
+p AS (SELECT *, last_value(v IGNORE NULLS) OVER (PARTITION BY metric, labels ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS b FROM s)
+SELECT metric, time_bucket(INTERVAL 300 SECONDS, ts) AS window_start, labels, count(*) AS n, min(v) AS min_value, max(v) AS max_value,
+       avg(v) AS mean_value, arg_max(value, ts) AS last_value,
+       CASE WHEN regexp_matches(metric, '(_total|_bucket|_sum|_count)$')
+            THEN coalesce(sum(CASE WHEN v < b THEN v ELSE v - b END), 0) END AS increase
+FROM p GROUP BY metric, labels, window_start
+"""

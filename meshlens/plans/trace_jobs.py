@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from meshlens.sources.tables import once, read_table
@@ -28,6 +29,62 @@ def link_spans(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("n_children", F.lit(0)).cast("long").alias("n_children"))
 
 
+def service_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Which service calls which, per UTC day: calls, errors, traces and total
+    time of the called spans.  Steps inside one service are no calls."""
+    s = spans(spark, root).select("trace_id", "span_id", "parent_span_id", "service", "ts", "status", "duration_us")
+    parents = s.select("trace_id", F.col("span_id").alias("parent_span_id"), F.col("service").alias("caller"))
+    calls = s.join(parents, ["trace_id", "parent_span_id"]).filter(F.col("caller") != F.col("service"))
+    return calls.groupBy(F.to_date("ts").alias("day"), "caller", F.col("service").alias("callee")).agg(
+        F.count("*").alias("calls"), F.count_if(F.col("status") == "ERROR").alias("errors"),
+        F.count_distinct("trace_id").alias("traces"), F.sum("duration_us").alias("total_us"))
+
+
+def _critical_path(spans_of_trace: list) -> list[tuple]:
+    """(position, span_id, service, name, exclusive_us) along the children whose
+    subtrees end last.  Spans are (start, span_id, parent, duration, service, name)."""
+    children: dict = {}
+    for s in spans_of_trace:
+        children.setdefault(s[2], []).append(s)
+    if not children.get(None):
+        return []
+    root = min(children[None], key=lambda s: s[:2])
+    order, ends = [root], {}
+    for s in order:
+        order += children.get(s[1], [])
+    for s in reversed(order):
+        ends[s[1]] = max([s[0] + s[3], *(ends[c[1]] for c in children.get(s[1], []))])
+    path, at = [], root
+    while at:
+        start, end = at[0], at[0] + at[3]
+        free, reached = 0, start
+        for c in sorted(children.get(at[1], [])):
+            free += max(0, min(c[0], end) - reached)
+            reached = max(reached, min(c[0] + c[3], end))
+        path.append((len(path), at[1], at[4], at[5], free + max(0, end - reached)))
+        at = min(children.get(at[1], []), key=lambda c: (-ends[c[1]], c[1]), default=None)
+    return path
+
+
+def critical_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Per trace, the chain of spans from the root that determines when the
+    trace ends, with the time in which no child of the span was running.
+
+    A trace is one request, so its spans fit in one row; a batch of traces is
+    walked at a time."""
+    s = spans(spark, root)
+    one = F.struct(F.unix_micros("ts").alias("start"), "span_id", "parent_span_id", "duration_us", "service", "name")
+    traces = s.groupBy("trace_id").agg(F.collect_list(one).alias("spans"))
+
+    def walk(batches):
+        for batch in batches:
+            rows = [(trace, *step) for trace, own in zip(batch["trace_id"], batch["spans"], strict=True)
+                    for step in _critical_path([tuple(x.values()) for x in own])]
+            yield pd.DataFrame(rows, columns=["trace_id", "position", "span_id", "service", "name", "exclusive_us"])
+
+    return traces.mapInPandas(walk, "trace_id string, position int, span_id string, service string, name string, exclusive_us long")
+
+
 def recent_traces(spark: SparkSession, root: str, span_name: str = "shippingservice.GetQuote",
                   limit: int = 20) -> DataFrame:
     """The newest traces (by first span start, ties by id) that contain a
@@ -95,3 +152,12 @@ SAMPLE_TRACES_SQL = """
 SELECT DISTINCT trace_id, span_id, service, name, ts FROM trace_spans
 WHERE CAST(('0x' || substr(md5(trace_id), 1, 8)) AS UBIGINT) % 10000 < 5454
 """
+
+DEPENDENCIES_SQL = """
+WITH s AS (SELECT DISTINCT ON (span_id) * FROM trace_spans)
+SELECT CAST(c.ts AS DATE) AS day, p.service AS caller, c.service AS callee, count(*) AS calls,
+       count(*) FILTER (c.status = 'ERROR') AS errors, count(DISTINCT c.trace_id) AS traces,
+       CAST(sum(c.duration_us) AS BIGINT) AS total_us
+FROM s c JOIN s p ON p.trace_id = c.trace_id AND p.span_id = c.parent_span_id AND p.service <> c.service
+GROUP BY ALL
+"""

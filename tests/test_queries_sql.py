@@ -8,7 +8,7 @@ import pytest
 from meshlens.plans import ingest_jobs, instrument_jobs, reports, request_jobs, series_jobs, todo_jobs, trace_jobs
 
 TABLES = ["mesh_requests", "scrape_samples", "trace_spans", "todo_items", "todo_changes", "backup_pushes",
-          "route_rules", "fault_drills", "query_responses"]
+          "route_rules", "fault_drills", "query_responses", "monitor_scrapes"]
 
 CASES = {
     "classify_requests": (request_jobs.classify_requests, request_jobs.CLASSIFY_REQUESTS_SQL),
@@ -47,6 +47,9 @@ CASES = {
     "relabel": (series_jobs.relabel_series, series_jobs.RELABEL_SQL),
     "sum_by": (series_jobs.memory_by_app, series_jobs.SUM_BY_SQL),
     "target_outages": (series_jobs.target_outages, series_jobs.TARGET_OUTAGES_SQL),
+    "edge_error_budget": (request_jobs.edge_error_budget, request_jobs.ERROR_BUDGET_SQL),
+    "trace_dependencies": (trace_jobs.service_dependencies, trace_jobs.DEPENDENCIES_SQL),
+    "scrape_staleness": (series_jobs.scrape_gaps, series_jobs.SCRAPE_GAPS_SQL),
 }
 
 
