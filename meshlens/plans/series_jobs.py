@@ -392,7 +392,7 @@ FROM p WHERE epoch_us(gap_end) - epoch_us(gap_start) > 30000000
 """
 
 COMPACT_HISTORY_SQL = """
-WITH s AS (SELECT DISTINCT ON (metric, labels, ts) metric, labels, ts, value, CASE WHEN value <> 'NaN'::DOUBLE THEN value END AS v
+WITH s AS (SELECT DISTINCT ON (metric, labels, ts) metric, labels, ts, value, CASE WHEN isfinite(value) OR isinf(value) THEN value END AS v
            FROM scrape_samples),
 p AS (SELECT *, last_value(v IGNORE NULLS) OVER (PARTITION BY metric, labels ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS b FROM s)
 SELECT metric, time_bucket(INTERVAL 300 SECONDS, ts) AS window_start, labels, count(*) AS n, min(v) AS min_value, max(v) AS max_value,
