@@ -6,6 +6,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -89,34 +90,53 @@ def lookup_by_index(df: DataFrame, extract: Callable[[], Sequence[Column]], keys
     return idx.join(keys.select(key).distinct(), key)
 
 
-def _bursts(quiet_s: float, max_wait_s: float):
-    quiet_us, max_wait_us = int(quiet_s * 1_000_000), int(max_wait_s * 1_000_000)
-
-    def split(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ts_us", kind="mergesort")
-        rows = []
-        start = prev = None
-        members: set[str] = set()
-        count = 0
-        for t, items, n in zip(pdf["ts_us"], pdf["items"], pdf["n"]):
-            if start is not None and t - prev < quiet_us and t - start < max_wait_us:
-                members.update(items)
-                count += n
-                prev = t
-                continue
-            if start is not None:
-                rows.append((start, min(prev + quiet_us, start + max_wait_us), members, count))
-            start, prev, members, count = t, t, set(items), n
-        if start is not None:
-            rows.append((start, min(prev + quiet_us, start + max_wait_us), members, count))
-        key = pdf["key"].iloc[0]
-        return pd.DataFrame({
-            "key": [key] * len(rows),
-            "start_us": [r[0] for r in rows],
-            "emit_us": [r[1] for r in rows],
-            "sources": [",".join(sorted(r[2])) for r in rows],
-            "n_events": [r[3] for r in rows],
-        })
+BLOCK_US = 3_600_000_000   # long stretches of events are split in blocks of an hour
+
+
+def _exits(max_wait_us: int, reach_us: int):
+    """For each event that may start the first burst of a block, the start that
+    follows its bursts in the next block.  Neighbours with one exit are joined."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        ts = np.sort(rows["ts_us"].to_numpy())
+        end = (rows["block"].iloc[0] + 1) * BLOCK_US
+        following = np.searchsorted(ts, ts + max_wait_us)
+        out = np.full(len(ts) + 1, -1)  # -1: the stretch ends before
+        for i in range(len(ts) - 1, -1, -1):
+            out[i] = ts[i] if ts[i] >= end else out[following[i]]
+        entry = ts < min(end, end - BLOCK_US + reach_us)
+        entry[0] = True
+        first, exits = ts[entry], out[:-1][entry]
+        last = np.append(np.flatnonzero(np.diff(exits)), len(exits) - 1)
+        return pd.DataFrame({"key": rows["key"].iloc[0], "session": rows["session"].iloc[0], "block": rows["block"].iloc[0],
+                             "until": first[last], "exit": exits[last]})
+    return run
+
+
+def _chain(rows: pd.DataFrame) -> pd.DataFrame:
+    """The first burst start of every block of one stretch."""
+    blocks = {b: (g["until"].to_numpy(), g["exit"].to_numpy()) for b, g in rows.sort_values("until").groupby("block")}
+    at, found = int(rows["session"].iloc[0]), []
+    while at >= 0:
+        block = at // BLOCK_US
+        found.append((block, at))
+        until, exits = blocks[block]
+        at = int(exits[np.searchsorted(until, at)])
+    return pd.DataFrame({"key": rows["key"].iloc[0], "session": rows["session"].iloc[0],
+                         "block": [b for b, _ in found], "entry": [e for _, e in found]})
+
+
+def _bursts(quiet_us: int, max_wait_us: int):
+    """The bursts that start in one block, from its first start on."""
+    def split(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("ts_us")
+        ts, at, end = rows["ts_us"].to_numpy(), rows["entry"].iloc[0], (rows["block"].iloc[0] + 1) * BLOCK_US
+        found, i = [], int(np.searchsorted(ts, at))
+        while i < len(ts) and ts[i] < end:
+            j = int(np.searchsorted(ts, ts[i] + max_wait_us))
+            items = sorted(set().union(*rows["items"].iloc[i:j]))
+            found.append((ts[i], min(ts[j - 1] + quiet_us, ts[i] + max_wait_us), ",".join(items), int(rows["n"].iloc[i:j].sum())))
+            i = j
+        return pd.DataFrame(found, columns=["start_us", "emit_us", "sources", "n_events"]).assign(key=rows["key"].iloc[0])
     return split
 
 
@@ -132,9 +152,10 @@ def debounce(events: DataFrame, key: str, ts: str, item: str, tiebreak: str,
     per (key, instant) with map-side aggregation.  Quiet gaps are found with
     the blocked look-back of ``carry_forward`` (one-minute blocks), never a
     window over a whole key.  A stretch between quiet gaps shorter than
-    ``max_wait`` is one burst and is summarised by a grouped aggregate;
-    only longer stretches go through the ordered step that applies
-    ``max_wait``, one group per stretch.  ``tiebreak``
+    ``max_wait`` is one burst and is summarised by a grouped aggregate.
+    Longer stretches are cut into hours: each hour tells where every possible
+    first burst start leads in the next, a short chain of those answers gives
+    the real ones, and all hours are then split in parallel.  ``tiebreak``
     orders events of one instant, which cannot change the result."""
     del tiebreak
     per_ts = (events.select(F.col(key).alias("key"), F.unix_micros(F.col(ts)).alias("ts_us"), F.col(item).alias("item"))
@@ -157,9 +178,19 @@ def debounce(events: DataFrame, key: str, ts: str, item: str, tiebreak: str,
              .select("key", F.col("_session").alias("start_us"),
                      F.least(F.col("_last") + quiet_us, F.col("_session") + max_wait_us).alias("emit_us"),
                      F.array_join("_items", ",").alias("sources"), "n_events"))
-    long_ = (sess.join(spans.filter(F.col("_last") - F.col("_session") >= max_wait_us), ["key", "_session"])
-             .groupBy("key", "_session").applyInPandas(
-                 _bursts(quiet_s, max_wait_s), "key string, start_us long, emit_us long, sources string, n_events long"))
+    long_ = sess.join(spans.filter(F.col("_last") - F.col("_session") >= max_wait_us), ["key", "_session"]).drop("_last")
+    # A burst may reach into the next hour, and the next one starts less than a
+    # quiet gap after it, so each hour also sees the first events that follow.
+    reach_us = max_wait_us + quiet_us
+    hour = F.floor(F.col("ts_us") / BLOCK_US).cast("long")
+    reached = F.floor((F.col("ts_us") - reach_us) / BLOCK_US).cast("long")
+    starts_in = F.array_distinct(F.array(hour, F.greatest(reached, F.floor(F.col("_session") / BLOCK_US).cast("long"))))
+    long_ = long_.withColumn("block", F.explode(starts_in)).withColumnRenamed("_session", "session")
+    part = ["key", "session", "block"]
+    exits = long_.select(*part, "ts_us").groupBy(*part).applyInPandas(_exits(max_wait_us, reach_us), "key string, session long, block long, until long, exit long")
+    entries = exits.groupBy("key", "session").applyInPandas(_chain, "key string, session long, block long, entry long")
+    long_ = long_.join(entries, part).groupBy(*part).applyInPandas(
+        _bursts(quiet_us, max_wait_us), "key string, start_us long, emit_us long, sources string, n_events long")
     out = short.unionByName(long_)
     return out.select(F.col("key").alias(key), F.timestamp_micros("start_us").alias("start_ts"),
                       F.timestamp_micros("emit_us").alias("emit_ts"), "sources", "n_events")
