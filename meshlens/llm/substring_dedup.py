@@ -25,7 +25,7 @@ from meshlens.llm.common import documents, saved
 from meshlens.llm.near_dedup import _in_tasks, _runs
 
 LENGTH = 400              # bytes of a string that may stand only once
-GRAM = 200                # bytes whose hash anchors it
+GRAM = 128                # bytes whose hash anchors it
 BLOCK = 4_000             # contexts of one gram that a task compares; larger groups meet block by block
 PLACE = np.uint64((1 << 28) - 1)   # low bits that hold a place in a text
 
@@ -62,7 +62,8 @@ class PrefixHashes:
 
 
 def contexts(text: bytes) -> tuple[np.ndarray, ...]:
-    """Gram, hash, anchor, and first and last string of each context of a text."""
+    """Gram, hash (of its bytes and the anchor's place in it), anchor, and first and
+    last string of each context of a text."""
     hashes = PrefixHashes(text)
     grams = hashes.every(GRAM)
     # The least hash in each stretch; of equal ones the first, as its place is in the low bits.
@@ -88,20 +89,25 @@ def _merged(first: np.ndarray, last: np.ndarray, gap: int) -> tuple[np.ndarray,
 
 
 def _describe(batches):
-    """The contexts of each text.  Those that a text holds twice are settled (gram
-    null) and stand for two in the row that other texts are compared with."""
+    """The contexts of each text.  Those that a text holds twice are settled
+    (``whole`` null) and stand for two in the row that other texts are compared with."""
     for batch in batches:
-        parts = []
+        rows, settled = [], []
         for key, text in zip(batch["key"], batch["text"], strict=True):
             gram, whole, anchor, first, last = contexts(text)
-            _, one, kind, count = np.unique(np.stack([gram, whole]), axis=1, return_index=True, return_inverse=True, return_counts=True)
-            parts.append(pd.DataFrame({"key": key, "gram": gram[one].view(np.int64), "whole": whole[one].view(np.int64), "anchor": anchor[one],
-                                       "first": first[one], "last": last[one], "n": count}))
-            if (again := count[kind.reshape(-1)] > 1).any():
+            _, one, kind, count = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
+            rows.append((np.full(len(one), key), whole[one].view(np.int64), gram[one].view(np.int64), anchor[one], first[one], last[one], count))
+            if len(one) < len(whole):
+                again = count[kind] > 1
                 a, b = _merged(first[again], last[again], 1)
-                parts.append(pd.DataFrame({"key": key, "gram": None, "whole": None, "anchor": None, "first": a, "last": b, "n": None}))
-        if parts:
-            yield pd.concat([p.astype({"gram": "Int64", "whole": "Int64", "anchor": "Int64", "n": "Int64"}) for p in parts])
+                settled.append((np.full(len(a), key), a, b))
+        if rows:
+            columns = map(np.concatenate, zip(*rows, strict=True))
+            yield pd.DataFrame(dict(zip(["key", "whole", "gram", "anchor", "first", "last", "n"], columns, strict=True)))
+        if settled:
+            columns = map(np.concatenate, zip(*settled, strict=True))
+            yield pd.DataFrame(dict(zip(["key", "first", "last"], columns, strict=True))).assign(
+                **{c: pd.array([pd.NA], "Int64").repeat(sum(len(x[0]) for x in settled)) for c in ("whole", "gram", "anchor", "n")})
 
 
 def _cut_out(batches):
@@ -205,17 +211,17 @@ def drop_repeated_strings(docs: DataFrame, text: str = "text", doc_id: str = "do
     kind = dict(docs.select(F.col(doc_id).alias("d")).dtypes)["d"]
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"), F.xxhash64(F.col(doc_id), F.col(text)).alias("key"))
     long = rows.select("key", "text").filter(F.octet_length("text") >= LENGTH)
-    found = saved(long.mapInPandas(_describe, "key long, gram long, whole long, anchor int, first int, last int, n int"), "contexts")
-    distinct = found.filter("gram is not null").groupBy("gram", "whole").agg(F.sum("n").alias("n"), F.min(F.struct("key", "anchor", "first", "last")).alias("one"))
+    found = saved(long.mapInPandas(_describe, "key long, whole long, gram long, anchor int, first int, last int, n int"), "contexts")
+    distinct = found.filter("whole is not null").groupBy("whole").agg(F.sum("n").alias("n"), F.min(F.struct("key", "gram", "anchor", "first", "last")).alias("one"))
     distinct = saved(distinct, "distinct-contexts")
 
-    several = distinct.select(F.col("gram").alias("bucket"), F.xxhash64("gram", "whole").alias("doc"), "n", "one.*", F.lit(1).alias("weight"))
+    several = distinct.select(F.col("one.gram").alias("bucket"), F.col("whole").alias("doc"), "n", "one.key", "one.anchor", "one.first", "one.last", F.lit(1).alias("weight"))
     several = _in_tasks(several, "weight", BLOCK).groupBy("key").agg(F.collect_list(F.struct("task", "bucket", "anchor", "first", "last", "n")).alias("open"))
     cut = long.join(several, "key").mapInPandas(_cut_out, "key long, task long, bucket long, anchor int, first int, n long, bytes binary")
     partly = cut.groupBy("task").applyInPandas(_compare, "key long, first int, last int")
 
-    whole = found.join(distinct.filter("n > 1").select("gram", "whole"), ["gram", "whole"], "left_semi")
-    ranges = whole.unionByName(found.filter("gram is null")).select("key", "first", "last").unionByName(partly)
+    whole = found.select("key", "first", "last", "whole").join(distinct.filter("n > 1").select("whole"), "whole", "left_semi").drop("whole")
+    ranges = whole.unionByName(found.filter("whole is null").select("key", "first", "last")).unionByName(partly)
     ranges = ranges.distinct().groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("r")).select("key", "r.first", "r.last")
     return rows.join(ranges, "key", "left").select("doc_id", "text", "first", "last").mapInPandas(
         _without, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
