@@ -49,7 +49,7 @@ def _bursts(quiet_us: int, max_wait_us: int):
             if start is not None:
                 close()
             start, last, members, n = t, t, set(srcs), len(srcs)
-        if start is not None and not pending and min(last + quiet_us, start + max_wait_us) <= wm_us:
+        if start is not None and min(last + quiet_us, start + max_wait_us) <= wm_us:
             close()
             start, last, members, n = None, None, set(), 0
         if start is None and not pending:
@@ -93,6 +93,8 @@ def stream_debounce(spark: SparkSession, root: str) -> DataFrame:
          .withWatermark("ts", J.REQUEST_LATENESS).dropDuplicates(["request_id", "reporter", "ts"])
          .select("destination_app", "ts", "source_app"))
     path, cp = J._paths(spark, "debounce_stream", root)
-    J._append_files(debounce_stream(s, None), path, cp)
+    q = J._append_files(debounce_stream(s, None), path, cp)
     emitted = spark.read.schema(OUTPUT_SCHEMA).parquet(path)
-    return J.finish_open_windows(emitted, error_bursts(spark, root), ["destination_app", "start_ts"])
+    # Only bursts that were still open at the watermark are added.
+    open_ones = J.still_open(error_bursts(spark, root), "emit_ts", J.final_watermark(spark, q, "debounce_stream", root))
+    return J.finish_open_windows(emitted, open_ones, ["destination_app", "start_ts"])

@@ -104,7 +104,9 @@ def stream_incidents(spark: SparkSession, root: str) -> DataFrame:
     groups = FJ.shipping_group(spark)
     path, cp = J._paths(spark, "incident_stream", root)
     episodes = incident_stream(scored, groups, J.SAMPLE_LATENESS)
-    J._append_files(episodes, path, cp)
+    q = J._append_files(episodes, path, cp)
     emitted = spark.read.schema(OUTPUT_SCHEMA).parquet(path)
     closed_later = INC.detect_incidents(scored_all, groups, FJ.STEP_S)
-    return J.finish_open_windows(emitted, closed_later, ["group_id", "start_ts"])
+    # Only episodes that were still running at the watermark are added.
+    running = J.still_open(closed_later, "end_ts", J.final_watermark(spark, q, "incident_stream", root))
+    return J.finish_open_windows(emitted, running, ["group_id", "start_ts"])

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -53,14 +54,28 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def final_watermark(query: StreamingQuery):
-    """The event-time watermark of the last batch, as a timestamp column
-    (null when the stream never set one)."""
-    progress = query.lastProgress or {}
-    wm = (progress.get("eventTime") or {}).get("watermark")
+def final_watermark(spark: SparkSession, query: StreamingQuery, job: str, root: str):
+    """The event-time watermark up to which a stream has answered, as a
+    timestamp column (null when it never set one).  It is stored with the job,
+    because a rerun without new input reports none."""
+    path = table_path(spark, job, root, "watermark")
+    wm = ((query.lastProgress or {}).get("eventTime") or {}).get("watermark", "")
+    if wm > "1970-01-02":
+        spark.createDataFrame([(wm,)], "watermark string").write.mode("overwrite").parquet(path)
+    else:
+        try:
+            wm = spark.read.parquet(path).first().watermark
+        except AnalysisException:
+            wm = None
     return F.to_timestamp(F.lit(wm)) if wm else F.lit(None).cast("timestamp")
 
 
+def still_open(batch: DataFrame, end: str, wm) -> DataFrame:
+    """The rows of a batch answer that a stream can't have given yet, as they end
+    after its watermark (or shortly before, when the closing event may be after)."""
+    return batch.filter(wm.isNull() | (F.col(end) >= wm - F.expr("INTERVAL 60 SECONDS")))
+
+
 def _paths(spark: SparkSession, job: str, root: str) -> tuple[str, str]:
     return table_path(spark, job, root, "table"), table_path(spark, job, root, "checkpoint")
 
@@ -171,7 +186,7 @@ def stream_rollup(spark: SparkSession, root: str) -> DataFrame:
     r = rollup(s)
     q = _append_files(r, path, cp)
     emitted = spark.read.schema(r.schema).parquet(path)
-    wm = final_watermark(q)
+    wm = final_watermark(spark, q, "rollup_stream", root)
     batch = _source_requests(spark.read.parquet(table_location(root, "mesh_requests")))
     tail_rows = batch.filter(wm.isNull() | (F.col("ts") >= wm - F.expr("INTERVAL 60 SECONDS")))
     tail = rollup(tail_rows.dropDuplicates(["request_id", "reporter"]))
@@ -256,7 +271,7 @@ def stream_edge_latency(spark: SparkSession, root: str) -> DataFrame:
     live = _finite_quantiles(edge_latency_stream(spark, root))
     q = _append_files(live, path, cp)
     emitted = spark.read.schema(live.schema).parquet(path)
-    return finish_open_windows(emitted, _latency_tail(spark, root, final_watermark(q)),
+    return finish_open_windows(emitted, _latency_tail(spark, root, final_watermark(spark, q, "edge_latency_stream", root)),
                                ["source_app", "destination_app", "ts"])
 
 
@@ -275,5 +290,5 @@ def stream_anomalies(spark: SparkSession, root: str) -> DataFrame:
     scored = _score(spark, root, _finite_quantiles(edge_latency_stream(spark, root)))
     q = _append_files(scored, path, cp)
     emitted = spark.read.schema(scored.schema).parquet(path)
-    tail = _score(spark, root, _latency_tail(spark, root, final_watermark(q)))
+    tail = _score(spark, root, _latency_tail(spark, root, final_watermark(spark, q, "anomaly_stream", root)))
     return finish_open_windows(emitted, tail, ["series_key", "ts"])

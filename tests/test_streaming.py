@@ -6,6 +6,7 @@ import random
 import tempfile
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from meshlens.operators import incidents as INC
@@ -165,3 +166,29 @@ def test_stateful_streams_restart_midway_without_loss_or_repeats(spark):
     assert 0 < first < len(got) and len(got) == len(set(got)) and set(got) <= set(want)
     done = sorted(tuple(r) for r in J.finish_open_windows(emitted, batch, ["destination_app", "start_ts"]).collect())
     assert done == want
+
+
+def test_registered_debounce_stream_answers_for_itself(spark, small):
+    """Everything before the watermark comes from the stream, and a rerun changes nothing."""
+    from meshlens.plans.request_jobs import error_bursts
+    from meshlens.streaming.debounce import stream_debounce
+    want = sorted(map(tuple, error_bursts(spark, small).collect()))
+    assert sorted(map(tuple, stream_debounce(spark, small).collect())) == want
+    emitted = spark.read.parquet(J._paths(spark, "debounce_stream", small)[0]).count()
+    assert emitted > len(want) / 2
+    assert sorted(map(tuple, stream_debounce(spark, small).collect())) == want
+
+
+def test_restart_scores_with_the_stored_models(spark, small, monkeypatch):
+    from meshlens.plans import forecast_jobs
+    first = forecast_jobs.stored_models(spark, small).count()
+    monkeypatch.setattr(forecast_jobs, "fit_forecast", lambda *a: pytest.fail("fitted again"))
+    assert forecast_jobs.stored_models(spark, small).count() == first
+
+
+def test_rerun_with_fewer_days_leaves_no_old_day(spark):
+    from meshlens.plans import latency
+    rows = spark.createDataFrame([("a", "b", 1.0, datetime(2026, 5, d), 1.0) for d in (4, 5)], "source_app string, destination_app string, le double, ts timestamp, bucket_rate double")
+    latency.write_training_set(spark, rows, "two-days")
+    path = latency.write_training_set(spark, rows.filter("day(ts) = 5"), "two-days")
+    assert [r.date.day for r in spark.read.parquet(path).collect()] == [5]
