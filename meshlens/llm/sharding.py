@@ -70,13 +70,13 @@ def _grid(keys: DataFrame, prefixes: list[int], bits: int, step: int) -> dict[in
     return {p: sorted(cells) for p, cells in found.items()}
 
 
-def find_splitters(keys: DataFrame, parts: int, tolerance: float) -> tuple[list[_Splitter], int, int]:
+def find_splitters(keys: DataFrame, parts: int, tolerance: float) -> list[_Splitter]:
     """Boundaries that cut ``keys`` (k1, k2, size) into ``parts`` ranges of
-    near-equal bytes, with the total bytes and rows."""
+    near-equal bytes."""
     grid = _grid(keys, [0], 0, FIRST_BITS)
     cells = grid.get(0, [])
-    total, rows = sum(c[1] for c in cells), sum(c[2] for c in cells)
-    splitters = [_Splitter(total * j / parts) for j in range(1, parts)]
+    total = sum(c[1] for c in cells)
+    splitters = [_Splitter(total * j / parts, done=not cells) for j in range(1, parts)]
     step = FIRST_BITS
     while open_ones := [s for s in splitters if not s.done]:
         bits = open_ones[0].bits
@@ -103,7 +103,7 @@ def find_splitters(keys: DataFrame, parts: int, tolerance: float) -> tuple[list[
                 s.done = True
             else:
                 s.low, s.bytes_below, s.rows_below = straddling
-    return splitters, total, rows
+    return splitters
 
 
 def _cells(spark: SparkSession, splitters: list[_Splitter]) -> DataFrame:
@@ -138,7 +138,7 @@ def shard_by_bytes(df: DataFrame, shards: int, text: str = "text", doc_id: str =
     keys = saved(df.select(key[0].alias("k1"), key[1].alias("k2"), size.alias("size")), "shard-keys")
     # Several ranges a shard keep the tasks of the final exchange small.
     ranges = max(1, -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // shards))
-    splitters, total, _ = find_splitters(keys, shards * ranges, tolerance * keys_share(keys, shards))
+    splitters = find_splitters(keys, shards * ranges, tolerance * keys_share(keys, shards))
     starts = [0, *(s.rows_below for s in splitters)]
     places = spark.createDataFrame([(p, p // ranges, starts[p] - starts[p - p % ranges]) for p in range(len(starts))],
                                    "_range int, shard int, _start long")
