@@ -46,17 +46,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     with its executor).  In local mode an unset value is replaced by a fresh
     temporary folder, which is what tests run with.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not _is_local(spark):
+    if not context.getCheckpointDir():
+        if not root and not _is_local(spark):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder")
-        root = tempfile.mkdtemp(prefix="meshlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="meshlens-"))
+    return (root or context.getCheckpointDir()).rstrip("/")
 
 
 def table_path(spark: SparkSession, job: str, source: str, *parts: str) -> str:
