@@ -25,16 +25,16 @@ def source_bucket_samples(spark: SparkSession, root: str, reporter: str = "sourc
     return select_source_buckets(read_samples(spark, root, [BUCKET_METRIC]), reporter)
 
 
-def select_source_buckets(s: DataFrame, reporter: str = "source") -> DataFrame:
-    """Bucket samples reported by one side, with the edge and the numeric
+def select_source_buckets(s: DataFrame, *reporters: str) -> DataFrame:
+    """Bucket samples reported by the given sides, with the edge and the numeric
     bound pulled out of the labels (``'5'`` and ``'5.0'`` are one bound,
     ``'+Inf'`` is infinity).  ``json_tuple`` parses each label text once,
     however many fields are used."""
     fields = s.select("labels", "ts", "value", F.json_tuple(
         "labels", "reporter", "source_app", "destination_app", "destination_workload", "le").alias(
         "reporter", "source_app", "destination_app", "destination_workload", "le_text"))
-    return (fields.filter(F.col("reporter") == reporter)
-            .select("labels", "ts", "value",
+    return (fields.filter(F.col("reporter").isin(*reporters))
+            .select("labels", "ts", "value", "reporter",
                     F.coalesce("source_app", F.lit("")).alias("source_app"),
                     F.coalesce("destination_app", F.lit("")).alias("destination_app"),
                     F.coalesce("destination_workload", F.lit("")).alias("destination_workload"),
@@ -76,11 +76,12 @@ def edge_latency_by_side(spark: SparkSession, root: str) -> DataFrame:
     """The edge latency monitor from both sides of each call: client-side
     (``reporter = 'source'``) and server-side (``'destination'``) duration
     histograms, side by side per edge and tick."""
-    s = read_samples(spark, root, [BUCKET_METRIC])
-    sides = [edge_latency_from_samples(s, side).withColumn("reporter", F.lit(side))
-             for side in ("source", "destination")]
-    return sides[0].unionByName(sides[1]).select("source_app", "destination_app", "reporter", "ts", "p50_ms",
-                                                 "p95_ms")
+    edge = ("reporter", "source_app", "destination_app")
+    buckets = select_source_buckets(read_samples(spark, root, [BUCKET_METRIC]), "source", "destination")
+    q = histogram_quantiles_wide(edge_bucket_rates(buckets, 60, 15, edge), [*edge, "ts"], {"p50_ms": 0.5, "p95_ms": 0.95},
+                                 le="le", value="bucket_rate")
+    return q.filter(is_finite("p50_ms") & is_finite("p95_ms")).select(
+        "source_app", "destination_app", "reporter", "ts", "p50_ms", "p95_ms")
 
 
 def edge_mean_latency(spark: SparkSession, root: str) -> DataFrame:
@@ -209,6 +210,8 @@ def write_exposition(spark: SparkSession, root: str) -> DataFrame:
     """Publish the latest edge quantiles as exposition text files and return
     the gauges."""
     g = latest_edge_gauges(spark, root)
-    path = table_path(spark, "write_exposition", root)
-    g.select("line").write.mode("overwrite").text(path)
-    return g
+    path = table_path(spark, "write_exposition", root, "gauges")
+    g.write.mode("overwrite").parquet(path)
+    written = spark.read.schema(g.schema).parquet(path)
+    written.select("line").write.mode("overwrite").text(table_path(spark, "write_exposition", root, "text"))
+    return written

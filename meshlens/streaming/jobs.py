@@ -238,7 +238,7 @@ def edge_latency_stream(spark: SparkSession, root: str) -> DataFrame:
     from meshlens.plans.latency import BUCKET_METRIC, select_source_buckets
 
     samples = stream_table(spark, root, "scrape_samples").filter(F.col("metric") == BUCKET_METRIC)
-    buckets = select_source_buckets(samples)
+    buckets = select_source_buckets(samples, "source")
     fan = (S.fan_out(buckets, 60, 15).withColumn("tick", F.timestamp_micros("tick_us"))
            .withWatermark("tick", SAMPLE_LATENESS))
     keys = ["labels", "source_app", "destination_app", "le"]

@@ -69,3 +69,14 @@ def test_exposition_gauges_hold_latest_quantiles(spark, data_dir):
         assert r["value"] == want[k]
         key, text = r["line"].rsplit(" ", 1)
         assert key == k and float(text) == r["value"]
+
+
+def test_both_sides_in_one_pass_equal_each_side(spark, data_dir):
+    from meshlens.plans import latency
+    root = f"{data_dir}/sf0.1"
+    both = latency.edge_latency_by_side(spark, root)
+    samples = latency.read_samples(spark, root, [latency.BUCKET_METRIC])
+    for side in ("source", "destination"):
+        want = latency.edge_latency_from_samples(samples, side)
+        got = both.filter(both.reporter == side).select(*want.columns)
+        assert want.count() > 0 and want.exceptAll(got).count() == 0
