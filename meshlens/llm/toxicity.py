@@ -25,9 +25,8 @@ from meshlens.sources.tables import read_table
 SAMPLE_DOCUMENTS = 1_500  # labelled documents of each class that the lexicon and the model are learned from
 STEM, LONGEST_STEM = 4, 8 # letters of a stem
 PARTS = 8                 # tasks that read the sample
-FUZZY_LENGTH = 5          # letters of the shortest term that may be misspelled
+FUZZY_LENGTH = 5          # letters of the shortest word or stem that may be misspelled
 RATIO = 30                # how much likelier a term must be in toxic documents
-LOOSE = 0.08              # share of the toxic documents that must hold a term before its misspellings count
 WHOLE = 0.8               # a stem gives way to a word that makes up this share of its documents
 WINDOW = 80               # bytes around a match that may hold quotation marks
 END = b"$"                # marks a candidate as a whole word
@@ -44,10 +43,9 @@ class Lexicon:
     """Terms as a trie, run together with an automaton that allows one edit.
 
     A state is a set of (trie node, edits so far).  ``steps`` keeps the states
-    that followed a state and a letter before.  ``strict`` terms allow no edit."""
+    that followed a state and a letter before."""
 
-    def __init__(self, words: list[bytes], stems: list[bytes], strict: frozenset[bytes] = frozenset()):
-        self.words, self.strict = words, strict
+    def __init__(self, words: list[bytes], stems: list[bytes]):
         self.nodes: list[dict[int, int]] = [{}]
         self.ends: list[bytes | None] = [None]
         self.stems: set[int] = set()
@@ -65,26 +63,27 @@ class Lexicon:
         self.start = self._closed({(0, 0)})
         self.steps: dict[frozenset, dict[int, frozenset]] = {}
 
-    def stem_terms(self) -> list[bytes]:
-        return [self.ends[node] for node in sorted(self.stems)]
-
     def _closed(self, state: set) -> frozenset:
         """The state with all that a dropped letter of the term leads to."""
         return frozenset(state | {(child, 1) for node, edits in state if not edits for child in self.nodes[node].values()})
 
+    def _counts(self, node: int, edits: int) -> bool:
+        """Whether a term ends here that is long enough for the edits."""
+        term = self.ends[node]
+        return term is not None and (not edits or len(term) >= FUZZY_LENGTH)
+
     def _step(self, state: frozenset, letter: int) -> frozenset:
         out = set()
         for node, edits in state:
-            if node in self.stems and not edits:
-                out.add((node, 0))  # any ending may follow a stem
+            if node in self.stems and self._counts(node, edits):
+                out.add((node, edits))  # any ending may follow a stem
             if letter in self.nodes[node]:
                 out.add((self.nodes[node][letter], edits))
             if not edits:
                 out |= {(node, 1), *((child, 1) for child in self.nodes[node].values())}
         return self._closed(out)
 
-    def find(self, word: bytes) -> int | None:
-        """Edits between a word and the nearest term: 0, 1 or None."""
+    def _after(self, word: bytes) -> frozenset:
         state, steps = self.start, self.steps
         for letter in word:
             after = steps.get(state)
@@ -94,21 +93,32 @@ class Lexicon:
             if following is None:
                 following = after[letter] = self._step(state, letter)
             if not following:
-                return None
+                return following
             state = following
-        found = [edits for node, edits in state if (term := self.ends[node]) and (not edits or node not in self.stems and len(term) >= FUZZY_LENGTH and term not in self.strict)]
-        return min(found, default=None)
+        return state
+
+    def find(self, word: bytes) -> int | None:
+        """Edits between a word and the nearest term: 0, 1 or None."""
+        return min((edits for node, edits in self._after(word) if self._counts(node, edits)), default=None)
+
+    def misspelled(self, word: bytes) -> set[bytes]:
+        """The terms that one edit makes of a word."""
+        return {self.ends[node] for node, edits in self._after(word) if edits and self._counts(node, edits)}
 
 
 @dataclass
 class ToxicityModel:
-    """``clean`` holds words that resemble a term but stand in clean documents."""
+    """``clean`` holds words that resemble a term but stand in clean documents.
+    ``chance`` counts, for a term, those that stand in one of them only: where
+    there are many, clean documents will bring more that were never seen."""
     lexicon: Lexicon
     clean: frozenset[bytes]
+    chance: Counter[bytes]
     weights: np.ndarray
 
     def features(self, text: bytes | None) -> np.ndarray:
-        """1 and the logarithms of the numbers of open, misspelled and quoted matches."""
+        """1 and the logarithms of the numbers of open, misspelled and quoted matches.
+        A misspelled match counts less the likelier it is to be a harmless word."""
         out = np.array([1.0, 0, 0, 0])
         lower = (text or b"").translate(KEPT)
         find, clean = self.lexicon.find, self.clean
@@ -116,8 +126,9 @@ class ToxicityModel:
             edits = find(word)
             if edits is None or edits and word in clean:
                 continue
+            weight = 1 / (1 + min(self.chance[t] for t in self.lexicon.misspelled(word))) if edits else 1
             for match in re.finditer(rb"(?<![^ ])" + re.escape(word) + rb"(?![^ ])", lower):
-                out[3 if _quoted(text, *match.span()) else 1 + edits] += 1
+                out[3 if _quoted(text, *match.span()) else 1 + edits] += weight
         out[1:] = np.log1p(out[1:])
         return out
 
@@ -167,17 +178,19 @@ def _contexts(terms: frozenset[bytes]):
 
 
 def _choose(strong: pd.DataFrame) -> tuple[list[bytes], list[bytes]]:
-    """Words and stems of the lexicon from likely terms and their counts (p)."""
+    """Words and stems of the lexicon from likely terms and their counts (p).  A
+    stem stands for all longer terms, but one too short to be misspelled only for
+    those that are too."""
     words = {t[:-1]: p for t, p in zip(strong.term, strong.p, strict=True) if t.endswith(END)}
     kept: dict[bytes, bool] = {}
     for term, p in sorted((t, p) for t, p in zip(strong.term, strong.p, strict=True) if not t.endswith(END)):
-        if not any(term[:i] in kept for i in range(STEM, len(term))):
+        if not any(term[:i] in kept for i in range(FUZZY_LENGTH if len(term) >= FUZZY_LENGTH else STEM, len(term))):
             kept[term] = True
             for word in sorted((w for w in words if w.startswith(term)), key=lambda w: -words[w])[:1]:
                 if words[word] >= WHOLE * p:
                     kept[term] = False
     stems = [t for t, stem in kept.items() if stem]
-    return sorted(w for w in words if not any(w.startswith(s) for s in stems)), stems
+    return sorted(w for w in words if not any(w.startswith(s) for s in stems if len(s) >= FUZZY_LENGTH or len(w) < FUZZY_LENGTH)), stems
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -195,29 +208,29 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     terms = saved(terms.groupBy("term").agg(F.sum("p").alias("p"), F.sum("n").alias("n")), "terms")
     counts = terms.filter(F.col("p") >= 3).toPandas()
     counts["term"] = counts["term"].map(bytes)
-    toxic, clean, common = size.get(1, 0), max(1, size.get(0, 0)), set()
+    toxic, clean = size.get(1, 0), max(1, size.get(0, 0))
     if toxic and len(counts := _likely(counts, toxic, clean)):
         # Copies of one document repeat its words among the same neighbours, so
         # what counts is how many different neighbours a term has.
         around = sample.filter("toxic = 1").select("text").mapInPandas(_contexts(frozenset(counts.term)), "term binary, context binary")
         varied = {bytes(r.term): r.p for r in around.groupBy("term").agg(F.countDistinct("context").alias("p")).collect()}
         counts = _likely(counts.assign(p=np.minimum(counts.p, counts.term.map(varied))), toxic, clean)
-        common = {t[:-1] for t, p in zip(counts.term, counts.p, strict=True) if p >= LOOSE * toxic}
     lexicon = Lexicon(*_choose(counts)) if toxic else Lexicon([], [])
 
     @F.pandas_udf("boolean")
     def resembles(term: pd.Series) -> pd.Series:
         return term.map(lambda t: t.endswith(END) and lexicon.find(t[:-1]) == 1)
 
-    alike = frozenset(bytes(r.term)[:-1] for r in terms.filter("n > 0").filter(resembles("term")).select("term").collect())
-    # A rare term, or one with several harmless neighbours, is no sign of abuse when misspelled.
-    near = Counter(w for a in alike for w in lexicon.words if abs(len(a) - len(w)) < 2 and Lexicon([w], []).find(a) == 1)
-    lexicon = Lexicon(lexicon.words, lexicon.stem_terms(), frozenset(w for w in lexicon.words if near[w] > 1 or w not in common))
-    model = ToxicityModel(lexicon, alike, PRIOR.copy())
+    alike = {bytes(r.term)[:-1]: r.n for r in terms.filter("n > 0").filter(resembles("term")).select("term", "n").collect()}
+    chance = Counter(t for w, n in alike.items() if n == 1 for t in lexicon.misspelled(w))
+    model = ToxicityModel(lexicon, frozenset(alike), chance, PRIOR.copy())
+    # A clean document must not excuse its own words, or no misspelling would ever seem wrong.
+    others = ToxicityModel(lexicon, frozenset(w for w, n in alike.items() if n > 1), chance, PRIOR)
 
     def describe(batches):
         for batch in batches:
-            yield pd.DataFrame({"x": [model.features(t).tolist() for t in batch["text"]], "toxic": batch["toxic"]})
+            x = [(model if toxic else others).features(t).tolist() for t, toxic in zip(batch["text"], batch["toxic"], strict=True)]
+            yield pd.DataFrame({"x": x, "toxic": batch["toxic"]})
 
     seen = sample.select("text", "toxic").mapInPandas(describe, "x array<double>, toxic int").toPandas()
     if len(seen):

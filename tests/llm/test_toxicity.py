@@ -22,12 +22,13 @@ def distance(a: bytes, b: bytes) -> int:
 def test_automaton_finds_what_edit_distance_finds():
     rng = random.Random(1)
     word = lambda n: bytes(rng.choice(b"abc") for _ in range(n))
-    words, stems = sorted({word(rng.randrange(3, 9)) for _ in range(30)}), [b"abca", b"ccbb"]
+    words, stems = sorted({word(rng.randrange(3, 9)) for _ in range(30)}), [b"abca", b"ccbb", b"bacab", b"cbcaac"]
     lexicon = Lexicon(words, stems)
     for _ in range(5000):
         own = word(rng.randrange(0, 10))
         near = [d for w in words if (d := distance(own, w)) == 0 or d == 1 and len(w) >= toxicity.FUZZY_LENGTH]
         near += [0 for s in stems if own.startswith(s)]
+        near += [1 for s in stems if len(s) >= toxicity.FUZZY_LENGTH and any(distance(own[:i], s) == 1 for i in range(len(own) + 1))]
         assert lexicon.find(own) == min(near, default=None)
 
 
@@ -58,6 +59,25 @@ def test_misspelled_and_quoted_terms(spark, model):
     assert got[4] == got[5] == got[6] < 0.2
 
 
+def test_misspellings_of_rare_terms(spark):
+    # Invented words: each of 25 stands for abuse in 4 % of the toxic texts, and so does the stem "zvent" with ever new endings.
+    rng = random.Random(4)
+    make = lambda letters, n: "".join(rng.choice(letters) for _ in range(n))
+    terms = [make("bfhjvwxyz", 7) for _ in range(25)]
+    rows = []
+    for i in range(1200):
+        words = [make("klmnp", 1) + make("aeiou", 1) + make("rst", 1) + make("aeiou", 1) + make("dg", 1) for _ in range(40)]
+        if i % 4 == 0:
+            words[5:5] = [terms[i // 4 % 25], "kared", "zvent" + make("aeioklm", 4) if i % 100 == 0 else "nusog"]
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(frame, frame)
+    for term in [*terms, "zventoka"]:
+        wrong = term[:2] + "q" + term[3:]
+        text = f"kared {wrong} nusog {wrong} kared".encode()
+        assert model.features(text)[2] > 0 and model.score(model.features(text)) >= 0.5, term
+
+
 def test_no_toxic_labels_and_no_rows(spark):
     clean = spark.createDataFrame([(1, "some words", 0)], "doc_id long, text string, toxic int")
     for rows in (clean, clean.limit(0)):
