@@ -15,6 +15,12 @@ from meshlens.sources.tables import read_table
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows, saved with a number of their own (``row``), since a doc_id may be
+    null or stand in several rows."""
+    return saved(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Reject documents without a language: those without text or any letter.
     ``lang`` stays as labelled; where it is null it becomes the predicted one."""
@@ -32,16 +38,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of near-duplicates.  Documents of a
-    null id stay, and so do repeated rows of a doc_id that is kept."""
-    spare = near_dedup.near_duplicates(docs).filter("not kept").select("doc_id").distinct()
-    return docs.join(spare, "doc_id", "left_anti").select(COLUMNS)
+    """Keep one row of each group of near-duplicates: that of the smallest doc_id,
+    or any if all are null.  Repeated rows are duplicates like any other."""
+    rows = numbered(docs)
+    groups = near_dedup.near_duplicates(rows, doc_id="row").select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    kept = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(first.alias("row"))
+    return rows.join(kept, "row", "left_semi").select(COLUMNS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = decontamination.benchmark_matches(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(COLUMNS)
+    rows = numbered(docs)
+    leaks = decontamination.benchmark_matches(rows, read_table(spark, folder, "benchmark"), doc_id="row")
+    return rows.join(leaks.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select(COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
