@@ -25,8 +25,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Reject documents without a language: those without text or any letter.
     ``lang`` stays as labelled; where it is null it becomes the predicted one."""
     model = language_id.fit(docs)
-    found = docs.withColumn("_found", language_id.identify(model, F.col("text"))["lang"]).filter(F.col("text").rlike(r"\p{L}"))
-    known = F.when(F.col("_found") != language_id.UNKNOWN, F.col("_found"))
+    # A generated column keeps the filter behind the network, which would otherwise read every text twice.
+    found = docs.select(*COLUMNS, F.inline(F.array(language_id.identify(model, F.col("text")))).alias("found", "score"))
+    known = F.when(F.col("found") != language_id.UNKNOWN, F.col("found"))
+    # Without any label to learn from, texts are unknown with score 0, which is no reason to reject them.
+    found = found.filter(known.isNotNull() | (F.col("score") == 0))
     return found.withColumn("lang", F.coalesce("lang", known)).select(COLUMNS)
 
 

@@ -1,6 +1,9 @@
 """The corpus pipeline: each stage acts on what the one before kept."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline as p
+from meshlens.llm import language_id
 from meshlens.llm.common import documents
 from meshlens.sources.tables import read_table
 
@@ -39,3 +42,15 @@ def test_null_and_repeated_ids(spark, small):
     assert left.count() == 5
     left = p.drop_benchmark_leaks(spark, docs, small)
     assert sorted((r.text for r in left.collect())) == sorted(t for _, t in rows if leak not in t and other not in t)
+
+
+def test_unknown_language_is_rejected(spark, small, monkeypatch):
+    # Made-up rows; the answer of the language operator is made up too.
+    docs = spark.createDataFrame([(1, "known words", None, "a", 11), (2, "labelled words", "de", "a", 14), (3, "odd words", "en", "a", 9)], "doc_id long, text string, lang string, source string, n_chars long")
+    answer = lambda model, text: F.struct(F.when(text.startswith("odd"), "und").otherwise("en").alias("lang"), F.lit(1.0).alias("score"))
+    monkeypatch.setattr(language_id, "identify", answer)
+    assert {(r.doc_id, r.lang) for r in p.keep_known_languages(spark, docs, small).collect()} == {(1, "en"), (2, "de")}
+    monkeypatch.undo()
+    # Nothing to learn from: texts with letters stay.
+    bare = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert p.keep_known_languages(spark, bare, small).count() == 3
