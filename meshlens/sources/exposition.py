@@ -5,7 +5,8 @@ handled where it is read).  A sample line is ``name``, an optional
 ``{label="value",...}`` block, a value and an optional integer timestamp in
 milliseconds.  The line and label grammars are anchored regular
 expressions evaluated by the JVM; label pairs come out of
-``regexp_extract_all`` as two aligned arrays.
+``regexp_extract_all`` as two aligned arrays.  Repeated parts are possessive
+(``*+``), so the JVM matches them in a loop and a label value may be of any length.
 """
 
 from __future__ import annotations
@@ -15,26 +16,23 @@ from pyspark.sql import Column, DataFrame, functions as F
 from meshlens.functions.labels import labels_json, millis_to_ts, parse_number
 
 _NAME = r"[a-zA-Z_:][a-zA-Z0-9_:]*"
-_QUOTED = r'"(?:[^"\\]|\\(?s:.))*"'
+_QUOTED = r'"[^"\\]*+(?:\\(?s:.)[^"\\]*+)*+"'
 _PAIR = r"\s*([a-zA-Z_][a-zA-Z0-9_]*)\s*=\s*(" + _QUOTED + r")\s*"
 # name, label block (without braces), value, timestamp
-LINE_RE = (r"^(" + _NAME + r")(?:\{((?:[^\"}]|" + _QUOTED + r")*)\}[ \t]*|[ \t]+)(\S+)(?:[ \t]+(-?[0-9]+))?[ \t]*\z")
-LABEL_BLOCK_RE = r"^(?:" + _PAIR + r"(?:," + _PAIR + r")*,?\s*)?\z"
+LINE_RE = (r"^(" + _NAME + r")(?:\{((?:[^\"}]++|" + _QUOTED + r")*+)\}[ \t]*|[ \t]+)(\S+)(?:[ \t]+(-?[0-9]+))?[ \t]*\z")
+LABEL_BLOCK_RE = r"^(?:" + _PAIR + r"(?:," + _PAIR + r")*+,?\s*)?\z"
 PAIR_RE = r"([a-zA-Z_][a-zA-Z0-9_]*)\s*=\s*(" + _QUOTED + r")"
 
 UP_METRIC = "up"
 
 
 def unescape_label_value(quoted: Column) -> Column:
-    """Strip the quotes and decode ``\\\\``, ``\\"`` and ``\\n``; other text
-    is kept as is.  Escaped backslashes are set aside first so ``\\\\n``
-    stays a backslash followed by ``n``."""
-    body = F.substr(quoted, F.lit(2), F.length(quoted) - 2)
-    hold = "\u0000"
-    body = F.replace(body, F.lit("\\\\"), F.lit(hold))
-    body = F.replace(body, F.lit('\\"'), F.lit('"'))
-    body = F.replace(body, F.lit("\\n"), F.lit("\n"))
-    return F.replace(body, F.lit(hold), F.lit("\\"))
+    """Strip the quotes and decode ``\\\\``, ``\\"`` and ``\\n``; other text is kept
+    as is.  The text is decoded between its escaped backslashes, so ``\\\\n`` stays a
+    backslash followed by ``n``."""
+    parts = F.split(F.substr(quoted, F.lit(2), F.length(quoted) - 2), r"\\\\", -1)
+    decode = lambda part: F.replace(F.replace(part, F.lit('\\"'), F.lit('"')), F.lit("\\n"), F.lit("\n"))
+    return F.array_join(F.transform(parts, decode), "\\")
 
 
 def body_lines(pages: DataFrame, body: str = "body") -> DataFrame:
