@@ -89,7 +89,7 @@ def profile_array(profile: DataFrame, keys: Sequence[str], n_phases: int, phase:
 
 
 def predict(points: DataFrame, models: DataFrame, keys: Sequence[str], x: str = "x",
-            phase: str = "phase", z: float = Z_99, how: str = "inner") -> DataFrame:
+            phase: str = "phase", z: float | Column = Z_99, how: str = "inner") -> DataFrame:
     """Add ``trend``, ``seasonal``, ``yhat``, ``yhat_lower``, ``yhat_upper``
     from a stored model (``profile`` array indexed by phase).  With
     ``how='left'`` points without a model keep nulls."""
@@ -99,7 +99,7 @@ def predict(points: DataFrame, models: DataFrame, keys: Sequence[str], x: str =
     out = j.select("*", trend.alias("trend"),
                    F.when(F.col("intercept").isNotNull(), seasonal).alias("seasonal"))
     out = out.withColumn("yhat", F.col("trend") + F.col("seasonal"))
-    half = F.lit(float(z)) * F.col("sigma")
+    half = F.lit(z) * F.col("sigma")
     return (out.withColumn("yhat_lower", F.col("yhat") - half)
             .withColumn("yhat_upper", F.col("yhat") + half)
             .drop("intercept", "slope_per_s", "sigma", "profile"))

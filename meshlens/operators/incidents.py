@@ -15,7 +15,7 @@ on the volume of requests behind the flags.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
 def member_scores(scored: DataFrame, groups: DataFrame, step_s: int = 15, up: int = 1,
@@ -38,7 +38,7 @@ def member_scores(scored: DataFrame, groups: DataFrame, step_s: int = 15, up: in
     return s.withColumn("score", (F.col("_s") - F.least(F.lit(0), F.min("_s").over(w))).cast("long")).drop("_s")
 
 
-def group_severity(scores: DataFrame, threshold: int = 5) -> DataFrame:
+def group_severity(scores: DataFrame, threshold: int | Column = 5) -> DataFrame:
     """Per group and tick: ``total`` score, positive members and
     ``severity`` (null outside an incident)."""
     g = scores.groupBy("group_id", "ts").agg(F.sum("score").alias("total"),
@@ -63,8 +63,9 @@ def episodes(ticks: DataFrame) -> DataFrame:
 
 
 def detect_incidents(scored: DataFrame, groups: DataFrame, step_s: int = 15, up: int = 1, down: int = 2,
-                     threshold: int = 5) -> DataFrame:
-    """Incident episodes per group from member anomaly flags."""
+                     threshold: int | Column = 5) -> DataFrame:
+    """Incident episodes per group from member anomaly flags.  A column as
+    ``threshold`` is read from ``group_id``."""
     return episodes(group_severity(member_scores(scored, groups, step_s, up, down), threshold))
 
 

@@ -1,22 +1,23 @@
 """Forecasting, anomaly scoring and incident jobs over edge p95 latency.
 
 The series are the p95 latencies of the edge latency monitor, one per
-``source_app->destination_app``.  They are computed once per job and
-checkpointed to the shared checkpoint folder: every later step (fit, score,
-decompose, refit) reads that small table instead of re-running the rate and
-quantile pipeline over the raw samples.
+``source_app->destination_app``.  They are computed once for an input and stored
+under the shared checkpoint folder: every step and job (fit, score, decompose,
+refit, detect) reads that small table instead of re-running the rate and quantile
+pipeline over the raw samples.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from meshlens.operators import forecast as FC
 from meshlens.operators import incidents as INC
-from meshlens.plans.latency import edge_latency_monitor
-from meshlens.session import checkpoint_root, table_path
-from meshlens.sources.tables import read_table
+from meshlens.plans.latency import BUCKET_METRIC, edge_latency_from_samples
+from meshlens.session import table_path
+from meshlens.sources.tables import read_samples, read_table
+from meshlens.sources.versions import VersionedTable, files_digest
 
 TRAIN_START = "2026-05-04 00:00:00"
 SCORE_START = "2026-05-13 00:00:00"
@@ -33,13 +34,16 @@ REFIT_TRAIN_DAYS = 3
 MODEL_COLUMNS = ["series_key", "n", "intercept", "slope_per_s", "sigma"]
 
 
-def edge_series(spark: SparkSession, root: str) -> DataFrame:
-    """``series_key``, ``ts``, ``y`` (p95 ms) of every edge, checkpointed."""
-    checkpoint_root(spark)
-    m = edge_latency_monitor(spark, root)
-    s = m.select(F.concat("source_app", F.lit("->"), "destination_app").alias("series_key"), "ts",
-                 F.col("p95_ms").alias("y"))
-    return s.checkpoint(eager=True)
+def edge_series(spark: SparkSession, root: str, table: str = "scrape_samples") -> DataFrame:
+    """``series_key``, ``ts``, ``y`` (p95 ms) of every edge.  They are stored under
+    a digest of the table's files, so they are computed anew only when those change."""
+    store = VersionedTable(spark, table_path(spark, "edge_series", root, table))
+    files = files_digest(spark, root, table)
+    if store.version(files) is None:
+        m = edge_latency_from_samples(read_samples(spark, root, [BUCKET_METRIC], table=table))
+        store.add(m.select(F.concat("source_app", F.lit("->"), "destination_app").alias("series_key"), "ts",
+                           F.col("p95_ms").alias("y")), files)
+    return store.read(files)
 
 
 def _with_axes(df: DataFrame, origin) -> DataFrame:
@@ -50,12 +54,19 @@ def _ts(text: str):
     return F.lit(text).cast("timestamp")
 
 
+def between(series: DataFrame, first: str, end: str) -> DataFrame:
+    return series.filter((F.col("ts") >= _ts(first)) & (F.col("ts") < _ts(end)))
+
+
 def models(series: DataFrame) -> DataFrame:
-    """Profile models of the training days: one row per series with the
-    dense 5,760-phase ``profile`` array."""
-    train = _with_axes(series.filter((F.col("ts") >= _ts(TRAIN_START)) & (F.col("ts") < _ts(SCORE_START))),
-                       TRAIN_START)
-    m, prof = FC.fit_profile(train, ["series_key"])
+    """Profile models of the training days."""
+    return fit_models(between(series, TRAIN_START, SCORE_START))
+
+
+def fit_models(train: DataFrame) -> DataFrame:
+    """Profile models of the given points: one row per series with the dense
+    5,760-phase ``profile`` array."""
+    m, prof = FC.fit_profile(_with_axes(train, TRAIN_START), ["series_key"])
     return m.join(FC.profile_array(prof, ["series_key"], N_PHASES), "series_key", "left").select(
         *MODEL_COLUMNS, F.coalesce("profile", F.array_repeat(F.lit(0.0), N_PHASES)).alias("profile"))
 
@@ -80,11 +91,15 @@ def stored_models(spark: SparkSession, root: str) -> DataFrame:
         return spark.read.parquet(path)
 
 
+def with_forecast(series: DataFrame, model_rows: DataFrame, how: str = "inner", z: float | Column = FC.Z_99) -> DataFrame:
+    """Points with their forecast and its band (99% by default)."""
+    return FC.predict(_with_axes(series, TRAIN_START), model_rows, ["series_key"], z=z, how=how)
+
+
 def scored_series(series: DataFrame, model_rows: DataFrame) -> DataFrame:
     """Rows from the scoring start on, with forecast, 99% band and flag;
     series without a model keep null forecasts and flags."""
-    s = _with_axes(series.filter(F.col("ts") >= _ts(SCORE_START)), TRAIN_START)
-    p = FC.predict(s, model_rows, ["series_key"], how="left")
+    p = with_forecast(series.filter(F.col("ts") >= _ts(SCORE_START)), model_rows, "left")
     return FC.flag_anomalies(p).select("series_key", "ts", "y", "yhat", "yhat_lower", "yhat_upper", "is_anomaly")
 
 
@@ -103,7 +118,7 @@ def forecast_error(spark: SparkSession, root: str) -> DataFrame:
 def decompose_series(spark: SparkSession, root: str) -> DataFrame:
     """Trend, daily seasonal part and residual of every modelled point."""
     s = edge_series(spark, root)
-    p = FC.predict(_with_axes(s, TRAIN_START), models(s), ["series_key"], how="inner")
+    p = with_forecast(s, models(s))
     return p.select("series_key", "ts", "y", "trend", "seasonal",
                     (F.col("y") - F.col("trend") - F.col("seasonal")).alias("residual"))
 

@@ -37,10 +37,10 @@ def once(df: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = Non
 
 
 def read_samples(spark: SparkSession, root: str, metrics: Sequence[str] | None = None,
-                 distinct: bool = False) -> DataFrame:
+                 distinct: bool = False, table: str = "scrape_samples") -> DataFrame:
     """Scraped samples ``metric, labels, ts, value``, optionally only some
     metrics (pushed down to the scan) and with exact repeats removed."""
-    df = read_table(spark, root, "scrape_samples", ["metric", "labels", "ts", "value"])
+    df = read_table(spark, root, table, ["metric", "labels", "ts", "value"])
     if metrics is not None:
         df = df.filter(F.col("metric").isin(list(metrics)))
     if distinct:
