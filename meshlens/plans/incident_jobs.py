@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from meshlens.operators import forecast as FC, incidents as INC
 from meshlens.operators.periods import within_periods
-from meshlens.operators.series import exact_quantiles
 from meshlens.plans import forecast_jobs as FJ
 from meshlens.plans.request_jobs import error_bursts
 from meshlens.plans.retraining import MONITOR
@@ -107,12 +106,12 @@ def detector_tuning(spark: SparkSession, root: str) -> DataFrame:
         F.min("e.start_ts").alias("first_ts"), F.min("e.severity").alias("severity"))
     hits = of(hits, "destination_app").withColumn("lag_s", (F.unix_micros("first_ts") - F.unix_micros("drill_ts")) / F.lit(1e6))
     caught = hits.groupBy(*key).agg(F.count("*").alias("drills"), F.count("first_ts").alias("detected"),
-                                    F.count_if(F.col("severity") == F.col("expected_severity")).alias("right_severity"))
-    lag = exact_quantiles(hits, key, "lag_s", {"median_lag_s": 0.5}).drop("n")
+                                    F.count_if(F.col("severity") == F.col("expected_severity")).alias("right_severity"),
+                                    F.expr("percentile_disc(0.5) within group (order by lag_s desc)").alias("median_lag_s"))
     fired = of(episodes, "group_id").groupBy(*key).agg(F.count("*").alias("episodes"))
     alarms = of(INC.false_alarms(drills, episodes), "group_id").groupBy(*key).agg(F.count("*").alias("false_alarms"))
     out = spark.createDataFrame(settings, "z double, threshold int")
-    for part in (caught, lag, fired, alarms):
+    for part in (caught, fired, alarms):
         out = out.join(part, key, "left")
     counts = ["drills", "detected", "right_severity", "episodes", "false_alarms"]
     return out.fillna(0, counts).select(*key, *counts[:3], "median_lag_s", *counts[3:])

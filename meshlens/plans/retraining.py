@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from meshlens.functions.labels import is_finite
-from meshlens.operators.series import exact_quantiles
 from meshlens.plans import forecast_jobs as FJ
 from meshlens.session import table_path
 from meshlens.sources.versions import VersionedTable
@@ -38,14 +37,14 @@ def approve(spark: SparkSession, root: str) -> None:
 
 
 def compare_models(test: DataFrame, current: DataFrame, candidate: DataFrame) -> DataFrame:
-    """Per series with both models: ``n_test`` finite points and the median absolute error of either model."""
+    """Per series with both models: ``n_test`` finite points and the median absolute
+    error of either model (the larger of two middle ones).  ``test`` is a day or so,
+    which bounds the points of a series."""
     test = test.filter(is_finite("y"))
-    errors = [FJ.with_forecast(test, m).select("series_key", F.lit(name).alias("model"), F.abs(F.col("y") - F.col("yhat")).alias("error"))
-              for name, m in (("current", current), ("candidate", candidate))]
-    medians = exact_quantiles(errors[0].unionByName(errors[1]), ["series_key", "model"], "error", {"median": 0.5})
-    of = lambda name: F.max(F.when(F.col("model") == name, F.col("median")))
-    both = medians.groupBy("series_key").agg(F.max("n").alias("n_test"), of("current").alias("current_error"), of("candidate").alias("candidate_error"))
-    return both.filter("current_error is not null and candidate_error is not null")
+    for name, models in (("current_error", current), ("candidate_error", candidate)):
+        test = FJ.with_forecast(test, models).withColumn(name, F.abs(F.col("y") - F.col("yhat"))).select(*test.columns, name)
+    median = lambda name: F.expr(f"percentile_disc(0.5) within group (order by {name} desc)").alias(name)
+    return test.groupBy("series_key").agg(F.count("*").alias("n_test"), median("current_error"), median("candidate_error"))
 
 
 def retrain_gate(spark: SparkSession, root: str) -> DataFrame:
