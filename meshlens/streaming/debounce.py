@@ -1,100 +1,65 @@
 """Debouncing server errors as a stateful stream.
 
-Per destination, the state keeps the open burst (start, last event, calling
-services, count) and the events the watermark has not passed yet.  Events
-are processed in time order once the watermark passes them, so the result
-does not depend on arrival order; a burst is emitted when an event opens the
-next one, or when the watermark passes its emit time (no later event can
-join it then).  The state per destination is bounded by the events inside
-the lateness bound.
+Per destination, the state keeps the open burst and the events that the
+watermark has not passed yet.  A burst is given out when an event opens the next
+one, or when the watermark passes its emit time, as no later event can join it then.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-OUTPUT_SCHEMA = "destination_app string, start_ts timestamp, emit_ts timestamp, sources string, n_events bigint"
-STATE_SCHEMA = "start_us long, last_us long, members string, n long, pending string"
+from meshlens.streaming import jobs as J
+from meshlens.streaming.ordered import InTimeOrder, typed_state
 
 
-def _bursts(quiet_us: int, max_wait_us: int):
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        dest = key[0]
-        if state.exists:
-            start, last, members_j, n, pending_j = state.get
-            members, pending = set(json.loads(members_j)), json.loads(pending_j)
-        else:
-            start, last, members, n, pending = None, None, set(), 0, {}
-        for pdf in batches:
-            for ts, src in zip(pdf["ts"], pdf["source_app"]):
-                t = str(int(pd.Timestamp(ts).value // 1000))
-                pending.setdefault(t, []).append(src)
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        out = []
+class Bursts(InTimeOrder):
+    key = "destination_app"
+    fields = {"source_app": "string"}
+    state = "start long, last long, sources array<string>, n long"
+    output = "start_ts timestamp, emit_ts timestamp, sources string, n_events bigint"
 
-        def close():
-            out.append((dest, start, min(last + quiet_us, start + max_wait_us), ",".join(sorted(members)), n))
+    def __init__(self, quiet_s: float = 10, max_wait_s: float = 60):
+        self.quiet, self.max_wait = int(quiet_s * 1_000_000), int(max_wait_s * 1_000_000)
 
-        for t in sorted(int(k) for k in pending if int(k) <= wm_us):
-            srcs = pending.pop(str(t))
-            if start is not None and t - last < quiet_us and t - start < max_wait_us:
-                members.update(srcs)
-                n, last = n + len(srcs), t
-                continue
-            if start is not None:
-                close()
-            start, last, members, n = t, t, set(srcs), len(srcs)
-        if start is not None and min(last + quiet_us, start + max_wait_us) <= wm_us:
-            close()
-            start, last, members, n = None, None, set(), 0
-        if start is None and not pending:
-            state.remove()
-        else:
-            state.update((start, last, json.dumps(sorted(members)), n, json.dumps(pending)))
-            due = [int(k) for k in pending]
-            if start is not None:
-                due.append(min(last + quiet_us, start + max_wait_us))
-            state.setTimeoutTimestamp(max(min(due) // 1000, state.getCurrentWatermarkMs() + 1))
-        if out:
-            yield pd.DataFrame({
-                "destination_app": [o[0] for o in out],
-                "start_ts": pd.to_datetime([o[1] for o in out], unit="us", utc=True),
-                "emit_ts": pd.to_datetime([o[2] for o in out], unit="us", utc=True),
-                "sources": [o[3] for o in out],
-                "n_events": pd.Series([o[4] for o in out], dtype="int64")})
-    return update
+    def step(self, state, rows, until):
+        out = []
+        start, last, sources, n = state or (None, None, (), 0)
+        ends = lambda: min(last + self.quiet, start + self.max_wait)
+        given = lambda: (start, ends(), ",".join(sorted(sources)), n)
+        for at, source in rows:
+            if start is not None and at >= ends():
+                out.append(given())
+                start = None
+            if start is None:
+                start, sources, n = at, set(), 0
+            last, sources, n = at, {*sources, source}, n + 1
+        if start is not None and (until is None or ends() <= until):
+            out.append(given())
+            start = None
+        return (None, out, None) if start is None else ((start, last, sorted(sources), n), out, ends())
 
 
 def debounce_stream(errors: DataFrame, lateness: str | None, quiet_s: float = 10,
                     max_wait_s: float = 60) -> DataFrame:
     """Bursts from a stream of error events (``destination_app, ts,
     source_app``), per destination.  ``lateness`` sets the watermark on
-    ``ts``; pass None when the stream already has one."""
+    ``ts``; pass None when the stream already has one.  The query must be
+    started within ``typed_state``."""
     if lateness is not None:
         errors = errors.withWatermark("ts", lateness)
-    return (errors.groupBy("destination_app").applyInPandasWithState(
-        _bursts(int(quiet_s * 1_000_000), int(max_wait_s * 1_000_000)), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout))
+    return Bursts(quiet_s, max_wait_s).stream(errors)
 
 
 def stream_debounce(spark: SparkSession, root: str) -> DataFrame:
     """Live notices of server-error bursts per destination, listing the
     calling services, from the access-log stream."""
-    from meshlens.plans.request_jobs import error_bursts
-    from meshlens.streaming import jobs as J
-
     s = (J.stream_table(spark, root, "mesh_requests")
          .filter((F.col("reporter") == "source") & F.col("response_code").between(500, 599))
          .withWatermark("ts", J.REQUEST_LATENESS).dropDuplicates(["request_id", "reporter", "ts"])
          .select("destination_app", "ts", "source_app"))
     path, cp = J._paths(spark, "debounce_stream", root)
-    q = J._append_files(debounce_stream(s, None), path, cp)
-    emitted = spark.read.schema(OUTPUT_SCHEMA).parquet(path)
-    # Only bursts that were still open at the watermark are added.
-    open_ones = J.still_open(error_bursts(spark, root), "emit_ts", J.final_watermark(spark, q, "debounce_stream", root))
-    return J.finish_open_windows(emitted, open_ones, ["destination_app", "start_ts"])
+    bursts = debounce_stream(s, None)
+    with typed_state(spark):
+        J._append_files(bursts, path, cp)
+    return spark.read.schema(bursts.schema).parquet(path).unionByName(Bursts().finish(spark, cp))

@@ -1,112 +1,77 @@
 """Incident detection as a stateful stream.
 
-Scored rows arrive in any order.  Per group, the state keeps the member
-scores, the last processed tick, the open episode and the flags of ticks
-the watermark has not passed yet.  When the watermark passes a tick, the
-ticks up to it are processed in time order (a tick no member reported
-changes no score), so the result does not depend on arrival order.  An
-episode is emitted when it closes; the state per group is bounded by the
-ticks inside the lateness bound.
+Scored rows arrive in any order.  Per group, the state keeps the member scores,
+the open episode and the flags that the watermark has not passed yet.  A tick
+that no member reported changes no score.  An episode is given out when it closes.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+from itertools import groupby
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-OUTPUT_SCHEMA = "group_id string, start_ts timestamp, end_ts timestamp, severity int, peak_score bigint"
-STATE_SCHEMA = ("scores string, last_tick long, ep_start long, ep_end long, ep_sev int, ep_peak long, "
-                "pending string")
-STEP_MS = 15_000
+from meshlens.plans import forecast_jobs as FJ
+from meshlens.streaming import jobs as J
+from meshlens.streaming.ordered import InTimeOrder, typed_state
 
 
-def _episodes(step_ms: int, up: int, down: int, threshold: int):
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        group = key[0]
-        if state.exists:
-            scores_j, last_tick, ep_start, ep_end, ep_sev, ep_peak, pending_j = state.get
-            scores, pending = json.loads(scores_j), json.loads(pending_j)
-        else:
-            scores, last_tick, ep_start, ep_end, ep_sev, ep_peak, pending = {}, None, None, None, None, None, {}
-        for pdf in batches:
-            for member, ts, flag in zip(pdf["series_key"], pdf["ts"], pdf["is_anomaly"]):
-                tick = str(int(pd.Timestamp(ts).value // 1_000_000))
-                scores.setdefault(member, 0)
-                pending.setdefault(tick, {})[member] = None if pd.isna(flag) else bool(flag)
-        wm = state.getCurrentWatermarkMs()
+class Episodes(InTimeOrder):
+    key = "group_id"
+    fields = {"series_key": "string", "is_anomaly": "boolean"}
+    state = "members array<string>, scores array<long>, last long, start long, severity int, peak long"
+    output = "start_ts timestamp, end_ts timestamp, severity int, peak_score bigint"
+
+    def __init__(self, step_s: int = FJ.STEP_S, up: int = 1, down: int = 2, threshold: int = 5):
+        self.step_us, self.up, self.down, self.threshold = step_s * 1_000_000, up, down, threshold
+
+    def step(self, state, rows, until):
         out = []
-        for tick in sorted(int(t) for t in pending if int(t) <= wm):
-            if last_tick is not None and tick <= last_tick:
-                pending.pop(str(tick))
-                continue
-            if ep_sev is not None and last_tick is not None and tick - step_ms > last_tick:
-                ep_end = tick - step_ms  # unreported ticks change no score, so the episode runs on
-            flags = pending.pop(str(tick))
-            for member in scores:
-                f = flags.get(member)
-                d = up if f is True else (-down if f is False else 0)
-                scores[member] = max(0, scores[member] + d)
-            total = sum(scores.values())
-            sev = None
-            if total >= threshold:
-                sev = 1 if sum(1 for s in scores.values() if s > 0) >= 2 else 2
-            if ep_sev is not None and sev != ep_sev:
-                out.append((group, ep_start, ep_end, ep_sev, ep_peak))
-                ep_sev = None
-            if sev is not None:
-                if ep_sev is None:
-                    ep_start, ep_peak, ep_sev = tick, total, sev
-                ep_end, ep_peak = tick, max(ep_peak, total)
-            last_tick = tick
-        state.update((json.dumps(scores), last_tick, ep_start, ep_end, ep_sev, ep_peak, json.dumps(pending)))
-        if pending:
-            state.setTimeoutTimestamp(max(min(int(t) for t in pending), wm + 1))
-        if out:
-            yield pd.DataFrame({
-                "group_id": [o[0] for o in out],
-                "start_ts": pd.to_datetime([o[1] for o in out], unit="ms", utc=True),
-                "end_ts": pd.to_datetime([o[2] for o in out], unit="ms", utc=True),
-                "severity": pd.Series([o[3] for o in out], dtype="int32"),
-                "peak_score": pd.Series([o[4] for o in out], dtype="int64")})
-    return update
+        members, scores, last, start, severity, peak = state or ((), (), None, None, None, None)
+        scores = dict(zip(members, scores, strict=True))
+        for tick, own in groupby(rows, key=lambda r: r[0]):
+            flags = {member: flag for _, member, flag in own}
+            for member, flag in flags.items():
+                change = 0 if flag is None else self.up if flag else -self.down
+                scores[member] = max(0, scores.get(member, 0) + change)
+            total, now = sum(scores.values()), None
+            if total >= self.threshold:
+                now = 1 if sum(score > 0 for score in scores.values()) >= 2 else 2
+            if severity is not None and now != severity:
+                out.append((start, tick - self.step_us, severity, peak))  # unreported ticks before this one belong to it
+                severity = None
+            if now is not None and severity is None:
+                start, severity, peak = tick, now, total
+            if now is not None:
+                peak = max(peak, total)
+            last = tick
+        if until is None and severity is not None:
+            out.append((start, last, severity, peak))
+        return (list(scores), list(scores.values()), last, start, severity, peak), out, None
 
 
 def incident_stream(scored: DataFrame, groups: DataFrame, lateness: str, up: int = 1, down: int = 2,
                     threshold: int = 5) -> DataFrame:
     """Episodes from a stream of scored rows (``series_key, ts,
     is_anomaly``) joined with the static member table (``group_id,
-    series_key``)."""
+    series_key``).  The query must be started within ``typed_state``."""
     # A stream-static join; Spark broadcasts the member table only when its
     # measured size is under the broadcast threshold.
-    flags = (scored.select("series_key", "ts", "is_anomaly").join(groups, "series_key")
-             .withWatermark("ts", lateness))
-    return flags.groupBy("group_id").applyInPandasWithState(
-        _episodes(STEP_MS, up, down, threshold), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
+    flags = scored.select("series_key", "ts", "is_anomaly").join(groups, "series_key").withWatermark("ts", lateness)
+    return Episodes(up=up, down=down, threshold=threshold).stream(flags)
 
 
 def stream_incidents(spark: SparkSession, root: str) -> DataFrame:
     """SEV 1 / SEV 2 episodes of the shippingservice group from the anomaly
     table that the anomaly stream appends to."""
-    from meshlens.operators import incidents as INC
-    from meshlens.plans import forecast_jobs as FJ
-    from meshlens.streaming import jobs as J
-
-    scored_all = J.stream_anomalies(spark, root)
+    emitted, open_ticks = J.anomaly_parts(spark, root)
     anomaly_path, _ = J._paths(spark, "anomaly_stream", root)
-    schema = "series_key string, ts timestamp, y double, yhat double, yhat_lower double, yhat_upper double, " \
-             "is_anomaly boolean"
-    scored = spark.readStream.schema(schema).parquet(anomaly_path)
+    scored = spark.readStream.schema(emitted.schema).parquet(anomaly_path)
     groups = FJ.shipping_group(spark)
     path, cp = J._paths(spark, "incident_stream", root)
     episodes = incident_stream(scored, groups, J.SAMPLE_LATENESS)
-    q = J._append_files(episodes, path, cp)
-    emitted = spark.read.schema(OUTPUT_SCHEMA).parquet(path)
-    closed_later = INC.detect_incidents(scored_all, groups, FJ.STEP_S)
-    # Only episodes that were still running at the watermark are added.
-    running = J.still_open(closed_later, "end_ts", J.final_watermark(spark, q, "incident_stream", root))
-    return J.finish_open_windows(emitted, running, ["group_id", "start_ts"])
+    with typed_state(spark):
+        J._append_files(episodes, path, cp)
+    # Ticks that the anomaly stream holds back until its watermark passes them are added here.
+    more = open_ticks.join(groups, "series_key")
+    return spark.read.schema(episodes.schema).parquet(path).unionByName(Episodes().finish(spark, cp, more))

@@ -70,12 +70,6 @@ def final_watermark(spark: SparkSession, query: StreamingQuery, job: str, root:
     return F.to_timestamp(F.lit(wm)) if wm else F.lit(None).cast("timestamp")
 
 
-def still_open(batch: DataFrame, end: str, wm) -> DataFrame:
-    """The rows of a batch answer that a stream can't have given yet, as they end
-    after its watermark (or shortly before, when the closing event may be after)."""
-    return batch.filter(wm.isNull() | (F.col(end) >= wm - F.expr("INTERVAL 60 SECONDS")))
-
-
 def _paths(spark: SparkSession, job: str, root: str) -> tuple[str, str]:
     return table_path(spark, job, root, "table"), table_path(spark, job, root, "checkpoint")
 
@@ -167,10 +161,14 @@ def rollup(requests: DataFrame) -> DataFrame:
     return g.select(F.col("w.start").alias("window_start"), "source_app", "destination_app", *names)
 
 
+def open_windows(emitted: DataFrame, tail: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of windows the stream had not closed when its input ended."""
+    return tail.join(emitted.select(*keys), keys, "left_anti")
+
+
 def finish_open_windows(emitted: DataFrame, tail: DataFrame, keys: list[str]) -> DataFrame:
-    """Emitted rows plus the rows of windows the stream had not closed when
-    its input ended."""
-    return emitted.unionByName(tail.join(emitted.select(*keys), keys, "left_anti"))
+    """Emitted rows plus those of the open windows."""
+    return emitted.unionByName(open_windows(emitted, tail, keys))
 
 
 def _source_requests(df: DataFrame) -> DataFrame:
@@ -198,28 +196,65 @@ def stream_rollup(spark: SparkSession, root: str) -> DataFrame:
 # Latest gauge value
 
 
-def _version_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """Each batch writes the table anew beside the older versions, so readers
-    always find a whole one."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/version={batch_id}")
-    return write
+class LatestTable:
+    """The newest sample of every series, as a base table and the changes since.
+
+    A batch writes only the series it has samples of.  After ``every`` batches the
+    changes are merged into a new base.  Places are used again in turn (``every``
+    for changes, two for bases), which keeps the table's size bounded; a log names
+    the base that counts, so one that is still being written is never read.
+    """
+
+    SCHEMA = "series_key string, ts timestamp, value double"
+
+    def __init__(self, spark: SparkSession, path: str, every: int = 16):
+        self.spark, self.path, self.every = spark, path, every
+
+    @staticmethod
+    def newest(samples: DataFrame) -> DataFrame:
+        latest = samples.groupBy("series_key").agg(F.max_by(F.struct("ts", "value"), "ts").alias("l"))
+        return latest.select("series_key", "l.ts", "l.value")
+
+    def _stored(self, place: str, schema: str) -> DataFrame:
+        try:
+            return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(f"{self.path}/{place}")
+        except AnalysisException:  # not written yet
+            return self.spark.createDataFrame([], schema)
+
+    def _base(self, batch_id: int) -> str:
+        return f"base/{batch_id // self.every % 2}"
+
+    def merged_up_to(self) -> int:
+        """The last batch that the base holds, or -1."""
+        last = self._stored("log", "batch long").agg(F.max("batch")).first()[0]
+        return -1 if last is None else last
+
+    def write(self, samples: DataFrame, batch_id: int) -> None:
+        """Take a batch; a repeated one replaces what it wrote before."""
+        changed = self.newest(samples).withColumn("batch", F.lit(batch_id).cast("long"))
+        changed.write.mode("overwrite").parquet(f"{self.path}/changes/{batch_id % self.every}")
+        if batch_id % self.every == self.every - 1 and self.merged_up_to() < batch_id:
+            self.read().write.mode("overwrite").parquet(f"{self.path}/{self._base(batch_id)}")
+            self.spark.createDataFrame([(batch_id,)], "batch long").coalesce(1).write.mode("append").parquet(f"{self.path}/log")
+
+    def read(self) -> DataFrame:
+        last = self.merged_up_to()
+        changes = self._stored("changes", f"{self.SCHEMA}, batch long").filter(F.col("batch") > last).drop("batch")
+        return self.newest(changes if last < 0 else changes.unionByName(self._stored(self._base(last), self.SCHEMA)))
+
+
+def latest_values(samples: DataFrame, table: LatestTable, checkpoint: str) -> None:
+    """Bring ``table`` up to date with a stream of ``series_key, ts, value``."""
+    run_to_end(samples.writeStream.foreachBatch(table.write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def stream_latest(spark: SparkSession, root: str, metric: str = "process_resident_memory_bytes") -> DataFrame:
-    """Current value (greatest ts seen) of every series of a gauge, kept as
-    a table with one row per series, of which each batch writes a new version."""
+    """Current value (greatest ts seen) of every series of a gauge, kept as a table."""
     path, cp = _paths(spark, "latest_stream", root)
     s = stream_table(spark, root, "scrape_samples").filter(F.col("metric") == metric)
-    keyed = s.select(series_key("metric", parse_labels("labels")).alias("series_key"), "ts", "value")
-    latest = keyed.groupBy("series_key").agg(F.max_by(F.struct("ts", "value"), "ts").alias("l"))
-    out = latest.select("series_key", F.col("l.ts").alias("ts"), F.col("l.value").alias("value"))
-    q = (out.writeStream.outputMode("complete").foreachBatch(_version_writer(path))
-         .option("checkpointLocation", cp).trigger(availableNow=True).start())
-    run_to_end(q)
-    versions = spark.read.schema("series_key string, ts timestamp, value double, version long").parquet(path)
-    newest = versions.agg(F.max("version")).first()[0]
-    return versions.filter(F.col("version") == newest).drop("version")
+    table = LatestTable(spark, path)
+    latest_values(s.select(series_key("metric", parse_labels("labels")).alias("series_key"), "ts", "value"), table, cp)
+    return table.read()
 
 
 # ---------------------------------------------------------------------------
@@ -282,13 +317,20 @@ def _score(spark: SparkSession, root: str, latency: DataFrame) -> DataFrame:
     return FJ.scored_series(series, FJ.stored_models(spark, root))
 
 
-def stream_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    """Live edge latency scored against the trained models (a stream-static
-    join with the small model table) and appended to the anomaly table
-    that the incident stream reads."""
+def anomaly_parts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Run the anomaly stream to the end of its input: the rows it has appended to
+    its table, and those of the ticks that its watermark has not passed."""
     path, cp = _paths(spark, "anomaly_stream", root)
     scored = _score(spark, root, _finite_quantiles(edge_latency_stream(spark, root)))
     q = _append_files(scored, path, cp)
     emitted = spark.read.schema(scored.schema).parquet(path)
     tail = _score(spark, root, _latency_tail(spark, root, final_watermark(spark, q, "anomaly_stream", root)))
-    return finish_open_windows(emitted, tail, ["series_key", "ts"])
+    return emitted, open_windows(emitted, tail, ["series_key", "ts"])
+
+
+def stream_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Live edge latency scored against the trained models (a stream-static
+    join with the small model table) and appended to the anomaly table
+    that the incident stream reads."""
+    emitted, open_ticks = anomaly_parts(spark, root)
+    return emitted.unionByName(open_ticks)

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from meshlens.operators import incidents as INC
 from meshlens.plans import ingest_jobs
 from meshlens.streaming import jobs as J
-from meshlens.streaming.incidents import incident_stream
+from meshlens.streaming.debounce import Bursts
+from meshlens.streaming.incidents import Episodes, incident_stream
+from meshlens.streaming.ordered import typed_state
 
 
 def test_incident_stream_matches_batch_in_any_order(spark):
@@ -34,8 +36,9 @@ def test_incident_stream_matches_batch_in_any_order(spark):
         spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{d}/in/part{k}")
     groups = spark.createDataFrame([("g", "A"), ("g", "B")], "group_id string, series_key string")
     src = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{d}/in/*")
-    q = (incident_stream(src, groups, "1 hour").writeStream.format("parquet").option("path", f"{d}/out")
-         .option("checkpointLocation", f"{d}/cp").trigger(availableNow=True).start())
+    with typed_state(spark):
+        q = (incident_stream(src, groups, "1 hour").writeStream.format("parquet").option("path", f"{d}/out")
+             .option("checkpointLocation", f"{d}/cp").trigger(availableNow=True).start())
     J.run_to_end(q)
     emitted = spark.read.parquet(f"{d}/out")
     batch = INC.detect_incidents(spark.createDataFrame(rows, schema), groups)
@@ -44,6 +47,8 @@ def test_incident_stream_matches_batch_in_any_order(spark):
     assert got and set(got) <= set(want) and len(got) == len(set(got))
     done = sorted(tuple(r) for r in J.finish_open_windows(emitted, batch, ["group_id", "start_ts"]).collect())
     assert done == want
+    rest = [tuple(r) for r in Episodes().finish(spark, f"{d}/cp").collect()]
+    assert rest and sorted(got + rest) == want
 
 
 def test_rollup_stream_equals_batch_and_survives_rerun(spark, small):
@@ -82,6 +87,26 @@ def test_latest_stream_takes_greatest_ts(spark, small):
     assert {k: v[0] for k, v in s.items()} == want
 
 
+def test_latest_table_merges_changes(spark, tmp_path):
+    """Late samples change nothing, repeated batches neither, and a batch writes only its own series."""
+    rnd, t0 = random.Random(4), datetime(2026, 5, 13, tzinfo=timezone.utc)
+    rows = [(f"s{rnd.randrange(9)}", t0 + timedelta(seconds=rnd.randrange(10_000)), float(i)) for i in range(60)] + [("nan", t0, float("nan"))]
+    rows = list({r[:2]: r for r in rows}.values())
+    table, want = J.LatestTable(spark, f"{tmp_path}/table", every=3), {}
+    for batch_id in range(8):
+        part = rows[batch_id * len(rows) // 8:(batch_id + 1) * len(rows) // 8]
+        df = spark.createDataFrame(part, J.LatestTable.SCHEMA)
+        for _ in range(1 + (batch_id in (2, 5))):  # the batch that merges is repeated, as after a failure
+            table.write(df, batch_id)
+        for key, ts, value in part:
+            want[key] = max(want.get(key, (ts, value)), (ts, value), key=lambda x: x[0])
+        written = spark.read.parquet(f"{tmp_path}/table/changes/{batch_id % 3}")
+        assert {r.series_key for r in written.collect()} == {r[0] for r in part}
+        got = {r.series_key: (r.ts, str(r.value)) for r in table.read().collect()}
+        assert got == {k: (ts.replace(tzinfo=None), str(v)) for k, (ts, v) in want.items()}
+    assert table.merged_up_to() == 5 and len(os.listdir(f"{tmp_path}/table/base")) == 2
+
+
 def test_live_latency_anomalies_and_incidents_equal_batch(spark, data_dir):
     from meshlens.plans import forecast_jobs, latency
     from meshlens.streaming import incidents as live_incidents
@@ -115,9 +140,10 @@ def test_debounce_stream_matches_batch_in_any_order(spark):
         part = rows[k * len(rows) // 6:(k + 1) * len(rows) // 6]
         spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{d}/in/part{k}")
     src = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{d}/in/*")
-    q = (debounce_stream(src.select("destination_app", "ts", "source_app"), "1 hour").writeStream
-         .format("parquet").option("path", f"{d}/out").option("checkpointLocation", f"{d}/cp")
-         .trigger(availableNow=True).start())
+    with typed_state(spark):
+        q = (debounce_stream(src.select("destination_app", "ts", "source_app"), "1 hour").writeStream
+             .format("parquet").option("path", f"{d}/out").option("checkpointLocation", f"{d}/cp")
+             .trigger(availableNow=True).start())
     J.run_to_end(q)
     emitted = spark.read.parquet(f"{d}/out")
     batch = debounce(spark.createDataFrame(rows, schema), "destination_app", "ts", "source_app", "request_id")
@@ -126,6 +152,8 @@ def test_debounce_stream_matches_batch_in_any_order(spark):
     assert got and set(got) <= set(want) and len(got) == len(set(got))
     done = sorted(tuple(r) for r in J.finish_open_windows(emitted, batch, ["destination_app", "start_ts"]).collect())
     assert done == want
+    rest = [tuple(r) for r in Bursts().finish(spark, f"{d}/cp").collect()]
+    assert rest and sorted(got + rest) == want
 
 
 def test_stateful_streams_restart_midway_without_loss_or_repeats(spark):
@@ -147,9 +175,10 @@ def test_stateful_streams_restart_midway_without_loss_or_repeats(spark):
 
     def run():
         src = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{d}/in/*")
-        q = (debounce_stream(src.select("destination_app", "ts", "source_app"), "1 hour").writeStream
-             .format("parquet").option("path", f"{d}/out").option("checkpointLocation", f"{d}/cp")
-             .trigger(availableNow=True).start())
+        with typed_state(spark):
+            q = (debounce_stream(src.select("destination_app", "ts", "source_app"), "1 hour").writeStream
+                 .format("parquet").option("path", f"{d}/out").option("checkpointLocation", f"{d}/cp")
+                 .trigger(availableNow=True).start())
         J.run_to_end(q)
 
     for k in range(3):
@@ -166,6 +195,8 @@ def test_stateful_streams_restart_midway_without_loss_or_repeats(spark):
     assert 0 < first < len(got) and len(got) == len(set(got)) and set(got) <= set(want)
     done = sorted(tuple(r) for r in J.finish_open_windows(emitted, batch, ["destination_app", "start_ts"]).collect())
     assert done == want
+    rest = [tuple(r) for r in Bursts().finish(spark, f"{d}/cp").collect()]
+    assert rest and sorted(got + rest) == want
 
 
 def test_registered_debounce_stream_answers_for_itself(spark, small):
