@@ -11,6 +11,10 @@ one window of one series, so no series is ever sorted as a whole, and repeated
 samples collapse inside the group without a separate de-duplication shuffle.
 The fan-out factor is ``window / step + 1``; a series gains one sample per
 scrape interval, so its size is bounded by the time span.
+
+Windows much longer than the step take another way to the same rates: running
+sums along the series make the growth between any two samples a difference, so a
+tick needs only the first and the last sample of its window (``window_ends``).
 """
 
 from __future__ import annotations
@@ -108,10 +112,17 @@ def rate_from_points(df: DataFrame, pts: str, tick_us: str, window_s: float, out
         F.zip_with(F.slice(p, 2, n - 1), F.slice(p, 1, n - 1),
                    lambda c, q: F.when(_is_reset(c["v"], q["v"]), q["v"]).otherwise(F.lit(0.0))),
         F.lit(0.0), lambda acc, x: acc + x)
-    m = float(MICROS)
-    s1 = df.withColumn("_n", n).filter(F.col("_n") >= 2).select(
+    ends = df.withColumn("_n", n).filter(F.col("_n") >= 2).select(
         "*", (p[0]["t"]).alias("_t0"), F.element_at(p, -1)["t"].alias("_t1"),
         (p[0]["v"]).alias("_v0"), F.element_at(p, -1)["v"].alias("_v1"), resets.alias("_rs"))
+    return rate_from_ends(ends, df.columns, tick_us, window_s, out)
+
+
+def rate_from_ends(s1: DataFrame, keep: Sequence[str], tick_us: str, window_s: float, out: str = "rate") -> DataFrame:
+    """``rate_from_points`` from what it needs of a window: number of samples
+    ``_n``, times and values of the first and last one (``_t0``, ``_v0``, ``_t1``,
+    ``_v1``) and the sum of values lost at resets (``_rs``)."""
+    m = float(MICROS)
     s2 = s1.select("*", (F.col("_v1") - F.col("_v0") + F.col("_rs")).alias("_delta"),
                    ((F.col("_t1") - F.col("_t0")) / m).alias("_span"),
                    ((F.col("_t0") - (F.col(tick_us) - F.lit(_us(window_s)))) / m).alias("_head0"),
@@ -127,7 +138,6 @@ def rate_from_points(df: DataFrame, pts: str, tick_us: str, window_s: float, out
     head = F.when(F.col("_head1") >= F.col("_gap") * 1.1, F.col("_gap") / 2).otherwise(F.col("_head1"))
     tail = F.when(F.col("_tail0") >= F.col("_gap") * 1.1, F.col("_gap") / 2).otherwise(F.col("_tail0"))
     res = F.try_divide(F.col("_delta") * (F.col("_span") + head + tail), F.col("_span")) / F.lit(float(window_s))
-    keep = [c for c in df.columns]
     return s4.select(*keep, res.alias(out))
 
 
@@ -161,6 +171,43 @@ def window_points(samples: DataFrame, keys: Sequence[str], window_s: float, step
             .agg(_points().alias("pts")))
 
 
+LONG_WINDOW = 16          # steps from which on a window's samples are no longer copied to each tick
+
+
+def window_ends(samples: DataFrame, keys: Sequence[str], window_s: float, step_s: float,
+                closed: str, bound_to_newest: bool) -> DataFrame:
+    """For each series and tick with at least two samples in its trailing window,
+    what ``rate_from_ends`` needs, as ``keys``, ``tick_us`` and its columns.
+
+    A sample is the last of the windows that end before the next sample, and the
+    first of those that begin after the one before.  Both are short runs of ticks,
+    so a tick gets two rows, however many samples its window holds."""
+    from pyspark.sql import Window
+
+    keys, step_us, win_us = list(keys), _us(step_s), _us(window_s)
+    inside = 0 if closed == "right" else 1  # whether a sample at the very start of a window belongs to it
+    once = by_series(samples, keys).select(*keys, F.unix_micros("ts").alias("t"), F.col("value").alias("v")).distinct()
+    along = Window.partitionBy(*keys).orderBy("t")
+    before = F.lag("v").over(along)
+    s = once.select("*", F.lag("t").over(along).alias("_before"), F.lead("t").over(along).alias("_after"), F.row_number().over(along).alias("i"),
+                    F.when(_is_reset(F.col("v"), before), before).otherwise(0.0).alias("_lost"))
+    s = s.withColumn("lost", F.sum("_lost").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+    end = F.col("t") + F.lit(win_us + inside)  # the first time whose window no longer holds the sample
+    last = (F.col("t"), F.least(F.coalesce("_after", end), end))
+    first = (F.greatest(F.coalesce(F.col("_before") + F.lit(win_us + inside), F.col("t")), F.col("t")), end)
+    ticks = lambda a, b: F.when(tick_ceil(a, step_us) < b, F.sequence(tick_ceil(a, step_us), tick_floor(b - 1, step_us), F.lit(step_us))).otherwise(
+        F.array().cast("array<bigint>"))
+    sample = F.struct("t", "v", "i", "lost")
+    marked = lambda side, span: F.transform(ticks(*span), lambda t: F.struct(t.alias("tick_us"), F.lit(side).alias("side")))
+    rows = s.select(*keys, sample.alias("s"), F.inline(F.concat(marked("first", first), marked("last", last))))
+    if bound_to_newest:
+        rows = rows.filter(F.col("tick_us") <= F.unix_micros(newest(samples)))
+    at = lambda side: F.max(F.when(F.col("side") == side, F.col("s"))).alias(side)
+    g = rows.groupBy(*keys, "tick_us").agg(at("first"), at("last"))
+    return g.select(*keys, "tick_us", (F.col("last.i") - F.col("first.i") + 1).alias("_n"), F.col("first.t").alias("_t0"), F.col("last.t").alias("_t1"),
+                    F.col("first.v").alias("_v0"), F.col("last.v").alias("_v1"), (F.col("last.lost") - F.col("first.lost")).alias("_rs")).filter("_n >= 2")
+
+
 def rate(samples: DataFrame, keys: Sequence[str] = ("series_key",), window_s: float = 60,
          step_s: float = 15, closed: str = "both", bound_to_newest: bool = True) -> DataFrame:
     """Per-second counter growth over a trailing window at every tick.
@@ -168,6 +215,10 @@ def rate(samples: DataFrame, keys: Sequence[str] = ("series_key",), window_s: fl
     Ticks are multiples of ``step`` since the epoch, up to the newest sample;
     a (series, tick) with fewer than two samples gives no row.  Output: keys,
     ``ts`` (the tick), ``rate``."""
+    if window_s > LONG_WINDOW * step_s:
+        ends = window_ends(samples, keys, window_s, step_s, closed, bound_to_newest)
+        r = rate_from_ends(ends, [*keys, "tick_us"], "tick_us", window_s)
+        return r.select(*keys, F.timestamp_micros("tick_us").alias("ts"), "rate")
     g = window_points(samples, keys, window_s, step_s, closed, bound_to_newest)
     r = rate_from_points(g, "pts", "tick_us", window_s)
     return r.select(*keys, F.timestamp_micros("tick_us").alias("ts"), "rate")

@@ -1,6 +1,7 @@
 """Rates, instant rates, quantiles and series identity on small frames."""
 
 import math
+import random
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -142,3 +143,24 @@ def test_range_windows_counts(spark):
     w = S.range_windows(df, 60, 15).groupBy("ts").count().collect()
     counts = {r["ts"].second: r["count"] for r in w}
     assert counts == {15: 5, 20: 4}
+
+
+@pytest.mark.parametrize("closed", ["both", "right"])
+@pytest.mark.parametrize("window, step", [(60, 15), (600, 15), (45, 10)])
+def test_running_sums_give_the_same_rates(spark, monkeypatch, closed, window, step):
+    # Made-up counters with gaps, resets, NaN, repeats, and samples exactly on ticks.
+    rnd, rows = random.Random(window + step), []
+    for series in ("a", "b", "c"):
+        t, value = 1_778_400_000.0, 0.0
+        for _ in range(150):
+            t += rnd.choice([15, 15, 15, 14.7, 15.3, 1, 90, 700])
+            value = float(rnd.choice([value + rnd.randrange(50)] * 12 + [rnd.randrange(5), float("nan")]))
+            rows += [(series, datetime.fromtimestamp(t, timezone.utc), value)] * rnd.choice([1, 1, 2])
+    df = spark.createDataFrame(rows, "series_key string, ts timestamp, value double")
+    of = lambda: {(r.series_key, r.ts): r.rate for r in S.rate(df, window_s=window, step_s=step, closed=closed).collect()}
+    monkeypatch.setattr(S, "LONG_WINDOW", 10 ** 9)
+    want = of()
+    monkeypatch.setattr(S, "LONG_WINDOW", 0)
+    got = of()
+    assert got.keys() == want.keys() and len(got) > 100
+    assert all(got[k] == pytest.approx(want[k], rel=1e-9, nan_ok=True) for k in want)
