@@ -3,12 +3,15 @@ grid alignment of every series."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from meshlens.functions.labels import series_key as key_of, with_label_map
 from meshlens.operators import labels as L
 from meshlens.operators import series as S
 from meshlens.session import table_path
+from meshlens.sources.dated import dated_samples, in_time, trailing as trailing_samples
 from meshlens.sources.tables import read_samples, read_table
 
 COUNTER_SUFFIXES = ("_total", "_bucket", "_sum", "_count")
@@ -103,11 +106,9 @@ def up_time_ranges(spark: SparkSession, root: str, start: str = "2026-05-10 12:0
                    end: str = "2026-05-10 12:30:00", trailing_s: int = 1800) -> DataFrame:
     """``up`` samples inside an absolute range and inside the trailing range
     ending at the newest ``up`` sample (both ends included in each)."""
-    s = S.distinct_samples(read_samples(spark, root, ["up"]))
-    absolute = s.filter(F.col("ts").between(F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")))
-    newest = S.newest(s)
-    trailing = s.filter((F.col("ts") <= newest)
-                        & (F.col("ts") >= newest - F.make_interval(secs=F.lit(trailing_s))))
+    s = dated_samples(spark, root, "up")
+    absolute = in_time(s, F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp"))
+    trailing = trailing_samples(s, timedelta(seconds=trailing_s))
     out = (absolute.withColumn("window_kind", F.lit("absolute"))
            .unionByName(trailing.withColumn("window_kind", F.lit("trailing"))))
     return _keyed(out).select("window_kind", "series_key", "ts", "value")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -25,10 +26,10 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
 
-    def add(self, df: DataFrame, name: str) -> str:
+    def add(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> str:
         """Write a new version under ``name`` and return it."""
         version = uuid.uuid4().hex
-        df.write.parquet(f"{self.path}/versions/{version}")
+        df.write.partitionBy(*partition_by).parquet(f"{self.path}/versions/{version}")
         self._log(name, version, df.schema.json())
         return version
 

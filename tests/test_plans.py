@@ -56,3 +56,27 @@ def test_metric_filter_reaches_the_scan(spark, small, name):
 def test_flagship_reads_only_needed_columns(spark, small):
     text = plan_text(latency.edge_latency_monitor(spark, small))
     assert "ReadSchema: struct<metric:string,labels:string,ts:timestamp,value:double>" in text
+
+
+def test_short_stretches_read_their_days_only(spark, small):
+    from datetime import timedelta
+
+    from pyspark.sql import functions as F
+
+    from meshlens.sources.dated import dated_samples, in_time, trailing
+
+    def files_read(df):
+        df.collect()
+        scan = df._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+        return scan.metrics().apply("numFiles").value()
+
+    s = dated_samples(spark, small, "up")
+    folders = {r.date: r.n for r in s.select("date", F.input_file_name().alias("f")).groupBy("date").agg(F.count_distinct("f").alias("n")).collect()}
+    assert len(folders) > 1
+    day = lambda text: F.lit(text).cast("timestamp")
+    at = min(folders)
+    assert files_read(in_time(s, day(f"{at} 12:00:00"), day(f"{at} 12:30:00"))) == folders[at]
+    assert files_read(trailing(s, timedelta(minutes=30))) == folders[max(folders)]
+    assert dated_samples(spark, small, "up").count() == s.count()
+    empty = s.filter("false")
+    assert trailing(empty, timedelta(minutes=30)).count() == 0
