@@ -365,7 +365,7 @@ def series_stats(samples: DataFrame, by: Sequence[str] = ("series_key",), value:
                               F.max(v).alias("max"), F.avg(v).alias("mean")))
 
 
-def _log_bucket(v: Column, per_e: float) -> Column:
+def log_bucket(v: Column, per_e: float) -> Column:
     """Order-preserving bucket of a double: ``per_e`` buckets per factor e
     of magnitude, sign-aware; NaN sorts after +Inf as in Spark.  With
     ``per_e`` a power-of-two multiple of a coarser one, every fine bucket
@@ -409,7 +409,7 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, qs: dict[str,
     column per named quantile."""
     by = list(by)
     v = (df.select(*by, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
-         .withColumn("_b", _log_bucket(F.col("_v"), COARSE_PER_E)))
+         .withColumn("_b", log_bucket(F.col("_v"), COARSE_PER_E)))
     coarse = v.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_c"))
     totals = coarse.groupBy(*by).agg(F.sum("_c").alias("_n"))
     wanted = F.array(*[F.struct(F.lit(name).alias("qname"),
@@ -418,7 +418,7 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, qs: dict[str,
     ranks = totals.select(*by, "_n", F.explode(wanted).alias("_w")).select(*by, "_n", "_w.qname", "_w._k")
     in_coarse = _locate(coarse.select(*by, "_b", "_c"), by, "_b", ranks, "_k")
     rows = (v.join(in_coarse.select(*by, "_b").distinct(), by + ["_b"], "left_semi")
-            .withColumn("_s", _log_bucket(F.col("_v"), FINE_PER_E)))
+            .withColumn("_s", log_bucket(F.col("_v"), FINE_PER_E)))
     mid = rows.groupBy(*by, "_b", "_s").agg(F.count(F.lit(1)).alias("_c"))
     in_fine = _locate(mid, by + ["_b"], "_s", in_coarse, "_k")
     fine = (rows.join(in_fine.select(*by, "_b", "_s").distinct(), by + ["_b", "_s"], "left_semi")

@@ -81,6 +81,18 @@ def ingest_proxy_logs(spark: SparkSession, root: str) -> DataFrame:
     return _write_read(spark, entries, table_path(spark, "proxy_logs", root, "entries"))
 
 
+def log_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Warnings and errors of the sidecars by message pattern: the first line with
+    each run of letters and digits that holds a digit replaced by ``#``."""
+    entries, _ = proxy_logs.assemble_entries(read_table(spark, root, "proxy_logs"))
+    pattern = F.regexp_replace(F.substring_index("message", "\n", 1), "(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+", "#")
+    key = ["level", "scope", "pattern"]
+    # One row per file first, so that no task holds the set of a pattern's files.
+    files = entries.filter(F.col("level").isin("warn", "error")).groupBy("level", "scope", pattern.alias("pattern"), "file").agg(
+        F.count("*").alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    return files.groupBy(*key).agg(F.sum("n").alias("n"), F.count("*").alias("files"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+
+
 def access_log_invalid_reason(path: str = "path", duration: str = "duration_ms", code: str = "response_code"):
     """Why an access-log row is invalid, or null: a missing path, or a
     missing or negative duration on a request that got a response."""

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from meshlens.operators.series import exact_quantiles
+from meshlens.session import checkpoint_root
 from meshlens.sources.tables import once, read_table
 
 
@@ -41,7 +43,7 @@ def service_dependencies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _critical_path(spans_of_trace: list) -> list[tuple]:
-    """(position, span_id, service, name, exclusive_us) along the children whose
+    """(position, span_id, service, name, exclusive_us, duration_us) along the children whose
     subtrees end last.  Spans are (start, span_id, parent, duration, service, name)."""
     children: dict = {}
     for s in spans_of_trace:
@@ -61,14 +63,19 @@ def _critical_path(spans_of_trace: list) -> list[tuple]:
         for c in sorted(children.get(at[1], [])):
             free += max(0, min(c[0], end) - reached)
             reached = max(reached, min(c[0] + c[3], end))
-        path.append((len(path), at[1], at[4], at[5], free + max(0, end - reached)))
+        path.append((len(path), at[1], at[4], at[5], free + max(0, end - reached), at[3]))
         at = min(children.get(at[1], []), key=lambda c: (-ends[c[1]], c[1]), default=None)
     return path
 
 
 def critical_paths(spark: SparkSession, root: str) -> DataFrame:
     """Per trace, the chain of spans from the root that determines when the
-    trace ends, with the time in which no child of the span was running.
+    trace ends, with the time in which no child of the span was running."""
+    return _path_spans(spark, root).drop("duration_us")
+
+
+def _path_spans(spark: SparkSession, root: str) -> DataFrame:
+    """The spans of all critical paths.
 
     A trace is one request, so its spans fit in one row; a batch of traces is
     walked at a time."""
@@ -80,9 +87,27 @@ def critical_paths(spark: SparkSession, root: str) -> DataFrame:
         for batch in batches:
             rows = [(trace, *step) for trace, own in zip(batch["trace_id"], batch["spans"], strict=True)
                     for step in _critical_path([tuple(x.values()) for x in own])]
-            yield pd.DataFrame(rows, columns=["trace_id", "position", "span_id", "service", "name", "exclusive_us"])
-
-    return traces.mapInPandas(walk, "trace_id string, position int, span_id string, service string, name string, exclusive_us long")
+            yield pd.DataFrame(rows, columns=["trace_id", "position", "span_id", "service", "name", "exclusive_us", "duration_us"])
+
+    return traces.mapInPandas(walk, "trace_id string, position int, span_id string, service string, name string, exclusive_us long, duration_us long")
+
+
+def slow_trace_causes(spark: SparkSession, root: str) -> DataFrame:
+    """For each entry operation, the mean time that its slowest traces (beyond the
+    0.95 quantile of the root's duration) and its other traces spend in each
+    operation on their critical path."""
+    checkpoint_root(spark)
+    path = _path_spans(spark, root).checkpoint()
+    entry = ["entry_service", "entry_name"]
+    roots = path.filter("position = 0").select("trace_id", F.col("service").alias("entry_service"), F.col("name").alias("entry_name"), "duration_us")
+    limits = exact_quantiles(roots, entry, "duration_us", {"limit": 0.95}).drop("n")
+    roots = roots.join(limits, entry).withColumn("slow", F.col("duration_us") > F.col("limit"))
+    sizes = roots.groupBy(*entry).agg(F.count_if("slow").alias("slow_traces"), F.count_if(~F.col("slow")).alias("others")).filter("slow_traces > 0")
+    spent = lambda slow: F.coalesce(F.sum(F.when(F.col("slow") == slow, F.col("exclusive_us"))), F.lit(0))
+    times = path.select("trace_id", "service", "name", "exclusive_us").join(roots.select("trace_id", *entry, "slow"), "trace_id")
+    times = times.groupBy(*entry, "service", "name").agg(spent(True).alias("_slow"), spent(False).alias("_others")).join(sizes, entry)
+    return times.withColumns({"slow_us": F.col("_slow") / F.col("slow_traces"), "normal_us": F.try_divide("_others", "others")}).select(
+        *entry, "service", "name", "slow_traces", "slow_us", "normal_us", (F.col("slow_us") - F.col("normal_us")).alias("extra_us"))
 
 
 def recent_traces(spark: SparkSession, root: str, span_name: str = "shippingservice.GetQuote",

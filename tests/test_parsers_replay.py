@@ -7,6 +7,7 @@ import re
 from datetime import datetime, timezone
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from meshlens.plans import ingest_jobs
@@ -172,3 +173,39 @@ def test_scrape_pages_against_reader(spark, small):
     for k, (name, labels, v) in got.items():
         assert (name, labels) == want[k][:2]
         assert (math.isnan(v) and math.isnan(want[k][2])) or v == want[k][2]
+
+
+def test_log_patterns(spark, small):
+    import re
+    from collections import defaultdict
+    from meshlens.plans.ingest_jobs import ingest_proxy_logs, log_patterns
+
+    want = defaultdict(list)
+    for r in ingest_proxy_logs(spark, small).collect():
+        if r.level in ("warn", "error"):
+            words = re.split(r"([A-Za-z0-9]+)", r.message.split("\n")[0])
+            want[r.level, r.scope, "".join("#" if re.search("[0-9]", w) and i % 2 else w for i, w in enumerate(words))].append((r.file, r.ts))
+    got = {(r.level, r.scope, r.pattern): tuple(r)[3:] for r in log_patterns(spark, small).collect()}
+    assert want and got == {k: (len(v), len({f for f, _ in v}), min(t for _, t in v), max(t for _, t in v)) for k, v in want.items()}
+
+
+def test_slow_trace_causes(spark, small):
+    from collections import Counter, defaultdict
+    from meshlens.plans.trace_jobs import critical_paths, slow_trace_causes
+
+    length = {r.span_id: r.duration_us for r in spark.read.parquet(f"{small}/trace_spans.parquet").select("span_id", "duration_us").collect()}
+    traces, entries = defaultdict(Counter), defaultdict(list)
+    for r in critical_paths(spark, small).collect():
+        traces[r.trace_id][r.service, r.name] += r.exclusive_us
+        if r.position == 0:
+            entries[r.service, r.name].append((length[r.span_id], r.trace_id))
+    want = {}
+    for entry, own in entries.items():
+        limit = sorted(own)[int(0.95 * (len(own) - 1) + 0.5)][0]
+        slow, normal = [t for d, t in own if d > limit], [t for d, t in own if d <= limit]
+        for op in {op for _, t in own for op in traces[t]} if slow else ():
+            a, b = (sum(traces[t][op] for t in side) / len(side) for side in (slow, normal))
+            want[*entry, *op] = (len(slow), a, b, a - b)
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in slow_trace_causes(spark, small).collect()}
+    assert want and got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(want[k], rel=1e-9, abs=1e-6) for k in want)

@@ -5,10 +5,10 @@ import os
 import duckdb
 import pytest
 
-from meshlens.plans import ingest_jobs, instrument_jobs, reports, request_jobs, series_jobs, todo_jobs, trace_jobs
+from meshlens.plans import ingest_jobs, instrument_jobs, reports, request_jobs, series_jobs, todo_jobs, trace_jobs, traffic_jobs
 
 TABLES = ["mesh_requests", "scrape_samples", "trace_spans", "todo_items", "todo_changes", "backup_pushes",
-          "route_rules", "fault_drills", "query_responses", "monitor_scrapes"]
+          "route_rules", "fault_drills", "query_responses", "monitor_scrapes", "partner_requests"]
 
 CASES = {
     "classify_requests": (request_jobs.classify_requests, request_jobs.CLASSIFY_REQUESTS_SQL),
@@ -49,6 +49,10 @@ CASES = {
     "target_outages": (series_jobs.target_outages, series_jobs.TARGET_OUTAGES_SQL),
     "edge_error_budget": (request_jobs.edge_error_budget, request_jobs.ERROR_BUDGET_SQL),
     "trace_dependencies": (trace_jobs.service_dependencies, trace_jobs.DEPENDENCIES_SQL),
+    "rate_limit_replay": (traffic_jobs.rate_limit_replay, traffic_jobs.RATE_LIMIT_SQL),
+    "hop_overhead": (traffic_jobs.hop_overhead, traffic_jobs.HOP_OVERHEAD_SQL),
+    "version_comparison": (traffic_jobs.version_comparison, traffic_jobs.VERSION_COMPARISON_SQL),
+    "edge_saturation": (traffic_jobs.edge_saturation, traffic_jobs.SATURATION_SQL),
     "scrape_staleness": (series_jobs.scrape_gaps, series_jobs.SCRAPE_GAPS_SQL),
 }
 
