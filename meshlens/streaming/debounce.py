@@ -14,7 +14,7 @@ from meshlens.streaming.ordered import InTimeOrder, typed_state
 
 
 class Bursts(InTimeOrder):
-    key = "destination_app"
+    keys = ("destination_app",)
     fields = {"source_app": "string"}
     state = "start long, last long, sources array<string>, n long"
     output = "start_ts timestamp, emit_ts timestamp, sources string, n_events bigint"

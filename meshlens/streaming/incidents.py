@@ -17,7 +17,7 @@ from meshlens.streaming.ordered import InTimeOrder, typed_state
 
 
 class Episodes(InTimeOrder):
-    key = "group_id"
+    keys = ("group_id",)
     fields = {"series_key": "string", "is_anomaly": "boolean"}
     state = "members array<string>, scores array<long>, last long, start long, severity int, peak long"
     output = "start_ts timestamp, end_ts timestamp, severity int, peak_score bigint"

@@ -37,7 +37,7 @@ def _plain(value: Any) -> Any:
 class InTimeOrder(StatefulProcessor):
     """A job with one step per slot.  Subclasses set the schemas and say what a step does."""
 
-    key: str                     # grouping column, a string
+    keys: tuple[str, ...]        # grouping columns, strings
     fields: dict[str, str]       # what a step needs of each row besides its time, with types
     state: str                   # what a step keeps for the next
     output: str                  # columns of the result after the key
@@ -80,47 +80,50 @@ class InTimeOrder(StatefulProcessor):
             self.kept.update(new)
         if due is not None:
             self.handle.registerTimer(max(-(-due // SLOT_US) * SLOT_US, until + SLOT_US) // 1000)
-        yield self.frame(key[0], out)
+        yield self.frame(key, out)
 
     def close(self) -> None:
         pass
 
     def schema(self) -> str:
-        return f"{self.key} string, {self.output}"
+        return f"{self._key_schema()}, {self.output}"
 
-    def frame(self, key: str, out: list[tuple]) -> pd.DataFrame:
+    def _key_schema(self) -> str:
+        return ", ".join(f"{name} string" for name in self.keys)
+
+    def frame(self, key: tuple, out: list[tuple]) -> pd.DataFrame:
         """Results as rows; columns named ``..._ts`` hold microseconds until here."""
         names = [part.split()[0] for part in self.schema().split(", ")]
-        df = pd.DataFrame([(key, *row) for row in out], columns=names)
+        df = pd.DataFrame([(*key, *row) for row in out], columns=names)
         return df.assign(**{name: pd.to_datetime(df[name], unit="us", utc=True) for name in names if name.endswith("_ts")}) if out else pd.DataFrame()
 
     def stream(self, rows: DataFrame) -> DataFrame:
         """Results of a stream of rows with a watermark on ``ts``."""
-        rows = rows.select(self.key, "ts", F.unix_micros("ts").alias("at"), *self.fields)
-        return rows.groupBy(self.key).transformWithStateInPandas(self, self.schema(), "Append", "EventTime")
+        rows = rows.select(*self.keys, "ts", F.unix_micros("ts").alias("at"), *self.fields)
+        return rows.groupBy(*self.keys).transformWithStateInPandas(self, self.schema(), "Append", "EventTime")
 
     def finish(self, spark: SparkSession, checkpoint: str, more: DataFrame | None = None) -> DataFrame:
         """The results that the stream has not given yet, as of the end of its
         input: from its stored state, and from rows in ``more`` that never reached it."""
-        names = ["at", *self.fields]
+        names, own = ["at", *self.fields], [f"key.{name}" for name in self.keys]
         try:
             operators = spark.read.format("state-metadata").load(checkpoint)
             number = operators.filter(F.col("operatorName").startswith("transformWithState")).first().operatorId
             of = lambda name: spark.read.format("statestore").option("operatorId", number).option("stateVarName", name).load(checkpoint)
-            kept = of("kept").select(f"key.{self.key}", "value.*")
-            waiting = of("waiting").select(f"key.{self.key}", F.inline(F.arrays_zip(*[F.col(f"user_map_value.{name}").alias(name) for name in names])))
+            kept = of("kept").select(*own, "value.*")
+            waiting = of("waiting").select(*own, F.inline(F.arrays_zip(*[F.col(f"user_map_value.{name}").alias(name) for name in names])))
         except AnalysisException:  # the stream has not run a single batch
-            kept = spark.createDataFrame([], f"{self.key} string, {self.state}")
-            waiting = spark.createDataFrame([], ", ".join(f"{n} {k}" for n, k in {self.key: "string", "at": "long", **self.fields}.items()))
+            kept = spark.createDataFrame([], f"{self._key_schema()}, {self.state}")
+            waiting = spark.createDataFrame([], ", ".join([self._key_schema(), *(f"{n} {k}" for n, k in {"at": "long", **self.fields}.items())]))
         if more is not None:
-            waiting = waiting.unionByName(more.select(self.key, F.unix_micros("ts").alias("at"), *self.fields))
+            waiting = waiting.unionByName(more.select(*self.keys, F.unix_micros("ts").alias("at"), *self.fields))
 
         def last_step(key: tuple, rows: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
-            old = next((tuple(map(_plain, row)) for row in state.drop(columns=self.key).itertuples(index=False)), None)
+            old = next((tuple(map(_plain, row)) for row in state.drop(columns=list(self.keys)).itertuples(index=False)), None)
             values = sorted(zip(*(rows[name].tolist() for name in names), strict=True), key=lambda r: r[0])
-            return self.frame(key[0], self.step(old, values, None)[1])
+            return self.frame(key, self.step(old, values, None)[1])
 
-        return waiting.groupBy(self.key).cogroup(kept.groupBy(self.key)).applyInPandas(last_step, self.schema())
+        return waiting.groupBy(*self.keys).cogroup(kept.groupBy(*self.keys)).applyInPandas(last_step, self.schema())
 
 
 @contextmanager
