@@ -1,6 +1,7 @@
 """Batch ingestion: raw scrapes, query answers, sidecar logs and the access
 log become clean tables, with every rejected line or row kept in a
-quarantine table beside them.
+quarantine table beside them.  Input is parsed once: the parsed rows are stored, and
+both tables are made from them.
 
 Each job writes under the shared checkpoint folder (``table_path``) with
 ``overwrite`` of the whole table, so a rerun or a restart after a failure replaces its own output instead of
@@ -9,6 +10,8 @@ appending to it, and returns the table as read back from storage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from meshlens.functions.labels import parse_labels, series_key
@@ -29,6 +32,10 @@ def _write_read(spark: SparkSession, df: DataFrame, path: str, partition_by: str
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def _keep(spark: SparkSession, job: str, root: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda parsed: _write_read(spark, parsed, table_path(spark, job, root, "parsed"))
+
+
 def scrape_page_samples(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     pages = read_table(spark, root, "scrape_pages")
     return exposition.scrape_samples_from_pages(pages)
@@ -37,7 +44,7 @@ def scrape_page_samples(spark: SparkSession, root: str) -> tuple[DataFrame, Data
 def ingest_scrape_pages(spark: SparkSession, root: str) -> DataFrame:
     """Samples parsed from archived scrape responses (plus one ``up`` sample
     per scrape); unparseable lines go to a rejects table."""
-    samples, rejects = scrape_page_samples(spark, root)
+    samples, rejects = exposition.scrape_samples_from_pages(read_table(spark, root, "scrape_pages"), _keep(spark, "scrape_pages", root))
     rejects.write.mode("overwrite").parquet(table_path(spark, "scrape_pages", root, "rejects"))
     return _write_read(spark, samples, table_path(spark, "scrape_pages", root, "samples"))
 
@@ -59,7 +66,7 @@ def query_samples(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
 def ingest_query_responses(spark: SparkSession, root: str) -> DataFrame:
     """Samples of saved instant and range answers with their result
     position; unusable responses are listed with a reason."""
-    samples, rejects = query_samples(spark, root)
+    samples, rejects = query_api.parse_responses(read_table(spark, root, "query_responses"), _keep(spark, "query_responses", root))
     rejects.write.mode("overwrite").parquet(table_path(spark, "query_responses", root, "rejects"))
     out = samples.select("response_id", "position", "labels", "ts", "value")
     return _write_read(spark, out, table_path(spark, "query_responses", root, "samples"))
@@ -76,7 +83,7 @@ def instant_first_value(spark: SparkSession, root: str) -> DataFrame:
 def ingest_proxy_logs(spark: SparkSession, root: str) -> DataFrame:
     """Log entries with multi-line messages; rejected lines are kept with a
     reason."""
-    entries, rejects = proxy_logs.assemble_entries(read_table(spark, root, "proxy_logs"))
+    entries, rejects = proxy_logs.assemble_entries(read_table(spark, root, "proxy_logs"), _keep(spark, "proxy_logs", root))
     rejects.write.mode("overwrite").parquet(table_path(spark, "proxy_logs", root, "rejects"))
     return _write_read(spark, entries, table_path(spark, "proxy_logs", root, "entries"))
 
@@ -102,21 +109,15 @@ def access_log_invalid_reason(path: str = "path", duration: str = "duration_ms",
             .when((F.col(code) != 0) & (d < 0), F.lit("negative duration")))
 
 
-def validated_access_log(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(valid, quarantine)`` of de-duplicated access-log rows; valid rows
-    carry ``date`` (UTC date of ts), quarantined ones ``reason``."""
-    r = once(requests, ["request_id", "reporter"]).withColumn("reason", access_log_invalid_reason())
-    valid = r.filter(F.col("reason").isNull()).withColumn("date", F.to_date("ts")).select(*ACCESS_LOG_COLUMNS)
-    quarantine = r.filter(F.col("reason").isNotNull())
-    return valid, quarantine
-
-
 def ingest_access_log(spark: SparkSession, root: str) -> DataFrame:
-    """Validate and de-duplicate the access log into a date-partitioned
-    request table; invalid rows are quarantined with a reason."""
-    valid, quarantine = validated_access_log(read_table(spark, root, "mesh_requests"))
-    quarantine.write.mode("overwrite").parquet(table_path(spark, "access_log", root, "quarantine"))
-    return _write_read(spark, valid, table_path(spark, "access_log", root, "requests"), partition_by="date")
+    """Validate and de-duplicate the access log into a request table partitioned by
+    date.  Invalid rows go to partitions of their own (``rejected``), with the reason,
+    so that one pass writes both."""
+    r = once(read_table(spark, root, "mesh_requests"), ["request_id", "reporter"]).withColumn("reason", access_log_invalid_reason())
+    r = r.withColumns({"date": F.to_date("ts"), "rejected": F.col("reason").isNotNull()})
+    path = table_path(spark, "access_log", root)
+    r.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("rejected", "date").parquet(path)
+    return spark.read.schema(r.schema).parquet(path).filter(~F.col("rejected")).select(*ACCESS_LOG_COLUMNS)
 
 
 # Reference SQL (DuckDB over the raw tables) for the validated request table.

@@ -11,6 +11,8 @@ expressions evaluated by the JVM; label pairs come out of
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from meshlens.functions.labels import labels_json, millis_to_ts, parse_number
@@ -69,7 +71,7 @@ def parse_sample_lines(lines: DataFrame, text: str = "text") -> DataFrame:
     return p.withColumn("reject_reason", reason).drop("_ok", "_ok_labels")
 
 
-def scrape_samples_from_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def scrape_samples_from_pages(pages: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda df: df) -> tuple[DataFrame, DataFrame]:
     """Samples and rejected lines of archived scrapes.
 
     Every scrape gives an ``up`` sample (line 0: 1 for status 200, else 0).
@@ -78,7 +80,7 @@ def scrape_samples_from_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     scrape, replacing the line's own.  ``labels`` is canonical JSON text.
     Returns ``(samples, rejects)``; samples have ``scrape_id, line_no,
     metric, labels, ts, value``; rejects ``scrape_id, line_no, text,
-    reason``."""
+    reason``.  ``keep`` may store the parsed lines, which both results read."""
     up_labels = labels_json(F.map_from_arrays(F.array(F.lit("instance"), F.lit("job")),
                                               F.array(F.col("target"), F.col("job"))))
     up = pages.select("scrape_id", F.lit(0).alias("line_no"), F.lit(UP_METRIC).alias("metric"),
@@ -87,7 +89,7 @@ def scrape_samples_from_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     ok_pages = pages.filter(F.col("status_code") == 200).select("scrape_id", "job", "target", "scraped_at", "body")
     lines = body_lines(ok_pages)
     candidates = lines.filter((F.col("text") != "") & ~F.col("text").startswith("#"))
-    parsed = parse_sample_lines(candidates)
+    parsed = keep(parse_sample_lines(candidates))
     good = parsed.filter(F.col("reject_reason").isNull())
     pairs = F.arrays_zip(F.col("label_names").alias("k"), F.col("label_values").alias("v"))
     kept = F.filter(pairs, lambda e: (e["v"] != "") & ~e["k"].isin("job", "instance"))

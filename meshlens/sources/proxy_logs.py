@@ -10,6 +10,8 @@ by (file, entry line).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, functions as F
 
 from meshlens.operators.ordered import carry_forward
@@ -53,15 +55,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
                     "ts", "level", "scope", "message")
 
 
-def assemble_entries(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def assemble_entries(lines: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda df: df) -> tuple[DataFrame, DataFrame]:
     """``(entries, rejects)``.  Entries: ``entry_id, file, ts, level, scope,
     message`` with continuation lines appended after newlines and repeats
     of the previous entry of the file dropped.  Rejects: ``line_id, file,
-    line, reason``."""
+    line, reason``.  ``keep`` may store the parsed lines, which both results read."""
     p = parse_lines(lines)
     head = F.when(F.col("kind") != "continuation",
                   F.struct(F.col("line_id").alias("id"), (F.col("kind") == "entry").alias("is_entry")))
-    p = carry_forward(p, ["file"], "line_id", head, "_head")
+    p = keep(carry_forward(p, ["file"], "line_id", head, "_head"))
     cont = p.filter(F.col("kind") == "continuation")
     cont_ok = cont.filter(F.coalesce(F.col("_head.is_entry"), F.lit(False)))
     cont_bad = cont.filter(~F.coalesce(F.col("_head.is_entry"), F.lit(False))).select(

@@ -8,6 +8,8 @@ one series (``posexplode`` gives its position), each pair one sample.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, functions as F
 
 from meshlens.functions.labels import labels_json, millis_to_ts, parse_number
@@ -25,11 +27,12 @@ def epoch_text_to_ts(text: F.Column) -> F.Column:
     return millis_to_ts(F.round(text.try_cast("decimal(24,6)") * 1000).try_cast("long"))
 
 
-def parse_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_responses(responses: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda df: df) -> tuple[DataFrame, DataFrame]:
     """``(samples, rejects)``.  A response is usable when its HTTP status is
     200 and its body is a JSON object with status ``success`` and a result
     list.  Samples: ``response_id, endpoint, position, n_series, labels, ts,
-    value``.  Rejects: ``response_id, reason``, one per unusable response."""
+    value``.  Rejects: ``response_id, reason``, one per unusable response.
+    ``keep`` may store the parsed responses, which both results read."""
     parsed = responses.select("response_id", "endpoint", "http_status",
                               F.from_json("body", RESPONSE_SCHEMA).alias("j"))
     reason = (F.when(F.col("http_status") != 200, F.concat(F.lit("http status "), F.col("http_status").cast("string")))
@@ -37,7 +40,7 @@ def parse_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
               .when(F.col("j.status") != "success",
                     F.concat(F.lit("query failed: "), F.coalesce("j.error", "j.status")))
               .when(F.col("j.data.result").isNull(), F.lit("no result list")))
-    marked = parsed.withColumn("reason", reason)
+    marked = keep(parsed.withColumn("reason", reason))
     rejects = marked.filter(F.col("reason").isNotNull()).select("response_id", "reason")
     usable = marked.filter(F.col("reason").isNull())
     series = usable.select("response_id", "endpoint", F.size("j.data.result").cast("int").alias("n_series"),

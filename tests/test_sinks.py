@@ -80,3 +80,14 @@ def test_both_sides_in_one_pass_equal_each_side(spark, data_dir):
         want = latency.edge_latency_from_samples(samples, side)
         got = both.filter(both.reporter == side).select(*want.columns)
         assert want.count() > 0 and want.exceptAll(got).count() == 0
+
+
+def test_rejected_requests_keep_their_reason(spark, small):
+    from meshlens.plans.ingest_jobs import ingest_access_log
+    from meshlens.session import table_path
+
+    valid = ingest_access_log(spark, small).count()
+    rows = spark.read.parquet(table_path(spark, "access_log", small))
+    rejected = {r.reason: r.n for r in rows.filter("rejected").groupBy("reason").agg(F.count("*").alias("n")).collect()}
+    assert rejected["missing path"] > 0 and None not in rejected
+    assert valid + sum(rejected.values()) == spark.read.parquet(f"{small}/mesh_requests.parquet").select("request_id", "reporter").distinct().count()
