@@ -88,6 +88,6 @@ def test_rejected_requests_keep_their_reason(spark, small):
 
     valid = ingest_access_log(spark, small).count()
     rows = spark.read.parquet(table_path(spark, "access_log", small))
-    rejected = {r.reason: r.n for r in rows.filter("rejected").groupBy("reason").agg(F.count("*").alias("n")).collect()}
+    rejected = {r.reason: r.n for r in rows.filter("rejected = 'true'").groupBy("reason").agg(F.count("*").alias("n")).collect()}
     assert rejected["missing path"] > 0 and None not in rejected
     assert valid + sum(rejected.values()) == spark.read.parquet(f"{small}/mesh_requests.parquet").select("request_id", "reporter").distinct().count()
