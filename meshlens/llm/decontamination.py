@@ -1,32 +1,41 @@
-"""Find benchmark items that stand in documents, verbatim or slightly edited.
-
-An edit destroys at most q of an item's q-grams (runs of q letters), so a region
-within the edit budget still shares many of them with the item, all near one
-diagonal: the place in the text less the place in the item.  A first pass marks
-every q-gram of a text that any item holds, and leaves texts without a dense
-stretch of marks.  In the dense stretches, shared q-grams are counted in
-overlapping bands of diagonals.  Bands with enough are aligned with the item,
-within the band, to get the exact number of edits.
+"""Find benchmark items that stand in documents, verbatim, slightly edited or in part.
+
+Long items are cut into overlapping passages.  An edit destroys at most q of a
+passage's q-grams (runs of q letters), so a region within the edit budget still
+shares many of them with the passage, all near one diagonal: the place in the
+text less the place in the passage.
+
+One pass over the documents marks every q-gram that any passage holds and cuts
+out the stretches with many marks.  Only these, each text once, meet the
+passages, in blocks of bounded size: shared q-grams are counted in overlapping
+bands of diagonals, and bands with enough are aligned with the passage to get
+the exact number of edits.  Items too short for that are sought verbatim.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from meshlens.llm.common import documents
+from meshlens.llm.common import documents, saved
+from meshlens.llm.substring_dedup import PrefixHashes
 from meshlens.sources.tables import read_table
 
 Q = 10
-BUDGET = 0.07             # edits allowed, as a share of the item's length
-MIN_LENGTH = 40           # shorter items say too little and take no part
-BLOCK_BYTES = 2_000_000   # items that are sought in one pass over the documents
+BUDGET = 0.07             # edits allowed, as a share of the passage's length
+SHORT = 40                # items of fewer bytes are sought verbatim, as whole words
+PASSAGE = 200             # most bytes of a passage
+STRETCH = 4_000           # longer stretches of a document are compared in overlapping parts
+BLOCK_BYTES = 2_000_000   # passages that a task compares with stretches
+SHARE_BYTES = 1_000_000   # stretches that a task compares with a block of passages
+TABLE_BITS = 28           # largest table of marks, 32 MB; a fuller one lets more stretches through
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_LETTER = np.isin(np.arange(256), list(b"0123456789abcdefghijklmnopqrstuvwxyz"))
 
 
 def normal(text: bytes | None) -> bytes:
@@ -34,6 +43,19 @@ def normal(text: bytes | None) -> bytes:
     return b" ".join((text or b"").lower().split())
 
 
+def passages(item: bytes) -> list[bytes]:
+    """An item in passages of equal length that each begin half a passage after
+    the last; an item of up to PASSAGE bytes is a single one."""
+    n = -(-len(item) // PASSAGE)
+    size = -(-len(item) // n)
+    return [item[s:s + size] for s in np.linspace(0, len(item) - size, 2 * n - 1).astype(int)]
+
+
+def allowed(length: np.ndarray) -> np.ndarray:
+    """Edits allowed in passages of these lengths; some q-grams always survive them."""
+    return np.minimum((length * BUDGET).astype(int), (length - Q) // Q)
+
+
 def _grams(text: bytes) -> np.ndarray:
     """A 64-bit code of the Q bytes at each place."""
     n = len(text) - Q + 1
@@ -45,78 +67,104 @@ def _grams(text: bytes) -> np.ndarray:
     return (eight[:n] * _ODD + eight[Q - 8:]) * _ODD
 
 
-class ItemIndex:
-    """The q-grams of a block of items."""
+def _edges(text: bytes) -> np.ndarray:
+    """For each place, the end included, whether no run of a-z and digits crosses it."""
+    own = _LETTER[np.frombuffer(text, np.uint8)]
+    return np.concatenate([[True], ~(own[1:] & own[:-1]), [True]])
 
-    def __init__(self, items: list[tuple[int, bytes]]):
-        self.ids, self.texts = [i for i, _ in items], [t for _, t in items]
-        length = np.array([len(t) for t in self.texts])
-        self.edits = np.minimum((length * BUDGET).astype(int), (length - Q) // Q)
-        self.needed = length - Q + 1 - Q * self.edits
-        grams = [_grams(t) for t in self.texts]
-        codes = np.concatenate(grams)
-        order = np.argsort(codes, kind="stable")
-        self.codes, self.owner = codes[order], np.repeat(np.arange(len(items)), list(map(len, grams)))[order]
-        self.place = np.concatenate([np.arange(len(g)) for g in grams])[order]
-        self.shift = np.uint64(64 - max(20, int(16 * len(codes)).bit_length()))
-        self.marks = np.zeros(1 << (64 - int(self.shift)), bool)
-        self.marks[codes >> self.shift] = True
-        self.reach = int((length + 2 * self.edits).max())
-        # Items of about one length share a window that is long enough for each
+
+class Marks:
+    """Tells which parts of a text may belong to a passage."""
+
+    def __init__(self, lengths: list[int], bits: int, words: pd.DataFrame):
+        self.shift = np.uint64(64 - bits)
+        self.table = np.zeros(1 << (bits - 6), np.uint64)
+        self.table[words["word"]] = words["bits"].to_numpy(np.int64).view(np.uint64)
+        self.short = [n for n in lengths if n < SHORT]
+        # Passages of about one length share a window that is long enough for each
         # of them, and the least number of marks that any of them needs in it.
-        group = np.floor(np.log(length) / np.log(1.2))
-        self.windows = [(int((length + self.edits)[group == g].max()), int(self.needed[group == g].min())) for g in np.unique(group)]
-        self.aligned = lru_cache(20_000)(self._aligned)
+        length = np.array([n for n in lengths if n >= SHORT], int)
+        edits, group = allowed(length), np.floor(np.log(length) / np.log(1.2))
+        needed = length - Q + 1 - Q * edits
+        self.windows = [(int((length + edits)[group == g].max()), int(needed[group == g].min())) for g in np.unique(group)]
+        self.reach = int((length + 2 * edits).max(initial=0))
+
+    def held(self, codes: np.ndarray) -> np.ndarray:
+        slot = codes >> self.shift
+        return (self.table[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
-    def dense(self, text: bytes) -> tuple[np.ndarray, list[tuple[int, int]]]:
-        """The codes of a text and its stretches that may hold an item."""
-        codes = _grams(text)
-        marks = np.concatenate([[0], np.cumsum(self.marks[codes >> self.shift], dtype=np.int32)])
-        if marks[-1] < min(least for _, least in self.windows):
-            return codes, []
+    def stretches(self, text: bytes) -> set[bytes]:
+        """Parts of a text such that each place within the edit budget of a passage
+        lies in one of them as a whole."""
+        marks = np.concatenate([[0], np.cumsum(self.held(_grams(text)), dtype=np.int32)])
         near = []
         for width, least in self.windows:
-            width = min(width, len(codes))
-            starts = np.flatnonzero(marks[width:] - marks[:-width] >= least)
-            if len(starts):
-                cuts = np.flatnonzero(np.diff(starts) > self.reach) + 1
-                near += [(max(0, int(s[0]) - self.reach), int(s[-1]) + width + self.reach) for s in np.split(starts, cuts)]
+            width = min(width, len(marks) - 1)
+            if marks[-1] >= least:
+                starts = np.flatnonzero(marks[width:] - marks[:len(marks) - width] >= least)
+                for s in np.split(starts, np.flatnonzero(np.diff(starts) > self.reach) + 1) if len(starts) else []:
+                    near.append((max(0, int(s[0]) - self.reach), int(s[-1]) + width + self.reach))
         merged: list[tuple[int, int]] = []
         for start, end in sorted(near):
             if merged and start <= merged[-1][1]:
                 merged[-1] = merged[-1][0], max(end, merged[-1][1])
             else:
                 merged.append((start, end))
-        return codes, merged
+        return {text[at:min(end, at + STRETCH + self.reach)] for start, end in merged for at in range(start, min(end, len(text)), STRETCH)}
+
+    def words(self, text: bytes) -> set[bytes]:
+        """Runs of whole words that may be a short item."""
+        if not self.short or not text:
+            return set()
+        hashes, edge, out = PrefixHashes(text), _edges(text), set()
+        for n in self.short:
+            starts = np.flatnonzero(edge[:-n] & edge[n:])
+            out |= {text[s:s + n] for s in starts[self.held(hashes.part(starts, starts + n))].tolist()}
+        return out
+
+
+class PassageIndex:
+    """The q-grams of a block of passages."""
+
+    def __init__(self, texts: list[bytes]):
+        self.texts = texts
+        length = np.array([len(t) for t in texts])
+        self.edits = allowed(length)
+        self.needed = length - Q + 1 - Q * self.edits
+        grams = [_grams(t) for t in texts]
+        codes = np.concatenate(grams)
+        order = np.argsort(codes, kind="stable")
+        self.codes, self.owner = codes[order], np.repeat(np.arange(len(texts)), list(map(len, grams)))[order]
+        self.place = np.concatenate([np.arange(len(g)) for g in grams])[order]
+        self.reach = int((length + 2 * self.edits).max())
+        self.aligned = lru_cache(20_000)(self._aligned)
 
     def found(self, text: bytes) -> dict[int, int]:
-        """Item number: fewest edits, for each item that stands in the text."""
+        """Passage number: fewest edits, for each passage that stands in the text."""
         out: dict[int, int] = {}
-        codes, stretches = self.dense(text)
-        for start, end in stretches:
-            own = codes[start:end]
-            first, last = np.searchsorted(self.codes, own, "left"), np.searchsorted(self.codes, own, "right")
-            count = last - first
-            at = np.repeat(first - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum())
-            item, place = self.owner[at], self.place[at]
-            step = np.maximum(self.edits[item], 1)
-            band = (np.repeat(np.arange(len(own)), count) - place + self.reach) // step
-            shared = np.unique(np.stack([np.tile(item, 2), np.concatenate([band, band - 1]), np.tile(place, 2)]), axis=1)
-            bands, n = np.unique(shared[:2], axis=1, return_counts=True)
-            for i, b in bands[:, n >= self.needed[bands[0]]].T.tolist():
-                k = int(self.edits[i])
-                low = start + b * max(k, 1) - self.reach - k
-                width = 2 * max(k, 1) + 2 * k + 1
-                region = b"\0" * -low + text[max(0, low):low + width + len(self.texts[i])]
-                edits = self.aligned(i, region, width)
-                if edits <= k:
-                    out[i] = min(edits, out.get(i, edits))
+        own = _grams(text)
+        first, last = np.searchsorted(self.codes, own, "left"), np.searchsorted(self.codes, own, "right")
+        count = last - first
+        at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+        passage, place = self.owner[at], self.place[at]
+        step = np.maximum(self.edits[passage], 1)
+        band = (np.repeat(np.arange(len(own)), count) - place + self.reach) // step
+        shared = np.unique(np.stack([np.tile(passage, 2), np.concatenate([band, band - 1]), np.tile(place, 2)]), axis=1)
+        bands, n = np.unique(shared[:2], axis=1, return_counts=True)
+        for i, b in bands[:, n >= self.needed[bands[0]]].T.tolist():
+            k = int(self.edits[i])
+            low = b * max(k, 1) - self.reach - k
+            width = 2 * max(k, 1) + 2 * k + 1
+            region = b"\0" * -low + text[max(0, low):low + width + len(self.texts[i])]
+            edits = self.aligned(i, region, width)
+            if edits <= k:
+                out[i] = min(edits, out.get(i, edits))
         return out
 
-    def _aligned(self, item: int, region: bytes, width: int) -> int:
-        """Fewest edits that turn the item into a part of the region, within
+    def _aligned(self, passage: int, region: bytes, width: int) -> int:
+        """Fewest edits that turn the passage into a part of the region, within
         ``width`` diagonals; more than allowed as soon as that is sure."""
-        own = np.frombuffer(self.texts[item], np.uint8)
+        own = np.frombuffer(self.texts[passage], np.uint8)
         text = np.zeros(len(own) + width, np.int16)
         text[:len(region)] = np.frombuffer(region, np.uint8)[:len(text)]
         line, row = np.arange(width), np.zeros(width, np.int64)
@@ -124,51 +172,91 @@ class ItemIndex:
             step = row + (text[i:i + width] != letter)
             step[:-1] = np.minimum(step[:-1], row[1:] + 1)
             row = np.minimum.accumulate(step - line) + line
-            if row.min() > self.edits[item]:
+            if row.min() > self.edits[passage]:
                 break
         return int(row.min())
 
 
-def _blocks(items: DataFrame, item_id: str, text: str) -> Iterator[list[tuple[int, bytes]]]:
-    """The items, normalised, in blocks of bounded size."""
-    block, size = [], 0
-    for r in items.select(F.col(item_id).alias("i"), F.col(text).cast("binary").alias("t")).filter(F.octet_length("t") >= MIN_LENGTH).toLocalIterator():
-        own = normal(bytes(r.t))
-        if len(own) >= MIN_LENGTH:
-            if size + len(own) > BLOCK_BYTES and block:
-                yield block
-                block, size = [], 0
-            block.append((r.i, own))
-            size += len(own)
-    if block:
-        yield block
+def _cut(batches):
+    for batch in batches:
+        rows = [(i, p) for i, t in enumerate(batch["t"].to_pylist()) if (own := normal(t)) for p in passages(own)]
+        yield _owned("item_id", batch["item_id"], [i for i, _ in rows], passage=pa.array([p for _, p in rows], pa.binary()))
+
+
+def _owned(name: str, ids: pa.Array, rows: list[int], **columns: pa.Array) -> pa.RecordBatch:
+    """Columns beside the ids of the rows that they come from."""
+    return pa.RecordBatch.from_arrays([ids.take(pa.array(rows, pa.int64())), *columns.values()], [name, *columns])
+
+
+def _marks(texts: DataFrame) -> Marks:
+    """The table of marks, put together from the passages by Spark.  What reaches
+    the driver is bounded by TABLE_BITS and by the number of different lengths."""
+    lengths = texts.groupBy(F.octet_length("passage").alias("n")).count().collect()
+    bits = min(TABLE_BITS, max(20, (16 * sum(r["n"] * r["count"] for r in lengths)).bit_length()))
+
+    def slots(batches):
+        for batch in batches:
+            codes = [_grams(t) if len(t) >= SHORT else PrefixHashes(t).every(len(t)) for t in batch["passage"]]
+            slot = np.unique(np.concatenate([np.zeros(0, np.uint64), *codes]) >> np.uint64(64 - bits))
+            yield pd.DataFrame({"word": (slot >> np.uint64(6)).astype(np.int64), "bits": (np.uint64(1) << (slot & np.uint64(63))).view(np.int64)})
+
+    words = texts.mapInPandas(slots, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    return Marks(sorted(r["n"] for r in lengths), bits, words.toPandas())
+
+
+def _compare(stretches: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+    rows = []
+    if len(stretches) and len(block):
+        index = PassageIndex(block["passage"].tolist())
+        rows = [(s, index.texts[i], edits) for s in stretches["part"] for i, edits in index.found(s).items()]
+    return pd.DataFrame(rows, columns=["part", "passage", "edits"])
 
 
 def benchmark_matches(docs: DataFrame, items: DataFrame, text: str = "text", doc_id: str = "doc_id",
                       item_id: str = "item_id", item_text: str = "text") -> DataFrame:
-    """Every pair of a document and a benchmark item that stands in it as a whole
-    with edits (letters added, dropped or changed) of at most 7 % of its length.
+    """Every pair of a document and a benchmark item that stands in it: doc_id,
+    item_id, edits and n_bytes.
+
+    An item of up to 200 bytes must stand there as a whole, with edits (letters
+    added, dropped or changed) of at most 7 % of its length.  Of a longer item one
+    passage is enough, so that each excerpt of 300 bytes is found.  An item under
+    40 bytes must stand there verbatim and not within a longer word.  ``edits`` is
+    the least number in any passage found, ``n_bytes`` the length of the longest.
 
-    Returns doc_id, item_id and edits.  Case (A-Z) and the kind and amount of
-    white space don't count.  Items under 40 bytes take no part; null texts match
-    nothing.  Items are sought in blocks, each in one pass over the documents, so
-    that no task holds more than a block.  Repeated rows give repeated matches.
+    Case (A-Z) and the kind and amount of white space don't count.  Null and empty
+    texts match nothing.  Repeated rows, and rows of one id, count as one.
     """
-    ids = dict(docs.select(F.col(doc_id).alias("d")).dtypes)["d"], dict(items.select(F.col(item_id).alias("i")).dtypes)["i"]
-    schema = f"doc_id {ids[0]}, item_id {ids[1]}, edits int"
-    texts = docs.select(F.col(doc_id).alias("d"), F.col(text).cast("binary").alias("t")).filter(F.octet_length("t") >= MIN_LENGTH // 2)
-
-    def search(shared):
-        def run(batches):
-            index = ItemIndex(shared.value)
-            for batch in batches:
-                rows = [(d, index.ids[i], edits) for d, t in zip(batch["d"], batch["t"], strict=True) for i, edits in index.found(normal(t)).items()]
-                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "edits"])
-        return run
-
-    context = docs.sparkSession.sparkContext
-    parts = [texts.mapInPandas(search(context.broadcast(block)), schema) for block in _blocks(items, item_id, item_text)]
-    return reduce(DataFrame.unionByName, parts, docs.sparkSession.createDataFrame([], schema))
+    owners = items.select(F.col(item_id).alias("item_id"), F.col(item_text).cast("binary").alias("t"))
+    owners = saved(owners.mapInArrow(_cut, f"item_id {owners.schema['item_id'].dataType.simpleString()}, passage binary").distinct(), "passages")
+    texts = owners.select("passage").distinct()
+    marks = docs.sparkSession.sparkContext.broadcast(_marks(texts))
+
+    def suspects(batches):
+        for batch in batches:
+            rows = []
+            for i, t in enumerate(batch["t"]):
+                own = normal(t.as_py())
+                rows += [(i, False, part) for part in marks.value.stretches(own)] + [(i, True, part) for part in marks.value.words(own)]
+            yield _owned("doc_id", batch["doc_id"], [i for i, _, _ in rows], verbatim=pa.array([v for _, v, _ in rows], pa.bool_()),
+                         part=pa.array([p for _, _, p in rows], pa.binary()))
+
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("t"))
+    found = saved(rows.mapInArrow(suspects, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, verbatim boolean, part binary"), "suspects")
+
+    # Every share of the stretches meets every block of passages.
+    parts = saved(found.filter("not verbatim").select("part").distinct(), "stretches")
+    long = texts.filter(F.octet_length("passage") >= SHORT)
+    shares, blocks = (int(df.agg(F.sum(F.octet_length(c))).first()[0] or 0) // most + 1
+                      for df, c, most in ((parts, "part", SHARE_BYTES), (long, "passage", BLOCK_BYTES)))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    parts = parts.select("part", F.pmod(F.xxhash64("part"), F.lit(shares)).alias("share"), every(blocks).alias("block"))
+    long = long.select("passage", F.pmod(F.xxhash64("passage"), F.lit(blocks)).alias("block"), every(shares).alias("share"))
+    near = parts.groupBy("block", "share").cogroup(long.groupBy("block", "share")).applyInPandas(_compare, "part binary, passage binary, edits int")
+
+    near = found.filter("not verbatim").join(near, "part").select("doc_id", "passage", "edits")
+    same = found.filter("verbatim").select("doc_id", F.col("part").alias("passage"), F.lit(0).alias("edits"))
+    return near.unionByName(same).join(owners, "passage").groupBy("doc_id", "item_id").agg(
+        F.min("edits").alias("edits"), F.max(F.octet_length("passage")).alias("n_bytes"))
 
 
 def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
