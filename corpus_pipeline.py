@@ -13,6 +13,7 @@ from meshlens.llm.common import documents, saved
 from meshlens.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+LEAK_BYTES = 20
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -51,9 +52,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item or a long excerpt of one.  Items
+    of fewer than LEAK_BYTES bytes, such as "yes", stand in clean texts too."""
     rows = numbered(docs)
     leaks = decontamination.benchmark_matches(rows, read_table(spark, folder, "benchmark"), doc_id="row")
+    leaks = leaks.filter(F.col("n_bytes") >= LEAK_BYTES)
     return rows.join(leaks.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select(COLUMNS)
 
 
