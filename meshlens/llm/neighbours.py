@@ -1,11 +1,11 @@
 """Nearest neighbours by inner product from balanced posting lists.
 
 A sample of the vectors is halved again and again along its main direction,
-which gives lists of equal size; each list has a centroid.  A graph that links
-each centroid with its nearest ones is searched from the best node so far.
-Vectors near the border of several lists stand in each of them.  A query reads
-the lists whose centroid is not much farther away than the nearest; how much,
-is measured on the sample.  The lists found are then compared exactly.
+which gives lists of equal size; each list has a centroid.  Vectors near the border of several lists stand in each of them.  A query reads
+the lists whose centroid is not much farther away than the nearest.  How wide the
+border is and how far a query reads, is measured on the sample: copies at borders
+spare a query some lists, but only where the vectors form clusters are they worth
+their place.  The lists found are then compared exactly, some questions at a time.
 
 Inner products turn into distances by one more coordinate, which gives all
 stored vectors the same length.
@@ -13,7 +13,7 @@ stored vectors the same length.
 
 from __future__ import annotations
 
-from heapq import heappop, heappush
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,14 +25,16 @@ from meshlens.sources.tables import read_table
 SAMPLE = 20_000           # vectors that the lists are fitted on
 LIST_SIZE = 400           # vectors of a list, about
 MAX_LISTS = 2_000
-LINKS = 24                # neighbours of a centroid in the graph
-BORDER = 1.05             # a vector joins lists whose centroid is at most so much farther than its nearest
+BORDERS = (1.0, 1.02, 1.05)  # a vector joins lists whose centroid is at most so much farther than its nearest
 RECALL = 0.97             # share of the sample's true neighbours that a query's lists must hold
-BLOCK = 40_000            # vectors that a task compares with its queries
+BLOCK = 20_000            # vectors that a task compares with its queries
+ASKED = 100_000           # queries of a task
+TOGETHER = 256            # queries compared at once
 
 
 class PostingLists:
-    """Centroids of the lists, their graph and the ratio that prunes lists."""
+    """Centroids of the lists, the border within which vectors are copied and the
+    ratio that prunes lists."""
 
     def __init__(self, sample: np.ndarray, lists: int, neighbours: int, length: float):
         self.length = max(length, 1e-300)
@@ -41,15 +43,7 @@ class PostingLists:
         while len(parts) < lists:
             parts = [half for part in parts for half in self._halves(points, part)]
         self.centroids = np.stack([points[p].mean(0) for p in parts])
-        squares = ((self.centroids ** 2).sum(1)[:, None] + (self.centroids ** 2).sum(1) - 2 * self.centroids @ self.centroids.T)
-        nearest = np.argsort(squares, axis=1, kind="stable")[:, :LINKS + 1]
-        links = [set(row.tolist()) for row in nearest]
-        for i, row in enumerate(nearest.tolist()):
-            links[(i + 1) % len(links)].add(i)  # a ring, so that every centroid can be reached
-            for j in row:
-                links[j].add(i)
-        self.links = [np.fromiter(sorted(x), int) for x in links]
-        self.ratio = self._measured_ratio(points, sample, neighbours)
+        self.border, self.ratio = self._measured(points, sample, neighbours)
 
     @staticmethod
     def _halves(points: np.ndarray, part: np.ndarray) -> list[np.ndarray]:
@@ -71,45 +65,47 @@ class PostingLists:
         scaled = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
         return np.hstack([scaled, np.zeros((len(vectors), 1))])
 
-    def near(self, point: np.ndarray, ratio: float) -> np.ndarray:
-        """The lists whose centroid is at most ``ratio`` times as far as the
-        nearest, nearest first, by best-first search."""
-        first = np.sqrt(((self.centroids[0] - point) ** 2).sum())
-        distance, open_ones, best = {0: first}, [(first, 0)], first
-        patience = 0
-        while open_ones:
-            d, node = heappop(open_ones)
-            patience = 0 if d <= best * ratio else patience + 1
-            if patience > 8:
-                break
-            new = np.array([x for x in self.links[node].tolist() if x not in distance], int)
-            if len(new):
-                for x, dx in zip(new.tolist(), np.sqrt(((self.centroids[new] - point) ** 2).sum(1)).tolist(), strict=True):
-                    distance[x] = dx
-                    heappush(open_ones, (dx, x))
-                    best = min(best, dx)
-        lists, far = np.fromiter(distance, int), np.fromiter(distance.values(), float)
-        order = np.argsort(far, kind="stable")
-        return lists[order][far[order] <= best * ratio]
-
-    def to_read(self, point: np.ndarray, own: np.ndarray, enough: int) -> np.ndarray:
-        """The lists for a query: those that pruning leaves, and farther ones if
+    def distances(self, points: np.ndarray) -> np.ndarray:
+        """From each point to each centroid."""
+        squares = (points ** 2).sum(1)[:, None] + (self.centroids ** 2).sum(1) - 2 * points @ self.centroids.T
+        return np.sqrt(np.maximum(squares, 1e-24))
+
+    def homes(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
+        """The lists that hold each vector, nearest first."""
+        for i in range(0, len(vectors), TOGETHER):
+            far = self.distances(self.stored(vectors[i:i + TOGETHER]))
+            for row, joined in zip(far, far <= far.min(1, keepdims=True) * self.border, strict=True):
+                lists = np.flatnonzero(joined)
+                yield lists[np.argsort(row[lists], kind="stable")]
+
+    def to_read(self, vectors: np.ndarray, own: np.ndarray, enough: int) -> Iterator[np.ndarray]:
+        """The lists for each query: those that pruning leaves, and farther ones if
         fewer than ``enough`` vectors have their home in them."""
-        lists = self.near(point, self.ratio)
-        if own[lists].sum() < enough:
-            order = np.argsort(((self.centroids - point) ** 2).sum(1), kind="stable")
-            lists = np.union1d(lists, order[:np.searchsorted(np.cumsum(own[order]), enough) + 1])
-        return lists
-
-    def _measured_ratio(self, points: np.ndarray, sample: np.ndarray, neighbours: int, queries: int = 300) -> float:
-        """The ratio at which RECALL of the true neighbours of some sampled
-        vectors stand in a list that is read."""
+        for i in range(0, len(vectors), TOGETHER):
+            far = self.distances(self.query(vectors[i:i + TOGETHER]))
+            for row, read in zip(far, far <= far.min(1, keepdims=True) * self.ratio, strict=True):
+                if own[read].sum() < enough:
+                    order = np.argsort(row, kind="stable")
+                    read[order[:np.searchsorted(np.cumsum(own[order]), enough) + 1]] = True
+                yield np.flatnonzero(read)
+
+    def _measured(self, points: np.ndarray, sample: np.ndarray, neighbours: int, queries: int = 300) -> tuple[float, float]:
+        """The border with which a query reads the fewest vectors, and the ratio at
+        which RECALL of the true neighbours of some sampled vectors then stand in a
+        list that is read."""
         chosen = np.random.default_rng(3).permutation(len(sample))[:queries]
         true = np.argsort(-(sample[chosen] @ sample.T), axis=1, kind="stable")[:, 1:neighbours + 1]
-        homes = {i: self.near(points[i], BORDER) for i in np.unique(true).tolist()}
-        far = np.sqrt(np.maximum(0, ((self.query(sample[chosen])[:, None] - self.centroids) ** 2).sum(2)))
-        needed = [far[i, homes[j]].min() / max(far[i].min(), 1e-12) for i in range(len(chosen)) for j in true[i].tolist()]
-        return float(np.quantile(needed, RECALL)) * 1.001 if needed else 1.0
+        far = self.distances(self.query(sample[chosen]))
+        nearest = far.min(1, keepdims=True)
+        found, of = np.unique(true, return_inverse=True)
+        stored = self.distances(points[found]) if len(found) else np.empty((0, len(self.centroids)))
+        best = (np.inf, 1.0, 1.0)
+        for border in BORDERS if len(found) else ():
+            joined = stored <= stored.min(1, keepdims=True) * border
+            needed = [np.where(joined[js], row, np.inf).min(1) for row, js in zip(far / nearest, of.reshape(true.shape), strict=True)]
+            ratio = float(np.quantile(np.concatenate(needed), RECALL)) * 1.001
+            best = min(best, (joined.sum(1).mean() * (far <= nearest * ratio).sum(), border, ratio))
+        return best[1:]
 
 
 def _usable(vector: Column) -> Column:
@@ -151,8 +147,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int, vec_id: str
 
     def store(batches):
         for batch in batches:
-            points = lists.value.stored(np.array(batch["v"].tolist(), float).reshape(len(batch), -1))
-            yield batch.assign(list=[lists.value.near(p, BORDER).tolist() for p in points])
+            vectors = np.array(batch["v"].tolist(), float).reshape(len(batch), -1)
+            yield batch.assign(list=[x.tolist() for x in lists.value.homes(vectors)])
 
     stored = rows.mapInPandas(store, "id long, v array<double>, list array<int>")
     stored = saved(stored.select("id", "v", F.posexplode("list").alias("place", "list")), "posting-lists")
@@ -160,41 +156,61 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int, vec_id: str
     own = np.zeros(len(lists.value.centroids), int)
     own[[r.list for r in sizes_of_lists]] = [r.own for r in sizes_of_lists]
 
-    def ask(batches):
-        for batch in batches:
-            points = lists.value.query(np.array(batch["v"].tolist(), float).reshape(len(batch), -1))
-            yield batch.assign(list=[lists.value.to_read(p, own, neighbours + 1).tolist() for p in points])
-
     # Neighbouring lists share a task; a list larger than a task is cut by id.
-    at, tasks = 0, []
+    at, tasks = 0, {}
     for r in sizes_of_lists:
         cuts = -(-r.n // BLOCK)
-        tasks.append((r.list, at // BLOCK if cuts == 1 else -r.list - 1, cuts))
+        tasks[r.list] = (at // BLOCK if cuts == 1 else -r.list - 1, cuts)
         at += r.n
-    tasks = F.broadcast(spark.createDataFrame(tasks, "list int, task int, cuts int"))
-    stored = stored.join(tasks, "list").withColumn("cut", F.pmod(F.xxhash64("id"), F.col("cuts")).cast("int"))
-    asked = clean(queries).filter(F.size("v") == sizes.n).mapInPandas(ask, "id long, v array<double>, list array<int>")
-    asked = asked.withColumn("list", F.explode("list")).join(tasks, "list").withColumn("cut", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
-    asked = saved(asked.groupBy("task", "cut", "id").agg(F.first("v").alias("v"), F.collect_list("list").alias("lists")), "queries")
+
+    def ask(batches):
+        """One row for each task that holds lists of a query."""
+        columns = ["id", "v", "task", "cut", "lists"]
+        for batch in batches:
+            vectors, out = np.array(batch["v"].tolist(), float).reshape(len(batch), -1), []
+            for number, v, chosen in zip(batch["id"], batch["v"], lists.value.to_read(vectors, own, neighbours + 1), strict=True):
+                read = {}
+                for x in chosen.tolist():
+                    if x in tasks:
+                        read.setdefault(tasks[x], []).append(x)
+                out += [(number, v, task, cut, found) for (task, cuts), found in read.items() for cut in range(cuts)]
+                if len(out) > BLOCK:
+                    yield pd.DataFrame(out, columns=columns)
+                    out = []
+            yield pd.DataFrame(out, columns=columns)
+
+    asked = clean(queries).filter(F.size("v") == sizes.n).groupBy("id").agg(F.min("v").alias("v"))
+    asked = saved(asked.mapInPandas(ask, "id long, v array<double>, task int, cut int, lists array<int>"), "queries")
+    # Many queries of one task are dealt into parts, each of which meets the task's lists.
+    parts = asked.groupBy("task").agg(F.ceil(F.count("*") / ASKED).cast("int").alias("parts"))
+    part_of = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+    asked = asked.join(F.broadcast(parts), "task").withColumn("part", part_of("parts")).drop("parts")
+    of_list = spark.createDataFrame([(x, *task) for x, task in tasks.items()], "list int, task int, cuts int").join(parts, "task")
+    stored = stored.join(F.broadcast(of_list), "list").withColumn("cut", part_of("cuts"))
+    stored = stored.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("cuts", "parts")
 
     def compare(own: pd.DataFrame, questions: pd.DataFrame) -> pd.DataFrame:
         if not len(own) or not len(questions):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         own = own.sort_values(["list", "id"], ignore_index=True)
-        matrix, ids = np.array(own["v"].tolist(), float), own["id"].to_numpy()
+        matrix, ids, places = np.array(own["v"].tolist(), float), own["id"].to_numpy(), own.groupby("list").indices
+        numbers = pd.factorize(ids)[0]
+        return pd.concat([among(matrix, ids, numbers, places, questions[i:i + TOGETHER]) for i in range(0, len(questions), TOGETHER)])
+
+    def among(matrix: np.ndarray, ids: np.ndarray, numbers: np.ndarray, places: dict[int, np.ndarray], questions: pd.DataFrame) -> pd.DataFrame:
+        """The best rows of the lists for a few questions."""
         asked_v, asked_id = np.array(questions["v"].tolist(), float), questions["id"].to_numpy()
-        asked_by = questions[["lists"]].reset_index(drop=True).explode("lists").groupby("lists").indices
-        who = np.repeat(np.arange(len(questions)), questions["lists"].map(len))
-        parts = []
-        for number, at in own.groupby("list").indices.items():
-            if number in asked_by:
-                q = who[asked_by[number]]
+        who, wanted = np.repeat(np.arange(len(questions)), questions["lists"].map(len)), np.concatenate(questions["lists"].tolist())
+        parts = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        for number, at in places.items():
+            q = who[wanted == number]
+            if len(q):
                 rough = asked_v[q] @ matrix[at[0]:at[-1] + 1].T
                 rough[asked_id[q][:, None] == ids[at]] = -np.inf
                 i, j = _best(rough, neighbours)
                 parts.append((q[i], at[j], rough[i, j]))
         q, at, rough = map(np.concatenate, zip(*parts, strict=True))
-        once = np.unique(np.stack([q, ids[at]]), axis=1, return_index=True)[1]  # a vector may stand in several lists
+        once = np.unique(q * (len(numbers) + 1) + numbers[at], return_index=True)[1]  # a vector may stand in several lists
         q, at, rough = q[once], at[once], rough[once]
         order = np.lexsort((-rough, q))
         q, at, rough = q[order], at[order], rough[order]
@@ -205,7 +221,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int, vec_id: str
         score = (matrix[at[near]] * asked_v[q[near]]).sum(1)
         return pd.DataFrame({"query_id": asked_id[q[near]], "vec_id": ids[at[near]], "score": score})
 
-    pairs = stored.groupBy("task", "cut").cogroup(asked.groupBy("task", "cut")).applyInPandas(compare, "query_id long, vec_id long, score double")
+    pairs = stored.groupBy("task", "cut", "part").cogroup(asked.groupBy("task", "cut", "part")).applyInPandas(compare, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return pairs.distinct().withColumn("rank", rank).filter(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
 

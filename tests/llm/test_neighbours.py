@@ -60,3 +60,22 @@ def test_few_and_no_rows(spark):
     df = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.5, 0.5]), (3, [-1.0, 0.0])], "vec_id long, embedding array<double>")
     assert [i for i, _ in found(nb.nearest(df, df, 20))[1]] == [2, 3]
     assert nb.nearest(df.limit(0), df, 20).count() == nb.nearest(df, df.limit(0), 20).count() == 0
+
+
+def test_questions_compared_at_once_are_bounded(spark, monkeypatch):
+    # Invented vectors without clusters, of which every one is a question.  No product holds all questions of a list.
+    monkeypatch.setattr(nb, "BLOCK", 700)
+    monkeypatch.setattr(nb, "ASKED", 600)
+    monkeypatch.setattr(nb, "TOGETHER", 50)
+    best = nb._best
+
+    def bounded(scores, count):
+        assert len(scores) <= 50
+        return best(scores, count)
+
+    monkeypatch.setattr(nb, "_best", bounded)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(2).normal(size=(2000, 8)))]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    want, got = plain(rows, set(range(2000)), 5), found(nb.nearest(df, df, 5))
+    assert got.keys() == want.keys() and all(len(x) == 5 for x in got.values())
+    assert recall(got, want) >= 0.9
