@@ -3,7 +3,7 @@
 A sample frame has one row per observation: the series identity columns
 (``metric``, ``labels`` JSON text and/or ``series_key``), ``ts`` and ``value``.
 
-Range work (rates, as-of lookups, trailing windows) is done by *fan-out*:
+As-of lookups and trailing windows are done by *fan-out*:
 samples are hash-partitioned by series once, then inside each partition every
 sample is copied to each evaluation tick whose window contains it and grouped
 by (series, tick) with no further shuffle.  A group holds only the samples of
@@ -12,6 +12,9 @@ samples collapse inside the group without a separate de-duplication shuffle.
 The fan-out factor is ``window / step + 1``; a series gains one sample per
 scrape interval, so its size is bounded by the time span.
 
+Rates gather the samples of a series per stretch of a few windows and cut each
+window out of that, so a sample is copied only near the border of two stretches.
+
 Windows much longer than the step take another way to the same rates: running
 sums along the series make the growth between any two samples a difference, so a
 tick needs only the first and the last sample of its window (``window_ends``).
@@ -39,6 +42,15 @@ def distinct_samples(samples: DataFrame, keys: Sequence[str] = ("metric", "label
     return once(samples, keys)
 
 
+SERIES_ID = ("series_a", "series_b")
+
+
+def series_id(labels: str = "labels") -> list[Column]:
+    """128 bits of hashes that stand for a label text, as the columns ``SERIES_ID``.
+    The text is many times longer than a sample, and costs as much more to move and sort."""
+    return [F.xxhash64(labels).alias(SERIES_ID[0]), F.xxhash64(F.lit("series"), labels).alias(SERIES_ID[1])]
+
+
 def tick_ceil(ts_us: Column, step_us: int) -> Column:
     """First multiple of ``step`` at or after ``ts`` (micros)."""
     return F.floor((ts_us + F.lit(step_us - 1)) / F.lit(step_us)).cast("long") * F.lit(step_us)
@@ -164,11 +176,30 @@ def by_series(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def window_points(samples: DataFrame, keys: Sequence[str], window_s: float, step_s: float,
-               closed: str, bound_to_newest: bool) -> DataFrame:
-    max_ts = newest(samples) if bound_to_newest else None
-    return (fan_out(by_series(samples, keys), window_s, step_s, closed, max_ts)
-            .groupBy(*keys, "tick_us")
-            .agg(_points().alias("pts")))
+                  closed: str, bound_to_newest: bool, together: Sequence[str] = ()) -> DataFrame:
+    """The sorted, distinct points ``pts`` of every window that holds any, as
+    ``keys``, ``tick_us``, ``pts`` and the ``stretch`` of the tick.
+
+    Points are gathered once per series and stretch (four windows, at least one
+    step).  With ``together``, some of ``keys``, rows equal in these and in
+    ``stretch`` share a partition; else those of one series do."""
+    keys, step_us, win_us = list(keys), _us(step_s), _us(window_s)
+    length = max(1, 4 * win_us // step_us) * step_us
+    ticks = covering_ticks(F.col("ts"), window_s, step_s, closed)
+    stretch = lambda tick: F.floor(tick / F.lit(length)).cast("long")
+    held = F.when(F.size("_ticks") > 0, F.sequence(stretch(F.get("_ticks", F.lit(0))), stretch(F.element_at("_ticks", -1))))
+    s = samples if together else by_series(samples, keys)
+    s = s.select(*keys, "ts", "value", ticks.alias("_ticks")).select(*keys, "ts", "value", F.explode(held).alias("stretch"))
+    if together:
+        s = s.repartition(*together, "stretch")
+    g = s.groupBy(*keys, "stretch").agg(_points().alias("_all"))
+    first = F.col("stretch") * F.lit(length)
+    g = g.select(*keys, "stretch", "_all", F.explode(F.sequence(first, first + F.lit(length - step_us), F.lit(step_us))).alias("tick_us"))
+    if bound_to_newest:
+        g = g.filter(F.col("tick_us") <= F.unix_micros(newest(samples)))
+    start = F.col("tick_us") - F.lit(win_us)
+    inside = lambda p: (p["t"] > start if closed == "right" else p["t"] >= start) & (p["t"] <= F.col("tick_us"))
+    return g.select(*keys, "tick_us", F.filter("_all", inside).alias("pts"), "stretch").filter(F.size("pts") > 0)
 
 
 LONG_WINDOW = 16          # steps from which on a window's samples are no longer copied to each tick

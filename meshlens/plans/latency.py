@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from meshlens.functions.labels import escape_label_value, format_number, is_finite, parse_number
-from meshlens.operators.series import histogram_quantile as _hq, histogram_quantiles_wide, rate
+from meshlens.operators.series import (SERIES_ID, histogram_quantile as _hq, histogram_quantiles_wide, rate, rate_from_points,
+                                       series_id, window_points)
 from meshlens.session import table_path
 from meshlens.sources.tables import read_samples
 
@@ -45,15 +46,15 @@ def select_source_buckets(s: DataFrame, *reporters: str) -> DataFrame:
 def edge_bucket_rates(buckets: DataFrame, window_s: float, step_s: float,
                       group: tuple[str, ...] = ("source_app", "destination_app")) -> DataFrame:
     """Per-series bucket rates summed per edge, bound and tick.  Repeated
-    samples collapse inside the rate groups."""
-    keys = ["labels", *group, "le"]
-    r = rate(buckets, keys=keys, window_s=window_s, step_s=step_s)
-    # Rates leave the per-series stage hash-partitioned by series, so a
-    # map-side combine per (edge, bound, tick) would hardly shrink them.
-    # Partitioning once by (edge, tick) instead serves both this sum and the
-    # later per-(edge, tick) bucket collection without another exchange.
-    r = r.repartition(*group, "ts")
-    return r.groupBy(*group, "le", "ts").agg(F.sum("rate").alias("bucket_rate"))
+    samples collapse inside the rate groups.
+
+    Samples move once, to the partition of their edge and stretch of time, where
+    rates are both taken and summed."""
+    keys = [*SERIES_ID, *group, "le"]
+    pts = window_points(buckets.select(*series_id(), *group, "le", "ts", "value"), keys, window_s, step_s, "both", True, group)
+    r = rate_from_points(pts, "pts", "tick_us", window_s)
+    r = r.groupBy(*group, "stretch", "le", "tick_us").agg(F.sum("rate").alias("bucket_rate"))
+    return r.select(*group, "le", F.timestamp_micros("tick_us").alias("ts"), "bucket_rate")
 
 
 def edge_latency_monitor(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meshlens.functions.labels import parse_labels, series_key
 from meshlens.operators import series as S
+from meshlens.plans import latency
 from meshlens.plans.latency import round_to
 
 T0 = datetime(2026, 5, 10, 12, 0, 0, tzinfo=timezone.utc)  # a tick: multiple of 60 s
@@ -164,3 +165,25 @@ def test_running_sums_give_the_same_rates(spark, monkeypatch, closed, window, st
     got = of()
     assert got.keys() == want.keys() and len(got) > 100
     assert all(got[k] == pytest.approx(want[k], rel=1e-9, nan_ok=True) for k in want)
+
+
+@pytest.mark.parametrize("closed", ["both", "right"])
+@pytest.mark.parametrize("together", [(), ("edge",)])
+def test_window_points_hold_every_sample_of_each_window(spark, closed, together):
+    rows = [("a" if i % 3 else "b", i % 2, i * 7 % 900 + (0.0 if i % 5 else 0.5), float(i)) for i in range(300)]
+    df = spark.createDataFrame(rows, "edge string, s int, t double, value double").withColumn("ts", F.timestamp_micros((F.col("t") * 1e6).cast("long")))
+    want = {}
+    for edge, s, t, v in set(rows):
+        for tick in range(0, 1000, 15):
+            if tick - 60 <= t <= tick and tick <= max(r[2] for r in rows) and (closed == "both" or t > tick - 60):
+                want.setdefault((edge, s, tick), []).append((int(t * 1e6), v))
+    got = S.window_points(df, ["edge", "s"], 60, 15, closed, True, together).collect()
+    assert {(r.edge, r.s, r.tick_us // 1_000_000): [tuple(p) for p in r.pts] for r in got} == {k: sorted(v) for k, v in want.items()}
+    assert len(got) == len(want)
+
+
+def test_edge_latency_groups_samples_without_their_label_text(spark):
+    df = spark.createDataFrame([], "metric string, labels string, ts timestamp, value double")
+    plan = latency.edge_latency_from_samples(df)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line or "RepartitionByExpression" in line]
+    assert grouped and not any("labels#" in line for line in grouped)
