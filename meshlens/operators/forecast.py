@@ -79,13 +79,15 @@ def fit_profile(train: DataFrame, keys: Sequence[str], x: str = "x", y: str = "y
 
 def profile_array(profile: DataFrame, keys: Sequence[str], n_phases: int, phase: str = "phase") -> DataFrame:
     """The profile as one dense ``array<double>`` per group (index = phase,
-    0 for an unseen phase), for storing the model as one row."""
+    0 for an unseen phase), for storing the model as one row.  Gaps are filled
+    between neighbours in phase order, in one pass over a group."""
     keys = list(keys)
-    g = profile.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col(phase), F.col("seasonal")))).alias("_m"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(n_phases - 1)),
-                        lambda p: F.coalesce(F.col("_m")[p], F.lit(0.0)))
-    return g.select(*keys, dense.alias("profile"))
+    seen = F.when(F.col(phase).between(0, n_phases - 1), F.struct(F.col(phase).alias("p"), F.coalesce("seasonal", F.lit(0.0)).alias("s")))
+    g = profile.groupBy(*keys).agg(F.array_sort(F.collect_list(seen)).alias("_seen"))
+    before = F.concat(F.array(F.lit(-1)), F.transform("_seen", lambda x: x["p"].cast("int")))
+    zeros = lambda x, last: F.array_repeat(F.lit(0.0), (F.coalesce(x["p"], F.lit(n_phases)) - last - 1).cast("int"))
+    filled = F.zip_with("_seen", before, lambda x, last: F.when(x.isNull(), zeros(x, last)).otherwise(F.concat(zeros(x, last), F.array(x["s"]))))
+    return g.select(*keys, F.flatten(filled).alias("profile"))
 
 
 def predict(points: DataFrame, models: DataFrame, keys: Sequence[str], x: str = "x",

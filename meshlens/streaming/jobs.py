@@ -268,15 +268,16 @@ def edge_latency_stream(spark: SparkSession, root: str) -> DataFrame:
     the watermark is set on that tick, so the three chained aggregates
     (points per series and tick, rates summed per edge, bound and tick,
     bucket sets per edge and tick) each emit a tick once, after the
-    watermark passes it."""
+    watermark passes it.  The state knows a series by a short id."""
     from meshlens.operators import series as S
     from meshlens.plans.latency import BUCKET_METRIC, select_source_buckets
 
     samples = stream_table(spark, root, "scrape_samples").filter(F.col("metric") == BUCKET_METRIC)
-    buckets = select_source_buckets(samples, "source")
+    buckets = select_source_buckets(samples, "source").select(
+        *S.series_id(), "source_app", "destination_app", "le", "ts", "value")
     fan = (S.fan_out(buckets, 60, 15).withColumn("tick", F.timestamp_micros("tick_us"))
            .withWatermark("tick", SAMPLE_LATENESS))
-    keys = ["labels", "source_app", "destination_app", "le"]
+    keys = [*S.SERIES_ID, "source_app", "destination_app", "le"]
     pts = fan.groupBy("tick", *keys).agg(S.window_points_column().alias("pts"))
     rates = S.rate_from_points(pts.withColumn("tick_us", F.unix_micros("tick")), "pts", "tick_us", 60)
     per_bound = rates.groupBy("tick", "source_app", "destination_app", "le").agg(F.sum("rate").alias("bucket_rate"))

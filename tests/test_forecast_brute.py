@@ -136,3 +136,16 @@ def test_decompose_and_predict_laws(spark, series):
     widths = pred.groupBy("series_key").agg(F.min(F.col("yhat_upper") - F.col("yhat_lower")).alias("a"),
                                             F.max(F.col("yhat_upper") - F.col("yhat_lower")).alias("b"))
     assert widths.filter(F.abs(F.col("a") - F.col("b")) > 1e-9).count() == 0
+
+
+def test_profile_arrays_of_many_series_are_filled_in_one_pass(spark):
+    from time import monotonic
+
+    from meshlens.operators.forecast import profile_array
+
+    phases = spark.range(40).select(F.col("id").alias("s"), F.explode(F.sequence(F.lit(1), F.lit(5758))).alias("phase")).filter("phase % 100 != s")
+    profile = phases.withColumn("seasonal", F.col("phase") + F.col("s") / 100)
+    begun = monotonic()
+    got = {r.s: r.profile for r in profile_array(profile, ["s"], 5760).collect()}
+    assert monotonic() - begun < 30  # searching a group once per phase takes minutes
+    assert got == {s: [p + s / 100 if 1 <= p <= 5758 and p % 100 != s else 0.0 for p in range(5760)] for s in range(40)}
