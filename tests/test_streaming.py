@@ -5,7 +5,9 @@ import os
 import random
 import tempfile
 from datetime import datetime, timedelta, timezone
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -156,6 +158,48 @@ def test_debounce_stream_matches_batch_in_any_order(spark):
     assert rest and sorted(got + rest) == want
 
 
+class CountedState:
+    """A key's state in memory, which counts the calls a job makes."""
+
+    def __init__(self):
+        self.calls, self.rows, self.value, self.timers = 0, {}, None, set()
+
+    def __getattr__(self, name):
+        actions = {
+            "getMapState": lambda *_: self, "getValueState": lambda *_: self, "registerTimer": self.timers.add,
+            "containsKey": self.rows.__contains__, "getValue": self.rows.__getitem__, "updateValue": self.rows.__setitem__,
+            "removeKey": self.rows.pop, "keys": lambda: iter(list(self.rows)), "exists": lambda: self.value is not None,
+            "get": lambda: self.value, "update": lambda value: setattr(self, "value", value), "clear": lambda: setattr(self, "value", None)}
+
+        def call(*args):
+            self.calls += 1
+            return actions[name](*args)
+        return call
+
+
+def test_waiting_rows_take_few_calls_to_the_state():
+    """A key with an event in each of 5,000 minutes: bursts are those of one step
+    over all events, rows above the watermark wait, and calls don't follow the minutes."""
+    state, job = CountedState(), Bursts()
+    job.init(state)
+    rnd = random.Random(3)
+    at = [minute * 60_000_000 + rnd.randrange(60_000_000) for minute in range(5000)]
+    events = pd.DataFrame({"at": rnd.sample(at, len(at)), "source_app": "frontend"})
+    list(job.handleInputRows(("checkout",), iter([events[k:k + 500] for k in range(0, 5000, 500)]), None))
+
+    found = []
+    for watermark in (60_000 * 1234 + 5, 60_000 * 4000):
+        for timer in sorted(t for t in state.timers if t <= watermark):
+            state.timers.remove(timer)
+            times = SimpleNamespace(getCurrentWatermarkInMs=lambda: watermark), SimpleNamespace(getExpiryTimeInMs=lambda: timer)
+            found += [frame for frame in job.handleExpiredTimer(("checkout",), *times) if len(frame)]
+    got = pd.concat(found)
+    _, want, _ = job.step(None, [(t, "frontend") for t in at if t < 60_000_000 * 4000], 60_000_000 * 4000)
+    assert len(want) > 3000 and got.reset_index(drop=True).equals(job.frame(("checkout",), want))
+    assert sum(len(times) for times, _ in state.rows.values()) == 1000 and min(state.timers) > 60_000 * 4000
+    assert state.calls < 3000
+
+
 def test_stateful_streams_restart_midway_without_loss_or_repeats(spark):
     """Half the input arrives, the query stops; the rest arrives and the
     query restarts from its checkpoint.  The state carried across the
