@@ -50,6 +50,18 @@ def test_made_up_texts(spark, monkeypatch):
     assert s.drop_repeated_strings(docs.limit(0)).count() == 0
 
 
+def test_different_texts_that_share_a_polynomial_hash(spark):
+    """Two texts of 400 bytes, made up for the test: flipping their blocks of eight
+    letters leaves the weighted sum of the letters modulo 2^64 as it was."""
+    head = "".join(map(chr, random.Random(4).choices(b"abcdefgh ", k=192)))
+    one, other = (head + "".join(("hmmhmhhm", "mhhmhmmh")[k >> i & 1] for i in range(26)) for k in (16210365, 31390418))
+    hashes = [s.PrefixHashes(t.encode()).every(400)[0] for t in (one, other)]
+    assert one != other and hashes[0] == hashes[1]
+    for texts in ([one, other], [one, one, other], [one + "x", one + "y", other], [other + "x", other + "y", one], ["x" + one, other + "y", "z" + one]):
+        rows = list(enumerate(texts))
+        assert result(s.drop_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string"))) == plain(rows), texts
+
+
 def test_whole_table(spark, small):
     rows = [(r.doc_id, r.text) for r in documents(spark, small).collect()]
     assert sorted(map(tuple, s.deduplicated_documents(spark, small).collect()), key=str) == plain(rows)
